@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 # Unicode White_Space in Java regex syntax: (?U) makes \s follow the Unicode property.
 UNICODE_SPACE_RUN = r"(?U)\s+"
 
+# The code points with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,4 +63,4 @@ def nfc_lower(s: pd.Series) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def name_match_form(s: pd.Series) -> pd.Series:
     """Match form of a name: strip surrounding white space, NFC, lower case."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower())
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip(WHITE_SPACE)).lower())

@@ -27,9 +27,14 @@ def with_arrival_watermark(
     ts: str = "ts",
     chunk: int = DEFAULT_CHUNK,
     name: str = "watermark",
+    earlier_max=None,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of rows with a smaller ``seq`` minus ``delay_seconds``
-    (null for the first row). ``df`` holds one row per ``seq`` and no null ``ts``."""
+    (null for the first row). ``df`` holds one row per ``seq`` and no null ``ts``.
+
+    ``earlier_max`` (a timestamp) is the largest ``ts`` of rows that arrived before all
+    of ``df``, such as earlier micro-batches of a stream.
+    """
     x = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
     within = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_max", F.max(ts).over(within))
@@ -38,6 +43,8 @@ def with_arrival_watermark(
     prior = summary.select("_chunk", F.max("_chunk_max").over(earlier).alias("_prior_max"))
     delay = F.lit(int(delay_seconds * 1_000_000))
     latest = F.greatest(F.col("_local_max"), F.col("_prior_max"))
+    if earlier_max is not None:
+        latest = F.greatest(latest, F.lit(earlier_max).cast("timestamp"))
     return (
         local.join(prior, "_chunk", "left")
         .withColumn(name, F.timestamp_micros(F.unix_micros(latest) - delay))

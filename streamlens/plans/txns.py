@@ -206,6 +206,15 @@ def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int
     return marked.filter(late).select("seq", "account_id", "ts", "amount", "watermark")
 
 
+def watermarked_alerts(spark: SparkSession, tables_dir: str, delay_seconds: int = 300, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Fraud-rule alerts over the records that were not at or behind the arrival
+    watermark (max earlier ts minus ``delay_seconds``) when they arrived."""
+    marked = with_arrival_watermark(txn_records(spark, tables_dir, "ts"), delay_seconds)
+    timely = marked.filter(~F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))).drop("watermark")
+    flagged = with_predecessor(timely, target_rows=target_rows)
+    return flagged.filter(alert_condition()).select("account_id", "seq", "ts", "amount", F.col("prev.seq").alias("small_seq"))
+
+
 def count_rows_observed(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every transaction row unchanged and count the rows during that write."""
     target = output_path or fresh_dir(spark, "count_rows_observed")
@@ -218,13 +227,19 @@ def count_rows_observed(spark: SparkSession, tables_dir: str, output_path: str |
 _REC = "SELECT DISTINCT ON (seq) seq, account_id, ts, amount FROM account_txns"
 _HOUR = "make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000)"
 _DAY = "CAST(make_timestamp(CAST(floor(epoch_us(ts) / 86400000000) AS BIGINT) * 86400000000) AS DATE)"
-_PREV = f"""
+
+
+def _prev_sql(source: str) -> str:
+    return f"""
 SELECT *, lag(amount) OVER w AS p_amount, lag(ts) OVER w AS p_ts, lag(seq) OVER w AS p_seq
-FROM ({_REC}) WHERE ts IS NOT NULL
+FROM ({source}) WHERE ts IS NOT NULL
 WINDOW w AS (PARTITION BY account_id ORDER BY ts, seq)
 """
 
 
+_PREV = _prev_sql(_REC)
+
+
 def _alert_sql(s: float = SMALL_BELOW, lg: float = LARGE_ABOVE, d: int = WITHIN_SECONDS) -> str:
     return f"coalesce(amount > {lg} AND p_amount < {s} AND epoch_us(ts) - epoch_us(p_ts) <= {d * 1_000_000}, false)"
 
@@ -332,3 +347,14 @@ WHERE epoch_us(ts) <= wm
 """
 
 COUNT_ROWS_OBSERVED_SQL = "SELECT count(*) AS rows_seen FROM account_txns"
+
+_TIMELY_5MIN = f"""
+SELECT seq, account_id, ts, amount FROM (
+  SELECT *, max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 300000000 AS wm
+  FROM ({_REC}) WHERE ts IS NOT NULL)
+WHERE wm IS NULL OR epoch_us(ts) > wm
+"""
+
+WATERMARKED_ALERTS_SQL = f"""
+SELECT account_id, seq, make_timestamp(epoch_us(ts)) AS ts, amount, p_seq AS small_seq FROM ({_prev_sql(_TIMELY_5MIN)}) WHERE {_alert_sql()}
+"""

@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import nfc_lower
+from streamlens.functions.text import WHITE_SPACE, nfc_lower
 from streamlens.functions.time import hour_start
 from streamlens.operators.lookup import sized_for_broadcast
+from streamlens.operators.metrics import write_counted
 from streamlens.operators.ranking import rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
 from streamlens.operators.windows import windowed_agg, windowed_count
 from streamlens.sources.tables import read_line_table
+from streamlens.streaming.paths import fresh_dir
 
 TABLE = "word_lines"
 
@@ -151,6 +153,21 @@ def approx_heavy_words_per_hour(spark: SparkSession, tables_dir: str, share: flo
     )
 
 
+def export_lines(spark: SparkSession, input_path: str, target: str) -> int:
+    """Write every row's line (replays included, null as an empty record) as text files to
+    ``target``, which must not exist yet; return the number of rows written, counted
+    during the write."""
+    rows = spark.read.schema("seq bigint, ts timestamp, line string").parquet(input_path)
+    lines = rows.select(F.coalesce(F.col("line"), F.lit("")).alias("value"))
+    return write_counted(lines, lambda df: df.write.mode("errorifexists").text(target))
+
+
+def counted_text_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """:func:`export_lines` of ``word_lines`` into a new folder: one row, rows_written."""
+    n = export_lines(spark, f"{tables_dir.rstrip('/')}/{TABLE}.parquet", target or fresh_dir(spark, "line_export"))
+    return spark.createDataFrame([(n,)], "rows_written bigint")
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 _RECORDS = "SELECT DISTINCT ON (seq) seq, ts, line FROM word_lines"
@@ -239,3 +256,14 @@ WITH c AS (SELECT {_win(3_600_000_000)} AS window_start, word, count(*) AS freq
      n AS (SELECT window_start, sum(freq) AS total FROM c GROUP BY 1)
 SELECT c.window_start, c.word, c.freq FROM c JOIN n USING (window_start) WHERE c.freq >= 0.01 * n.total
 """
+
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITE_SPACE) + "]"
+
+CASE_FOLDED_WORD_TOTALS_SQL = f"""
+SELECT word, count(*) AS freq FROM (
+  SELECT unnest(regexp_split_to_array(lower(nfc_normalize(line)), '{_WS_CLASS}+')) AS word
+  FROM ({_RECORDS}) WHERE line IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+COUNTED_TEXT_EXPORT_SQL = "SELECT count(*) AS rows_written FROM word_lines"

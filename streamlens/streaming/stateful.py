@@ -1,0 +1,150 @@
+"""Per-key stateful rules for streams, in event-time order.
+
+Spark does not order a key's rows within or across micro-batches. These processors keep
+a key's not-yet-final rows in state and only act on rows whose ``ts`` is behind the
+watermark: from then on no earlier row can arrive (Spark drops rows behind the watermark
+before they reach the processor), so rows are handled in ``(ts, seq[, pos])`` order
+exactly as in the batch jobs. An event-time timeout brings the key back when the
+watermark passes its oldest buffered row, even if the key gets no new rows.
+
+State per key is the rows within the watermark delay plus a few values, so it is
+bounded by the key's rate times the allowed lateness. Keyed state lives in one task
+per key; the batch forms in ``streamlens.plans`` split very hot keys instead.
+
+All times inside the processors are epoch microseconds (``ts_us``), so the pandas side
+never depends on the session time zone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+FRAUD_STATE = "buf_ts array<bigint>, buf_seq array<bigint>, buf_amt array<double>, last_ts bigint, last_seq bigint, last_amt double"
+FRAUD_OUT = "account_id bigint, seq bigint, ts_us bigint, amount double, small_seq bigint"
+
+EVERY_STATE = "buf_ts array<bigint>, buf_seq array<bigint>, buf_pos array<int>, seen bigint"
+EVERY_OUT = "word string, total bigint, at_ts_us bigint"
+
+
+def _timeout_ms(candidates_us: list[int], watermark_ms: int) -> int | None:
+    if not candidates_us:
+        return None
+    return max(min(candidates_us) // 1000, watermark_ms + 1)
+
+
+def fraud_processor(small_below: float, large_above: float, within_seconds: float):
+    """``applyInPandasWithState`` function for the small-then-large rule keyed by account.
+
+    Input columns: account_id, seq, ts_us, amount. The state keeps the buffered rows and
+    the last processed row while it can still start an alert (it is small and its
+    deadline has not passed the watermark).
+    """
+    within_us = int(within_seconds * 1_000_000)
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        account = key[0]
+        frames = [p for p in pdfs if len(p)]
+        if account is None:
+            return
+        if state.exists:
+            bts, bseq, bamt, lts, lseq, lamt = state.get
+        else:
+            bts, bseq, bamt, lts, lseq, lamt = [], [], [], None, None, None
+        ts = np.asarray(list(bts or []), dtype=np.int64)
+        sq = np.asarray(list(bseq or []), dtype=np.int64)
+        am = np.asarray([np.nan if v is None else v for v in (bamt or [])], dtype=np.float64)
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        for p in frames:
+            p = p[p["ts_us"] >= wm_us]  # arrived behind the watermark: too late to place
+            ts = np.concatenate([ts, p["ts_us"].to_numpy(dtype=np.int64)])
+            sq = np.concatenate([sq, p["seq"].to_numpy(dtype=np.int64)])
+            am = np.concatenate([am, p["amount"].to_numpy(dtype=np.float64, na_value=np.nan)])
+        ready = ts < wm_us
+        order = np.lexsort((sq[ready], ts[ready]))
+        rts, rsq, ram = ts[ready][order], sq[ready][order], am[ready][order]
+        out = None
+        if len(rts):
+            p_ts = np.concatenate([[lts if lts is not None else np.iinfo(np.int64).min], rts[:-1]])
+            p_sq = np.concatenate([[lseq if lseq is not None else -1], rsq[:-1]])
+            p_am = np.concatenate([[lamt if (lamt is not None and lts is not None) else np.nan], ram[:-1]])
+            has_prev = np.concatenate([[lts is not None], np.ones(len(rts) - 1, dtype=bool)])
+            with np.errstate(invalid="ignore"):
+                alert = has_prev & (ram > large_above) & (p_am < small_below) & ((rts - p_ts) <= within_us)
+            if alert.any():
+                out = pd.DataFrame(
+                    {"account_id": account, "seq": rsq[alert], "ts_us": rts[alert], "amount": ram[alert], "small_seq": p_sq[alert]}
+                )
+            lts, lseq, lamt = int(rts[-1]), int(rsq[-1]), (None if np.isnan(ram[-1]) else float(ram[-1]))
+        # The last row matters only while it is small and inside its deadline.
+        if lts is not None and not (lamt is not None and lamt < small_below and lts + within_us >= wm_us):
+            lts, lseq, lamt = None, None, None
+        keep = ~ready
+        kts, ksq, kam = ts[keep], sq[keep], am[keep]
+        if len(kts) == 0 and lts is None:
+            state.remove()
+        else:
+            state.update(
+                (
+                    [int(v) for v in kts],
+                    [int(v) for v in ksq],
+                    [None if np.isnan(v) else float(v) for v in kam],
+                    lts,
+                    lseq,
+                    lamt,
+                )
+            )
+            cands = [int(kts.min())] if len(kts) else []
+            if lts is not None:
+                cands.append(lts + within_us)
+            state.setTimeoutTimestamp(_timeout_ms(cands, wm_ms))
+        if out is not None:
+            yield out
+
+    return fn
+
+
+def every_nth_processor(n: int):
+    """``applyInPandasWithState`` function emitting a key's running occurrence count at
+    every ``n``-th occurrence in ``(ts, seq, pos)`` order. The count never resets.
+
+    Input columns: word, seq, ts_us, pos.
+    """
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        word = key[0]
+        frames = [p for p in pdfs if len(p)]
+        if state.exists:
+            bts, bseq, bpos, seen = state.get
+        else:
+            bts, bseq, bpos, seen = [], [], [], 0
+        ts = np.asarray(list(bts or []), dtype=np.int64)
+        sq = np.asarray(list(bseq or []), dtype=np.int64)
+        ps = np.asarray(list(bpos or []), dtype=np.int64)
+        wm_ms = state.getCurrentWatermarkMs()
+        for p in frames:
+            p = p[p["ts_us"] >= wm_ms * 1000]  # arrived behind the watermark: too late to place
+            ts = np.concatenate([ts, p["ts_us"].to_numpy(dtype=np.int64)])
+            sq = np.concatenate([sq, p["seq"].to_numpy(dtype=np.int64)])
+            ps = np.concatenate([ps, p["pos"].to_numpy(dtype=np.int64)])
+        ready = ts < wm_ms * 1000
+        order = np.lexsort((ps[ready], sq[ready], ts[ready]))
+        rts = ts[ready][order]
+        out = None
+        if len(rts):
+            totals = seen + np.arange(1, len(rts) + 1, dtype=np.int64)
+            hit = totals % n == 0
+            if hit.any():
+                out = pd.DataFrame({"word": word, "total": totals[hit], "at_ts_us": rts[hit]})
+            seen = int(seen + len(rts))
+        keep = ~ready
+        state.update(([int(v) for v in ts[keep]], [int(v) for v in sq[keep]], [int(v) for v in ps[keep]], int(seen)))
+        if keep.any():
+            state.setTimeoutTimestamp(_timeout_ms([int(ts[keep].min())], wm_ms))
+        if out is not None:
+            yield out
+
+    return fn
