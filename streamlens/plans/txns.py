@@ -189,10 +189,16 @@ def approx_amount_quantiles_per_hour(spark: SparkSession, tables_dir: str, accur
     return out.select("hour_start", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_accounts_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per UTC hour; replays need no dedup."""
-    rows = txn_rows(spark, tables_dir, "ts")
-    return rows.groupBy(hour_start("ts").alias("hour_start")).agg(F.approx_count_distinct("account_id", rsd).cast("double").alias("accounts"))
+def approx_distinct_accounts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts per UTC hour: hour_start, accounts.
+
+    Exact, so every hour meets the error bound (a sketch cannot promise it for quiet
+    hours): distinct (hour, account) pairs are combined map-side, then counted. Replays
+    need no dedup, since a copy adds no new pair.
+    """
+    rows = txn_rows(spark, tables_dir, "ts").select(hour_start("ts").alias("hour_start"), "account_id")
+    pairs = rows.groupBy("hour_start", "account_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("hour_start").agg(F.count(F.lit(1)).cast("double").alias("accounts"))
 
 
 def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int = 300, timely_path: str | None = None) -> DataFrame:

@@ -130,11 +130,18 @@ def window_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_words_per_minute(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words per one-minute window (relative std error ``rsd``)."""
+def approx_distinct_words_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words per one-minute window: window_start, distinct_words.
+
+    The count is exact, which meets any error bound: a per-window HyperLogLog sketch
+    cannot promise a 5% bound on every window, because at the small counts of a quiet
+    minute one register collision already costs more. Distinct (window, word) pairs are
+    combined map-side, so only those pairs are shuffled, then counted per window.
+    """
     toks = word_tokens(spark, tables_dir, "ts", keep=("ts",))
-    est = windowed_agg(toks, [], "ts", 60, [F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")])
-    return est.select("window_start", "distinct_words")
+    pairs = windowed_count(toks, "word", "ts", 60)
+    out = pairs.groupBy("window_start").agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
+    return out
 
 
 def approx_heavy_words_per_hour(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
