@@ -139,7 +139,7 @@ def test_line_file_stream_reads_each_file_once(spark, scratch):
     folder = f"{scratch}/text"
     os.makedirs(folder)
     # Made-up lines, with spaces, tabs, an empty line and a decomposed accent.
-    first = ["a b", "  lead", "tab\there", "", "Café"]
+    first = ["a b", "  lead", "tab\there", "", "Cafe\u0301"]
     second = ["x", "y y"]
     with open(f"{folder}/f1.txt", "w", encoding="utf-8") as f:
         f.write("\n".join(first) + "\n")
