@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, with_previous
+from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, HOT, PART, ordered_records, with_previous
 
 SMALL_BELOW = 1.00  # an amount strictly below this is small
 LARGE_ABOVE = 500.00  # an amount strictly above this is large
@@ -37,7 +37,7 @@ def with_predecessor(txns: DataFrame, account: str = "account_id", target_rows:
     holds a whole account (see :mod:`streamlens.operators.ordered`).
     """
     recs = ordered_records(txns.filter(F.col("ts").isNotNull()), [account], target_rows=target_rows)
-    return with_previous(recs, ["seq", "ts", "amount"]).drop("_part")
+    return with_previous(recs, ["seq", "ts", "amount"]).drop(PART, HOT)
 
 
 def alert_condition(

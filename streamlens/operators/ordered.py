@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
+HOT = "_hot"
 DEFAULT_TARGET_ROWS = 2_000_000
 MAX_BROADCAST_HOT_KEYS = 1_000_000
 
@@ -39,7 +40,12 @@ class OrderedRecords:
 
     @property
     def group(self) -> list[str]:
-        return [*self.keys, PART]
+        """Columns of one scan group: the keys, plus the time bucket when keys were split."""
+        return [*self.keys, PART] if self.split else list(self.keys)
+
+    def with_df(self, df: DataFrame) -> "OrderedRecords":
+        """The same layout over ``df``, a per-row extension of this one's rows."""
+        return OrderedRecords(df, self.keys, self.order, self.split)
 
 
 def _hot_key_widths(df: DataFrame, keys: list[str], ts: str, target_rows: int) -> DataFrame:
@@ -63,22 +69,53 @@ def ordered_records(
     timestamp), dropping rows that share ``dedup_on`` (replayed records) on the way.
 
     ``df`` must have no null timestamp. One shuffle, by ``(keys, bucket)``, serves the
-    dedup, the scans and the bucket summaries.
+    dedup, the scans and the bucket summaries. The small table of hot keys is
+    checkpointed to the shared checkpoint folder, so it is computed once and its size is
+    known before it is broadcast.
     """
     ts = order[0]
     hot = _hot_key_widths(df, keys, ts, target_rows)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        hot = hot.checkpoint()
     n_hot = hot.count()
     if n_hot == 0:
-        parted = df.withColumn(PART, F.lit(0).cast("bigint"))
-    else:
-        side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-        parted = df.join(side, keys, "left").withColumn(
-            PART, F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.col("_w")), F.lit(0)).cast("bigint")
-        ).drop("_w")
+        out = df.repartition(*keys)
+        if dedup_on:
+            out = out.dropDuplicates([*keys, *dedup_on])
+        return OrderedRecords(out.withColumn(PART, F.lit(0).cast("bigint")), list(keys), list(order), False)
+    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    parted = (
+        df.join(side, keys, "left")
+        .withColumn(HOT, F.col("_w").isNotNull())
+        .withColumn(PART, F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.col("_w")), F.lit(0)).cast("bigint"))
+        .drop("_w")
+    )
     out = parted.repartition(*keys, PART)
     if dedup_on:
         out = out.dropDuplicates([*keys, PART, *dedup_on])
-    return OrderedRecords(out, list(keys), list(order), n_hot > 0)
+    return OrderedRecords(out, list(keys), list(order), True)
+
+
+def _join_summaries(recs: OrderedRecords, local: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Left-join the (broadcast) bucket summaries back onto the scanned rows.
+
+    The join uses null-safe equality: a plain equi-join would let Catalyst infer
+    not-null filters on the keys and push them into the summaries' branch only, and the
+    two branches would then no longer share one shuffle of the rows.
+    """
+    side = summaries.select(*[F.col(c).alias(f"_j_{c}") for c in recs.group], *[c for c in summaries.columns if c not in recs.group])
+    cond = None
+    for c in recs.group:
+        eq = F.col(c).eqNullSafe(F.col(f"_j_{c}"))
+        cond = eq if cond is None else cond & eq
+    return local.join(F.broadcast(side), cond, "left").drop(*[f"_j_{c}" for c in recs.group])
+
+
+def _bucket_summaries(recs: OrderedRecords, local: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per bucket of a hot key with the per-bucket ``cols`` (constant within a
+    bucket). Taken from the scan's own output, which is already partitioned by bucket,
+    so it adds no shuffle of the rows; there are about ``rows / target_rows`` buckets."""
+    return local.filter(F.col(HOT)).select(*recs.group, *cols).dropDuplicates(recs.group)
 
 
 def with_previous(recs: OrderedRecords, carry: list[str], name: str = "prev") -> DataFrame:
@@ -89,11 +126,14 @@ def with_previous(recs: OrderedRecords, carry: list[str], name: str = "prev") ->
     local = recs.df.withColumn(name, F.lag(row).over(w))
     if not recs.split:
         return local
-    last = recs.df.groupBy(*recs.group).agg(F.max_by(row, F.struct(*recs.order)).alias("_last"))
-    carried = last.select(
+    local = local.withColumn("_last", F.last(row).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    summaries = _bucket_summaries(recs, local, ["_last"])
+    carried = summaries.select(
         *recs.group, F.lag("_last").over(Window.partitionBy(*recs.keys).orderBy(PART)).alias("_carry")
     )
-    return local.join(carried, recs.group, "left").withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
+    joined = _join_summaries(recs, local.drop("_last"), carried)
+    filled = F.when(F.col(HOT), F.coalesce(F.col(name), F.col("_carry"))).otherwise(F.col(name))
+    return joined.withColumn(name, filled).drop("_carry")
 
 
 def with_running(recs: OrderedRecords, sums: dict[str, Column], position: str = "position") -> DataFrame:
@@ -106,19 +146,46 @@ def with_running(recs: OrderedRecords, sums: dict[str, Column], position: str =
     for name, c in sums.items():
         out = out.withColumn(name, F.sum(c).over(frame))
     if recs.split:
-        totals = recs.df.groupBy(*recs.group).agg(
-            F.count(F.lit(1)).alias("_cnt"), *[F.sum(c).alias(f"_s_{n}") for n, c in sums.items()]
-        )
+        whole = Window.partitionBy(*recs.group)
+        out = out.withColumn("_cnt", F.count(F.lit(1)).over(whole))
+        for n, c in sums.items():
+            out = out.withColumn(f"_s_{n}", F.sum(c).over(whole))
+        summaries = _bucket_summaries(recs, out, ["_cnt", *[f"_s_{n}" for n in sums]])
         before = Window.partitionBy(*recs.keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
+        offsets = summaries.select(
             *recs.group,
             F.sum("_cnt").over(before).alias("_off"),
             *[F.sum(f"_s_{n}").over(before).alias(f"_o_{n}") for n in sums],
         )
-        out = out.join(offsets, recs.group, "left").withColumn(position, F.col(position) + F.coalesce(F.col("_off"), F.lit(0)))
+        out = _join_summaries(recs, out.drop("_cnt", *[f"_s_{n}" for n in sums]), offsets)
+        out = out.withColumn(position, F.col(position) + F.when(F.col(HOT), F.coalesce(F.col("_off"), F.lit(0))).otherwise(F.lit(0)))
         for n in sums:
             out = out.withColumn(n, F.when(F.col(f"_o_{n}").isNull(), F.col(n)).otherwise(F.coalesce(F.col(n), F.lit(0)) + F.col(f"_o_{n}")))
         out = out.drop("_off", *[f"_o_{n}" for n in sums])
     for n in sums:
         out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0)))
     return out
+
+
+def sessions(recs: OrderedRecords, gap_seconds: float, aggs: list[Column]) -> DataFrame:
+    """Inactivity sessions per key: a row joins the key's current session when it is at
+    most ``gap_seconds`` after the previous row (exactly the gap joins), else it opens a
+    new one. Columns: keys, ``session_start`` (first ts), ``session_end`` (last ts plus
+    the gap), ``aggs``.
+
+    The previous row and a running count of session breaks come from the split scans
+    above, so a key that is busy all the time is still spread over many tasks; the final
+    aggregate per (key, session) is combined map-side.
+    """
+    ts = recs.order[0]
+    gap_us = int(gap_seconds * 1_000_000)
+    prev = with_previous(recs, [ts], name="_prev")
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev.{ts}"))
+    flagged = prev.withColumn("_brk", F.when(F.col("_prev").isNull() | (gap > gap_us), 1).otherwise(0)).drop("_prev")
+    numbered = with_running(recs.with_df(flagged), {"_sid": F.col("_brk")}, position="_pos")
+    out = numbered.groupBy(*recs.keys, "_sid").agg(
+        F.min(ts).alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max(ts)) + F.lit(gap_us)).alias("session_end"),
+        *aggs,
+    )
+    return out.drop("_sid")

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 def one_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per ``seq``.
 
-    Feeds replay records: rows sharing a ``seq`` are copies of one record. The dedup is a
-    hash aggregate on ``seq`` with a map-side partial step, so copies that sit close
-    together in a file are dropped before the shuffle; ``seq`` is unique per record, so
-    the shuffle has no hot key.
+    Feeds replay records, and rows sharing a ``seq`` are identical copies, so dropping
+    whole-row duplicates is the same as keeping one row per ``seq``. Whole-row keys let
+    Spark use a hash aggregate with a map-side partial step (keeping ``first()`` of a
+    string column would force a sort-based one); copies that sit close together in a file
+    are dropped before the shuffle, and the shuffle has no hot key because ``seq`` is
+    unique per record. ``seq`` names the column the copies share, for readers.
     """
-    return df.dropDuplicates([seq])
+    if seq not in df.columns:
+        raise ValueError(f"no column {seq}")
+    return df.distinct()
 
 
 def not_null(df: DataFrame, *cols: str) -> DataFrame:

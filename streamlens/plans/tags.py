@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import seconds_between
 from streamlens.operators.lateness import with_arrival_watermark
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, with_running
+from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_running
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import tokenize
-from streamlens.operators.windows import session_agg, windowed_count
+from streamlens.operators.windows import windowed_count
 from streamlens.sources.tables import read_line_table
 
 TABLE = "tag_lines"
-SESSION_GAP = "5 seconds"
+SESSION_GAP_SECONDS = 5
 
 
 def tag_records(spark: SparkSession, tables_dir: str, *required: str) -> DataFrame:
@@ -37,19 +37,23 @@ def tokenize_comma_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenize(tag_records(spark, tables_dir, "line"), sep=",", keep=("seq",))
 
 
-def sessions_of(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per tag and inactivity session: word, session_start, session_end, freq."""
-    return session_agg(events, ["word"], "ts", gap, [F.count(F.lit(1)).alias("freq")])
+def sessions_of(events: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per tag and inactivity session: word, session_start, session_end, freq.
+
+    Events are scanned per tag in (ts, seq, pos) order; busy tags are split by time.
+    """
+    recs = ordered_records(events, ["word"], order=("ts", "seq", "pos"), dedup_on=None, target_rows=target_rows)
+    return sessions(recs, gap_seconds, [F.count(F.lit(1)).alias("freq")]).select("word", "session_start", "session_end", "freq")
 
 
-def tag_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tag_sessions(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each tag's activity sessions closed after 5 s without it: word, session_start, session_end, freq."""
-    return sessions_of(tag_events(tag_records(spark, tables_dir, "ts", "line")))
+    return sessions_of(tag_events(tag_records(spark, tables_dir, "ts", "line")), target_rows=target_rows)
 
 
-def tag_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tag_session_stats(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per tag: sessions, events, most events in a session, longest session in seconds."""
-    s = tag_sessions(spark, tables_dir)
+    s = tag_sessions(spark, tables_dir, target_rows)
     return s.groupBy("word").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("freq").alias("events"),

@@ -27,10 +27,10 @@ from streamlens.operators.fraud import (
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, with_running
+from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_running
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
-from streamlens.operators.windows import session_agg, windowed_agg, windowed_count
+from streamlens.operators.windows import windowed_agg, windowed_count
 from streamlens.sources.tables import read_transactions
 from streamlens.streaming.paths import fresh_dir
 
@@ -82,10 +82,11 @@ def sliding_top_accounts_by_count(spark: SparkSession, tables_dir: str, k: int =
     return rank_within(counts, ["window_end"], "txns", "account_id", k).select("window_end", "rank", "account_id", "txns")
 
 
-def account_activity_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per account closed by ``gap`` of silence: start, end, txns, total."""
-    recs = txn_records(spark, tables_dir, "ts")
-    return session_agg(recs, ["account_id"], "ts", gap, [F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total")])
+def account_activity_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Activity sessions per account closed by ``gap_seconds`` of silence (30 minutes):
+    account_id, session_start, session_end (last ts plus the gap), txns, total."""
+    recs = ordered_records(txn_rows(spark, tables_dir, "ts"), ["account_id"], target_rows=target_rows)
+    return sessions(recs, gap_seconds, [F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total")])
 
 
 def account_running_balance(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
