@@ -31,9 +31,12 @@ def latest_by_key(df: DataFrame, key: str | list[str], order: str | list[str], v
 def sized_for_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``side`` marked for broadcast when its row count is at most ``max_rows``.
 
-    Larger sides are left to a shuffle join, where adaptive execution splits skewed
-    probe partitions.
+    The side is first checkpointed to the shared checkpoint folder, so counting it and
+    joining it compute it once, and the join reads a short lineage. Larger sides are
+    left to a shuffle join, where adaptive execution splits skewed probe partitions.
     """
+    if side.sparkSession.sparkContext.getCheckpointDir():
+        side = side.checkpoint()
     n = side.count()
     return F.broadcast(side) if n <= max_rows else side
 

@@ -87,3 +87,13 @@ def start(writer, trigger: dict | None = None):
     if trig.get("availableNow") or trig.get("once"):
         query.awaitTermination()
     return query
+
+
+def print_rows(df: DataFrame, limit: int = 20, trigger: dict | None = None):
+    """Print rows to stdout: ``show`` for a table, the console sink for a stream
+    (returns the streaming query)."""
+    if df.isStreaming:
+        writer = df.writeStream.format("console").option("numRows", limit).option("truncate", False).outputMode("append")
+        return start(writer, trigger)
+    df.show(limit, truncate=False)
+    return None
