@@ -28,14 +28,19 @@ def with_arrival_watermark(
     chunk: int = DEFAULT_CHUNK,
     name: str = "watermark",
     earlier_max=None,
+    dedup: bool = False,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of rows with a smaller ``seq`` minus ``delay_seconds``
     (null for the first row). ``df`` holds one row per ``seq`` and no null ``ts``.
 
     ``earlier_max`` (a timestamp) is the largest ``ts`` of rows that arrived before all
-    of ``df``, such as earlier micro-batches of a stream.
+    of ``df``, such as earlier micro-batches of a stream. With ``dedup``, ``df`` may hold
+    replays (rows sharing ``seq``); they are dropped inside the chunk partitioning, so the
+    rows are shuffled once.
     """
     x = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+    if dedup:
+        x = x.repartition("_chunk").dropDuplicates(["_chunk", seq])
     within = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_max", F.max(ts).over(within))
     summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max"))

@@ -72,7 +72,8 @@ def tag_every_third(spark: SparkSession, tables_dir: str, every: int = 3, target
 
 
 def _with_watermark(spark: SparkSession, tables_dir: str, delay_seconds: float) -> DataFrame:
-    return with_arrival_watermark(tag_records(spark, tables_dir, "ts", "line"), delay_seconds)
+    rows = not_null(read_line_table(spark, tables_dir, TABLE), "ts", "line")
+    return with_arrival_watermark(rows, delay_seconds, dedup=True)
 
 
 def late_tag_window_counts(spark: SparkSession, tables_dir: str, delay_seconds: float = 10, late_path: str | None = None) -> DataFrame:

@@ -206,7 +206,7 @@ def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int
     """Records arriving at or behind the arrival watermark (max earlier ts minus
     ``delay_seconds``): seq, account_id, ts, amount, watermark. With ``timely_path``,
     the timely records are written there unchanged."""
-    marked = with_arrival_watermark(txn_records(spark, tables_dir, "ts"), delay_seconds)
+    marked = with_arrival_watermark(txn_rows(spark, tables_dir, "ts"), delay_seconds, dedup=True)
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
     if timely_path:
         marked.filter(~late).select("seq", "account_id", "ts", "amount").write.mode("errorifexists").parquet(timely_path)
@@ -216,7 +216,7 @@ def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int
 def watermarked_alerts(spark: SparkSession, tables_dir: str, delay_seconds: int = 300, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Fraud-rule alerts over the records that were not at or behind the arrival
     watermark (max earlier ts minus ``delay_seconds``) when they arrived."""
-    marked = with_arrival_watermark(txn_records(spark, tables_dir, "ts"), delay_seconds)
+    marked = with_arrival_watermark(txn_rows(spark, tables_dir, "ts"), delay_seconds, dedup=True)
     timely = marked.filter(~F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))).drop("watermark")
     flagged = with_predecessor(timely, target_rows=target_rows)
     return flagged.filter(alert_condition()).select("account_id", "seq", "ts", "amount", F.col("prev.seq").alias("small_seq"))
