@@ -22,13 +22,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-FRAUD_STATE = "buf_ts array<bigint>, buf_seq array<bigint>, buf_amt array<double>, last_ts bigint, last_seq bigint, last_amt double"
+FRAUD_STATE = "buf_ts binary, buf_seq binary, buf_amt binary, last_ts bigint, last_seq bigint, last_amt double"
 FRAUD_OUT = "account_id bigint, seq bigint, ts_us bigint, amount double, small_seq bigint"
 
-EVERY_STATE = "buf_ts array<bigint>, buf_seq array<bigint>, buf_pos array<int>, seen bigint"
+EVERY_STATE = "buf_ts binary, buf_seq binary, buf_pos binary, seen bigint"
 EVERY_OUT = "word string, total bigint, at_ts_us bigint"
 
 
+def _unpack(buf, dtype) -> np.ndarray:
+    """A buffered column kept in state as the raw bytes of a numpy array."""
+    return np.frombuffer(buf, dtype=dtype) if buf else np.empty(0, dtype=dtype)
+
+
+def _pack(a: np.ndarray) -> bytes:
+    return np.ascontiguousarray(a).tobytes()
+
+
 def _timeout_ms(candidates_us: list[int], watermark_ms: int) -> int | None:
     if not candidates_us:
         return None
@@ -52,10 +61,10 @@ def fraud_processor(small_below: float, large_above: float, within_seconds: floa
         if state.exists:
             bts, bseq, bamt, lts, lseq, lamt = state.get
         else:
-            bts, bseq, bamt, lts, lseq, lamt = [], [], [], None, None, None
-        ts = np.asarray(list(bts or []), dtype=np.int64)
-        sq = np.asarray(list(bseq or []), dtype=np.int64)
-        am = np.asarray([np.nan if v is None else v for v in (bamt or [])], dtype=np.float64)
+            bts, bseq, bamt, lts, lseq, lamt = None, None, None, None, None, None
+        ts = _unpack(bts, np.int64)
+        sq = _unpack(bseq, np.int64)
+        am = _unpack(bamt, np.float64)  # NaN stands for a null amount
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = wm_ms * 1000
         for p in frames:
@@ -87,16 +96,7 @@ def fraud_processor(small_below: float, large_above: float, within_seconds: floa
         if len(kts) == 0 and lts is None:
             state.remove()
         else:
-            state.update(
-                (
-                    [int(v) for v in kts],
-                    [int(v) for v in ksq],
-                    [None if np.isnan(v) else float(v) for v in kam],
-                    lts,
-                    lseq,
-                    lamt,
-                )
-            )
+            state.update((_pack(kts), _pack(ksq), _pack(kam), lts, lseq, lamt))
             cands = [int(kts.min())] if len(kts) else []
             if lts is not None:
                 cands.append(lts + within_us)
@@ -120,10 +120,10 @@ def every_nth_processor(n: int):
         if state.exists:
             bts, bseq, bpos, seen = state.get
         else:
-            bts, bseq, bpos, seen = [], [], [], 0
-        ts = np.asarray(list(bts or []), dtype=np.int64)
-        sq = np.asarray(list(bseq or []), dtype=np.int64)
-        ps = np.asarray(list(bpos or []), dtype=np.int64)
+            bts, bseq, bpos, seen = None, None, None, 0
+        ts = _unpack(bts, np.int64)
+        sq = _unpack(bseq, np.int64)
+        ps = _unpack(bpos, np.int64)
         wm_ms = state.getCurrentWatermarkMs()
         for p in frames:
             p = p[p["ts_us"] >= wm_ms * 1000]  # arrived behind the watermark: too late to place
@@ -141,7 +141,7 @@ def every_nth_processor(n: int):
                 out = pd.DataFrame({"word": word, "total": totals[hit], "at_ts_us": rts[hit]})
             seen = int(seen + len(rts))
         keep = ~ready
-        state.update(([int(v) for v in ts[keep]], [int(v) for v in sq[keep]], [int(v) for v in ps[keep]], int(seen)))
+        state.update((_pack(ts[keep]), _pack(sq[keep]), _pack(ps[keep]), int(seen)))
         if keep.any():
             state.setTimeoutTimestamp(_timeout_ms([int(ts[keep].min())], wm_ms))
         if out is not None:
