@@ -35,7 +35,9 @@ from streamlens.operators.fraud import LARGE_ABOVE, SMALL_BELOW, WITHIN_SECONDS
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.tokens import tokenize
-from streamlens.sources.tables import LINE_SCHEMA, SCHEMAS, TXN_SCHEMA, read_stream
+from streamlens.operators.lookup import latest_by_key, sized_for_broadcast
+from streamlens.operators.windows import windowed_count
+from streamlens.sources.tables import AGES_SCHEMA, LINE_SCHEMA, SCHEMAS, TXN_SCHEMA, read_stream
 from streamlens.sources.text import read_lines
 from streamlens.streaming.paths import fresh_dir
 from streamlens.streaming.sinks import (
@@ -79,6 +81,12 @@ def _with_control(spark: SparkSession, stream: DataFrame, checkpoint: str, schem
     return stream.unionByName(spark.readStream.schema(schema).parquet(folder))
 
 
+def with_event_time(df: DataFrame, allowed_lateness: str, ts: str = "ts") -> DataFrame:
+    """Event time for a stream: rows without a ``ts`` are dropped and the watermark
+    trails the newest ``ts`` by ``allowed_lateness``."""
+    return df.filter(F.col(ts).isNotNull()).withWatermark(ts, allowed_lateness)
+
+
 def data_rows(df: DataFrame, *required: str) -> DataFrame:
     """Drop end-of-input markers and rows missing ``required``, after the watermark.
 
@@ -302,7 +310,7 @@ def _alerts_from(
     within_seconds: float,
     dedup: bool = True,
 ) -> DataFrame:
-    x = stream.filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    x = with_event_time(stream, lateness)
     if dedup:
         x = x.dropDuplicatesWithinWatermark(["seq"])
     rows = data_rows(x).select("account_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "amount")
@@ -347,7 +355,7 @@ def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tag_events(stream: DataFrame, lateness: str, dedup: bool = True) -> DataFrame:
-    x = stream.filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
+    x = with_event_time(stream, lateness)
     if dedup:
         x = x.dropDuplicatesWithinWatermark(["seq"])
     return tokenize(data_rows(x, "line"), sep=",", keep=("seq", "ts"))
@@ -543,6 +551,77 @@ def watermarked_tag_session_job(spark: SparkSession, tables_dir: str) -> DataFra
     return read_appended(spark, f"{root}/out", SESSION_SCHEMA)
 
 
+def late_txn_gate(
+    spark: SparkSession,
+    input_dir: str,
+    timely: str,
+    late: str,
+    checkpoint: str,
+    delay_seconds: float = 300,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Pass transactions on unchanged to ``timely`` and set aside in ``late`` (with their
+    watermark) those at or behind the arrival watermark, so stateful rules downstream
+    see only timely rows."""
+    return arrival_gate(
+        spark, input_dir, "account_txns", timely, late, checkpoint, delay_seconds, F.col("ts") <= F.col("watermark"),
+        trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def late_tag_window_counts_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    late: str,
+    checkpoint: str,
+    delay_seconds: float = 10,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Tag counts per one-minute window, dropping rows whose window had closed (window end
+    at or before the arrival watermark) into ``late``; counts are updated in ``output``."""
+    timely = _ck(checkpoint, "timely")
+    window_end = F.timestamp_micros((F.floor(F.unix_micros("ts") / F.lit(60_000_000)) + 1) * F.lit(60_000_000))
+    q1 = arrival_gate(
+        spark, input_dir, "tag_lines", timely, late, checkpoint, delay_seconds, window_end <= F.col("watermark"),
+        required=("ts", "line"), trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+    )
+    _mkdirs(spark, timely)
+    rows = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(timely).drop("batch_id")
+    counts = windowed_count(tokenize(rows, sep=",", keep=("ts",)), "word", "ts", 60)
+    q2 = write_checkpointed(counts, output, _ck(checkpoint, "counts"), "update", trigger)
+    return q1, q2
+
+
+def read_tag_window_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current window_start, word, freq of :func:`late_tag_window_counts_stream`."""
+    return read_latest(spark, output, WORD_COUNT_SCHEMA, ["window_start", "word"]).select("window_start", "word", "freq")
+
+
+def age_lookup_stream(
+    spark: SparkSession,
+    probes_dir: str,
+    ages_path: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Enrich a stream of name probes (seq, name) with the latest age per exact name from
+    a static name-age table: one output row per probe, appended to ``output``.
+
+    The age table is reduced to one entry per name once, checkpointed and broadcast after
+    its size is checked; each micro-batch of probes is joined to it without a shuffle.
+    """
+    ages = spark.read.schema(AGES_SCHEMA).parquet(ages_path)
+    table = sized_for_broadcast(latest_by_key(ages, "name", "seq", ["age"]).select("name", "age"))
+    probes = read_stream(spark, probes_dir, "name_probes", max_files_per_trigger)
+    out = probes.join(table, "name", "left").select("seq", "name", "age")
+    return write_checkpointed(out, output, _ck(checkpoint, "lookup"), "append", trigger)
+
+
 # --- text files ------------------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows, duck, tables_dir
-from streamlens.plans import numbers, tags, txns, words
+from streamlens.plans import ages, numbers, tags, txns, words
 from streamlens.streaming import jobs
 from streamlens.streaming.sinks import BatchFolderSink, read_appended
 
@@ -150,3 +150,29 @@ def test_line_file_stream_reads_each_file_once(spark, scratch):
     jobs.line_file_stream(spark, folder, f"{scratch}/out", f"{scratch}/ck")
     got = sorted(r.line for r in jobs.read_line_output(spark, f"{scratch}/out").collect())
     assert got == sorted(first + second)
+
+
+def test_late_txn_gate_across_batches(spark, scratch):
+    src = f"{scratch}/in"
+    stage("account_txns", src, 4)
+    jobs.late_txn_gate(spark, src, f"{scratch}/timely", f"{scratch}/late", f"{scratch}/ck", max_files_per_trigger=1)
+    late = read_appended(spark, f"{scratch}/late", "seq bigint, account_id bigint, ts timestamp, amount double, watermark timestamp")
+    assert_same_rows(late, duck(ODD, txns.LATE_TXN_QUARANTINE_SQL))
+    timely = read_appended(spark, f"{scratch}/timely", "seq bigint, account_id bigint, ts timestamp, amount double")
+    records = duck(ODD, "SELECT count(DISTINCT seq) AS n FROM account_txns WHERE ts IS NOT NULL").n[0]
+    assert timely.count() + late.count() == records
+
+
+def test_late_tag_window_counts_stream(spark, scratch):
+    src = f"{scratch}/in"
+    stage("tag_lines", src, 4)
+    jobs.late_tag_window_counts_stream(spark, src, f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck", max_files_per_trigger=1)
+    assert_same_rows(jobs.read_tag_window_counts(spark, f"{scratch}/out"), duck(ODD, tags.LATE_TAG_WINDOW_COUNTS_SQL))
+
+
+def test_age_lookup_stream(spark, scratch):
+    src = f"{scratch}/in"
+    stage("name_probes", src, 3)
+    jobs.age_lookup_stream(spark, src, os.path.join(ODD, "person_ages.parquet"), f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    got = read_appended(spark, f"{scratch}/out", "seq bigint, name string, age int")
+    assert_same_rows(got, duck(ODD, ages.BROADCAST_AGE_LOOKUP_SQL))
