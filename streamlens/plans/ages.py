@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.report import name_value_label
 from streamlens.functions.text import WHITE_SPACE, name_match_form
 from streamlens.operators.lookup import latest_by_key, lookup, sized_for_broadcast
+from streamlens.session import ship_to_executors
 from streamlens.sources.tables import AGES_SCHEMA, PROBES_SCHEMA, read_table
 from streamlens.streaming.paths import fresh_dir
 
@@ -56,6 +57,7 @@ def lookup_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalized_age_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every probe with the latest age among entries whose name has the same match form
     (surrounding white space removed, NFC, lower case): seq, name, age."""
+    ship_to_executors(spark)
     ages = read_table(spark, tables_dir, "person_ages").withColumn("form", name_match_form("name"))
     table = latest_by_key(ages, "form", "seq", ["age"]).select("form", "age")
     probes = read_table(spark, tables_dir, "name_probes").withColumn("form", name_match_form("name"))

@@ -22,6 +22,7 @@ from streamlens.operators.ranking import rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
 from streamlens.operators.windows import windowed_agg, windowed_count
+from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
 from streamlens.streaming.paths import fresh_dir
 
@@ -108,6 +109,7 @@ def word_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_folded_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts after splitting on any Unicode white space and folding to NFC lower case."""
+    ship_to_executors(spark)
     recs = word_records(spark, tables_dir, "line").select(nfc_lower("line").alias("line"))
     return tokenize_whitespace(recs, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
 

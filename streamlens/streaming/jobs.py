@@ -37,6 +37,7 @@ from streamlens.operators.ranking import rank_within
 from streamlens.operators.tokens import tokenize
 from streamlens.operators.lookup import latest_by_key, sized_for_broadcast
 from streamlens.operators.windows import windowed_count
+from streamlens.session import ship_to_executors
 from streamlens.sources.tables import AGES_SCHEMA, LINE_SCHEMA, SCHEMAS, TXN_SCHEMA, read_stream
 from streamlens.sources.text import read_lines
 from streamlens.streaming.paths import fresh_dir
@@ -338,6 +339,7 @@ def fraud_alert_stream(
     dropped, and each account's rows judged in (ts, seq) order once the watermark has
     passed them.
     """
+    ship_to_executors(spark)
     src = _with_control(spark, read_stream(spark, input_dir, "account_txns", max_files_per_trigger), checkpoint, TXN_SCHEMA)
     out = _alerts_from(src, allowed_lateness, small_below, large_above, within_seconds)
     return write_checkpointed(out, alerts, _ck(checkpoint, "alerts"), "append", trigger)
@@ -407,6 +409,7 @@ def tag_every_third_stream(
     """Append (word, total, at_ts) each time a tag's running count reaches a multiple of
     ``every``, counting occurrences in (ts, seq, position) order."""
     src = _with_control(spark, read_stream(spark, input_dir, "tag_lines", max_files_per_trigger), checkpoint, LINE_SCHEMA)
+    ship_to_executors(spark)
     events = _tag_events(src, allowed_lateness).select("word", "seq", "ts", F.unix_micros("ts").alias("ts_us"), F.col("pos").cast("bigint").alias("pos"))
     hits = events.groupBy("word").applyInPandasWithState(every_nth_processor(every), EVERY_OUT, EVERY_STATE, "append", "EventTimeTimeout")
     out = hits.select("word", "total", F.timestamp_micros("at_ts_us").alias("at_ts"))
@@ -500,6 +503,7 @@ def watermarked_fraud_alerts(
         spark, input_dir, "account_txns", timely, late, checkpoint, delay_seconds, F.col("ts") <= F.col("watermark"),
         trigger=trigger, max_files_per_trigger=max_files_per_trigger,
     )
+    ship_to_executors(spark)
     src = _timely_stream(spark, timely, checkpoint, TXN_SCHEMA)
     out = _alerts_from(src, f"{int(delay_seconds)} seconds", small_below, large_above, within_seconds, dedup=False)
     q2 = write_checkpointed(out, alerts, _ck(checkpoint, "alerts"), "append", trigger)
