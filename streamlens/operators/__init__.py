@@ -1,10 +1,10 @@
 """DataFrame -> DataFrame building blocks."""
 
 from streamlens.operators.fraud import classify_amounts, flag_alerts, small_then_large, with_predecessor
-from streamlens.operators.lateness import split_late, with_arrival_watermark
+from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key, lookup, sized_for_broadcast
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ordered import ordered_records, with_previous, with_running
+from streamlens.operators.ordered import ordered_records, sessions, with_previous, with_running
 from streamlens.operators.ranking import rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
@@ -21,9 +21,9 @@ __all__ = [
     "rank_report",
     "rank_within",
     "session_agg",
+    "sessions",
     "sized_for_broadcast",
     "small_then_large",
-    "split_late",
     "token_count",
     "tokenize",
     "tokenize_whitespace",

@@ -55,9 +55,3 @@ def with_arrival_watermark(
         .withColumn(name, F.timestamp_micros(F.unix_micros(latest) - delay))
         .drop("_chunk", "_local_max", "_prior_max")
     )
-
-
-def split_late(df: DataFrame, late_when, name: str = "watermark") -> tuple[DataFrame, DataFrame]:
-    """``(timely, late)`` by the boolean column ``late_when``; a null watermark is timely."""
-    flag = F.coalesce(late_when, F.lit(False))
-    return df.filter(~flag), df.filter(flag)

@@ -150,7 +150,12 @@ WHERE rn = 1
 """
 
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITE_SPACE) + "]"
-_FORM = f"lower(nfc_normalize(regexp_replace(name, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')))"
+
+
+def _form(column: str) -> str:
+    """DuckDB match form of a name column: trimmed of white space, NFC, lower case."""
+    return f"lower(nfc_normalize(regexp_replace({column}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')))"
+
 
 LATEST_AGE_PER_NAME_SQL = _LATEST
 
@@ -170,7 +175,7 @@ GROUP BY name
 """
 
 NORMALIZED_AGE_LOOKUP_SQL = f"""
-WITH a AS (SELECT {_FORM} AS form, age, seq FROM person_ages WHERE name IS NOT NULL),
+WITH a AS (SELECT {_form("name")} AS form, age, seq FROM person_ages WHERE name IS NOT NULL),
      l AS (SELECT form, age FROM (SELECT *, row_number() OVER (PARTITION BY form ORDER BY seq DESC) AS rn FROM a) WHERE rn = 1)
-SELECT p.seq, p.name, l.age FROM name_probes p LEFT JOIN l ON {_FORM.replace('name', 'p.name')} = l.form
+SELECT p.seq, p.name, l.age FROM name_probes p LEFT JOIN l ON {_form("p.name")} = l.form
 """
