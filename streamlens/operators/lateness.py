@@ -3,13 +3,14 @@
 A feed's ``seq`` is its arrival order. When a row arrives, the watermark is the largest
 ``ts`` among rows that arrived before it, minus a delay. That is a running maximum over
 the whole feed in ``seq`` order; computed naively it would need every row in one task.
-Here it is a two-level scan:
+Here it is a three-level scan:
 
 1. ``seq`` is cut into chunks of ``chunk`` consecutive numbers; each row's running max
    within its chunk is a window over that chunk only (bounded size).
-2. One summary row per chunk (its max ``ts``) gives, through a window over the chunk
-   summaries, the max of all earlier chunks. The summary table has one row per
-   ``chunk`` arrivals, a small fraction of the feed.
+2. One summary row per chunk (its max ``ts``) is scanned within groups of
+   ``GROUP_CHUNKS`` chunks, giving the max of the earlier chunks of the same group.
+3. One row per group gives, through a window over the group summaries, the max of all
+   earlier groups. At a trillion arrivals that is about a thousand rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1_000_000
+GROUP_CHUNKS = 1024
 
 
 def with_arrival_watermark(
@@ -29,6 +31,7 @@ def with_arrival_watermark(
     name: str = "watermark",
     earlier_max=None,
     dedup: bool = False,
+    group_chunks: int = GROUP_CHUNKS,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of rows with a smaller ``seq`` minus ``delay_seconds``
     (null for the first row). ``df`` holds one row per ``seq`` and no null ``ts``.
@@ -43,9 +46,15 @@ def with_arrival_watermark(
         x = x.repartition("_chunk").dropDuplicates(["_chunk", seq])
     within = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_max", F.max(ts).over(within))
-    summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max"))
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select("_chunk", F.max("_chunk_max").over(earlier).alias("_prior_max"))
+    summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max")).withColumn("_group", F.floor(F.col("_chunk") / F.lit(group_chunks)))
+    in_group = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = summary.withColumn("_group_prior", F.max("_chunk_max").over(in_group))
+    groups = summary.groupBy("_group").agg(F.max("_chunk_max").alias("_group_max"))
+    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    group_prior = groups.select("_group", F.max("_group_max").over(earlier_groups).alias("_groups_prior"))
+    prior = chunks.join(group_prior, "_group", "left").select(
+        "_chunk", F.greatest(F.col("_group_prior"), F.col("_groups_prior")).alias("_prior_max")
+    )
     delay = F.lit(int(delay_seconds * 1_000_000))
     latest = F.greatest(F.col("_local_max"), F.col("_prior_max"))
     if earlier_max is not None:

@@ -169,18 +169,17 @@ def test_split_scans_equal_brute_force(spark):
 
 def test_arrival_watermark_equals_brute_force(spark):
     rng = random.Random(11)
-    rows, high = [], 0
+    rows = []
     for seq in range(500):
         t = rng.randint(0, 1000)
         rows.append((seq, at(t)))
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp")
-    got = {r.seq: r.watermark for r in with_arrival_watermark(df, 30, chunk=37).collect()}
+    got = {r.seq: r.watermark for r in with_arrival_watermark(df, 30, chunk=37, group_chunks=3).collect()}
     best = None
     for seq, ts in rows:
         want = None if best is None else best - dt.timedelta(seconds=30)
         assert got[seq] == want
         best = ts if best is None else max(best, ts)
-    assert high == 0
 
 
 def test_latest_by_key_and_lookup_keep_one_row_per_probe(spark):
