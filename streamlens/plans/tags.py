@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.time import seconds_between
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_running
+from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import tokenize
 from streamlens.operators.windows import windowed_count
@@ -71,6 +72,13 @@ def tag_every_third(spark: SparkSession, tables_dir: str, every: int = 3, target
     return out.filter(F.col("total") % every == 0).select("word", "total", F.col("ts").alias("at_ts"))
 
 
+def hourly_top_tags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tags per UTC hour (ties by tag): window_start, rank, word, freq."""
+    events = tag_events(tag_records(spark, tables_dir, "ts", "line"))
+    counts = windowed_count(events, "word", "ts", "1 hour")
+    return rank_within(counts, ["window_start"], "freq", "word", k).select("window_start", "rank", "word", "freq")
+
+
 def _with_watermark(spark: SparkSession, tables_dir: str, delay_seconds: float) -> DataFrame:
     rows = not_null(read_line_table(spark, tables_dir, TABLE), "ts", "line")
     return with_arrival_watermark(rows, delay_seconds, dedup=True)
@@ -159,3 +167,12 @@ GROUP BY 1, 2
 """
 
 WATERMARKED_TAG_SESSIONS_SQL = _sessions(_tokens(f"SELECT * FROM ({_watermarked(10_000_000)}) WHERE wm IS NULL OR epoch_us(ts) > wm"))
+
+HOURLY_TOP_TAGS_SQL = f"""
+SELECT window_start, rank, word, freq FROM (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS window_start, word, count(*) AS freq,
+         CAST(row_number() OVER (PARTITION BY CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) ORDER BY count(*) DESC, word) AS INTEGER) AS rank
+  FROM ({_tokens(_REC)}) WHERE ts IS NOT NULL
+  GROUP BY 1, 2, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT))
+WHERE rank <= 10
+"""

@@ -27,7 +27,7 @@ from streamlens.operators.fraud import (
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_running
+from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_previous, with_running
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.windows import windowed_agg, windowed_count
@@ -118,6 +118,29 @@ def small_then_large_alerts(spark: SparkSession, tables_dir: str, target_rows: i
     return flagged.filter(alert_condition()).select("account_id", "seq", "ts", "amount", F.col("prev.seq").alias("small_seq"))
 
 
+def account_session_alerts(
+    spark: SparkSession, tables_dir: str, gap_seconds: int = 1800, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
+    """Each account's activity sessions (30 minutes of silence closes one) with their
+    records and fraud-rule alerts: account_id, session_start, session_end, txns, alerts.
+
+    The previous record of each record serves both rules, so the rows are shuffled once
+    and hot accounts are split by time.
+    """
+    recs = ordered_records(txn_rows(spark, tables_dir, "ts"), ["account_id"], target_rows=target_rows)
+    flagged = with_previous(recs, ["seq", "ts", "amount"]).withColumn("_alert", alert_condition().cast("bigint"))
+    gap = F.unix_micros("ts") - F.unix_micros("prev.ts")
+    flagged = flagged.withColumn("_brk", F.when(F.col("prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)).drop("prev")
+    numbered = with_running(recs.with_df(flagged), {"_sid": F.col("_brk")}, position="_pos")
+    out = numbered.groupBy("account_id", "_sid").agg(
+        F.min("ts").alias("session_start"),
+        F.timestamp_micros(F.unix_micros(F.max("ts")) + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("_alert").alias("alerts"),
+    )
+    return out.drop("_sid")
+
+
 def alert_counts_per_account_day(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per account and UTC day: records and fraud-rule alerts."""
     flagged = flag_alerts(txn_rows(spark, tables_dir, "ts"), target_rows=target_rows)
@@ -365,3 +388,13 @@ WHERE wm IS NULL OR epoch_us(ts) > wm
 WATERMARKED_ALERTS_SQL = f"""
 SELECT account_id, seq, make_timestamp(epoch_us(ts)) AS ts, amount, p_seq AS small_seq FROM ({_prev_sql(_TIMELY_5MIN)}) WHERE {_alert_sql()}
 """
+
+ACCOUNT_SESSION_ALERTS_SQL = f"""
+WITH p AS ({_PREV}),
+     b AS (SELECT *, CASE WHEN p_ts IS NULL OR epoch_us(ts) - epoch_us(p_ts) > 1800000000 THEN 1 ELSE 0 END AS brk,
+                  CASE WHEN {_alert_sql()} THEN 1 ELSE 0 END AS alert FROM p),
+     s AS (SELECT *, sum(brk) OVER (PARTITION BY account_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+SELECT account_id, make_timestamp(min(epoch_us(ts))) AS session_start, make_timestamp(max(epoch_us(ts)) + 1800000000) AS session_end,
+       count(*) AS txns, CAST(sum(alert) AS BIGINT) AS alerts
+FROM s GROUP BY account_id, sid
+"""

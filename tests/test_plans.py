@@ -46,6 +46,8 @@ JOBS = [
     (tags, "tag_every_third"),
     (tags, "late_tag_window_counts"),
     (tags, "watermarked_tag_sessions"),
+    (tags, "hourly_top_tags"),
+    (txns, "account_session_alerts"),
     (numbers, "parse_int_lines_quarantine"),
     (numbers, "int_parse_error_summary"),
     (numbers, "hourly_int_stats"),
@@ -72,6 +74,7 @@ SPLIT = [
     (txns, "small_then_large_alerts"),
     (txns, "fraud_rule_backtest"),
     (txns, "account_activity_sessions"),
+    (txns, "account_session_alerts"),
     (tags, "tag_every_third"),
     (tags, "tag_sessions"),
     (tags, "tag_session_stats"),
