@@ -4,7 +4,8 @@ from streamlens.operators.fraud import classify_amounts, flag_alerts, small_then
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key, lookup, sized_for_broadcast
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ordered import ordered_records, sessions, with_previous, with_running
+from streamlens.operators.ordered import ordered_records, running_total_every, sessions, with_previous, with_running
+from streamlens.operators.parsing import parse_ints
 from streamlens.operators.ranking import rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
@@ -18,8 +19,10 @@ __all__ = [
     "not_null",
     "one_per_seq",
     "ordered_records",
+    "parse_ints",
     "rank_report",
     "rank_within",
+    "running_total_every",
     "session_agg",
     "sessions",
     "sized_for_broadcast",

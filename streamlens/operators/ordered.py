@@ -189,3 +189,12 @@ def sessions(recs: OrderedRecords, gap_seconds: float, aggs: list[Column]) -> Da
         *aggs,
     )
     return out.drop("_sid")
+
+
+def running_total_every(recs: OrderedRecords, every: int, value: Column | None = None, count: str = "n", total: str = "total") -> DataFrame:
+    """Rows that complete an ``every``-th record of their key, with ``count`` (3, 6, 9,
+    ...) and, when ``value`` is given, ``total``: the key's running sum since its first
+    row, never reset. Rows after the last multiple emit nothing."""
+    sums = {total: value} if value is not None else {}
+    out = with_running(recs, sums, position=count)
+    return out.filter(F.col(count) % every == 0)

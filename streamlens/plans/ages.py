@@ -23,6 +23,7 @@ from streamlens.operators.lookup import latest_by_key, lookup, sized_for_broadca
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import AGES_SCHEMA, PROBES_SCHEMA, read_table
 from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.sinks import write_text
 
 
 def latest_ages(ages: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def age_lookup_job(spark: SparkSession, ages_path: str, probes_path: str, output
     ages = spark.read.schema(AGES_SCHEMA).parquet(ages_path)
     probes = spark.read.schema(PROBES_SCHEMA).parquet(probes_path)
     out = enrich_probes(probes, ages).withColumn("label", name_value_label("name", "age"))
-    out.select("label").write.mode("errorifexists").text(output_path)
+    write_text(out, output_path, "label")
     return out
 
 

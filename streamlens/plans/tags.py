@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import seconds_between
 from streamlens.operators.lateness import with_arrival_watermark
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_running
+from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, running_total_every, sessions
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import tokenize
@@ -68,8 +68,8 @@ def tag_every_third(spark: SparkSession, tables_dir: str, every: int = 3, target
     word, total, at_ts. Busy tags are split by time (see ``operators.ordered``)."""
     events = tag_events(tag_records(spark, tables_dir, "ts", "line"))
     recs = ordered_records(events, ["word"], order=("ts", "seq", "pos"), dedup_on=None, target_rows=target_rows)
-    out = with_running(recs, {}, position="total")
-    return out.filter(F.col("total") % every == 0).select("word", "total", F.col("ts").alias("at_ts"))
+    out = running_total_every(recs, every, count="total")
+    return out.select("word", "total", F.col("ts").alias("at_ts"))
 
 
 def hourly_top_tags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -27,7 +27,14 @@ from streamlens.operators.fraud import (
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, sessions, with_previous, with_running
+from streamlens.operators.ordered import (
+    DEFAULT_TARGET_ROWS,
+    ordered_records,
+    running_total_every,
+    sessions,
+    with_previous,
+    with_running,
+)
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.windows import windowed_agg, windowed_count
@@ -99,8 +106,8 @@ def account_running_balance(spark: SparkSession, tables_dir: str, target_rows: i
 def account_every_third_totals(spark: SparkSession, tables_dir: str, every: int = 3, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The account's running total after each ``every``-th record (amounts never reset)."""
     recs = ordered_records(txn_rows(spark, tables_dir, "ts", "amount"), ["account_id"], target_rows=target_rows)
-    out = with_running(recs, {"total": F.col("amount")}, position="n")
-    return out.filter(F.col("n") % every == 0).select("account_id", "n", "seq", F.col("total").cast("double"))
+    out = running_total_every(recs, every, F.col("amount"))
+    return out.select("account_id", "n", "seq", F.col("total").cast("double"))
 
 
 def latest_amount_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from streamlens.operators.windows import windowed_agg, windowed_count
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
 from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.sinks import write_text
 
 TABLE = "word_lines"
 
@@ -167,8 +168,7 @@ def export_lines(spark: SparkSession, input_path: str, target: str) -> int:
     ``target``, which must not exist yet; return the number of rows written, counted
     during the write."""
     rows = spark.read.schema("seq bigint, ts timestamp, line string").parquet(input_path)
-    lines = rows.select(F.coalesce(F.col("line"), F.lit("")).alias("value"))
-    return write_counted(lines, lambda df: df.write.mode("errorifexists").text(target))
+    return write_counted(rows, lambda df: write_text(df, target, "line"))
 
 
 def counted_text_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

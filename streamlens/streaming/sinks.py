@@ -89,6 +89,12 @@ def start(writer, trigger: dict | None = None):
     return query
 
 
+def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:
+    """Write one text record per row from ``column`` (a null as an empty record) to
+    ``path``; by default the write fails when ``path`` exists."""
+    df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value")).write.mode(mode).text(path)
+
+
 def print_rows(df: DataFrame, limit: int = 20, trigger: dict | None = None):
     """Print rows to stdout: ``show`` for a table, the console sink for a stream
     (returns the streaming query)."""

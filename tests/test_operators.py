@@ -12,6 +12,7 @@ from streamlens.operators import (
     latest_by_key,
     lookup,
     ordered_records,
+    parse_ints,
     rank_report,
     rank_within,
     session_agg,
@@ -205,3 +206,13 @@ def test_window_boundary_goes_to_later_window(spark):
     out = windowed_agg(df, [], "ts", 10, [F.sum(F.col("v").cast("bigint")).alias("total"), F.avg("v").alias("mean")])
     got = sorted(((r.window_end - BASE).total_seconds(), r.total, r.mean) for r in out.collect())
     assert got == [(10, 9, 3.0), (20, -4, -4.0), (40, 2147483648, 1073741824.0)]
+
+
+def test_parse_ints_error_modes(spark):
+    rows = spark.createDataFrame([(1, "7"), (2, " 7"), (3, None), (4, "-007")], "seq bigint, line string")
+    assert sorted((r.seq, r.value) for r in parse_ints(rows, on_error="null").collect()) == [(1, 7), (2, None), (3, None), (4, -7)]
+    assert sorted((r.seq, r.value) for r in parse_ints(rows, on_error="drop").collect()) == [(1, 7), (4, -7)]
+    import pytest
+
+    with pytest.raises(Exception, match="at seq 2"):
+        parse_ints(rows.filter("seq <= 2"), on_error="fail").collect()
