@@ -185,20 +185,25 @@ def word_window_counts_stream(
     size: str = "5 seconds",
     slide: str | None = None,
     processing_time: bool = False,
+    allowed_lateness: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
     """Word counts per time window streamed into ``output``, updated as rows arrive.
 
-    Every row counts, late ones included, so there is no watermark: each micro-batch
-    writes the windows and words it changed, and :func:`read_word_counts` takes the
-    newest count per key. With ``processing_time`` the window is the arrival time
-    (one timestamp per micro-batch) instead of the line's ``ts``.
+    By default every row counts, however late, so there is no watermark and the state
+    keeps every window: each micro-batch writes the windows and words it changed, and
+    :func:`read_word_counts` takes the newest count per key. With ``allowed_lateness``
+    the state of windows that end behind the watermark is dropped (bounded state) and
+    rows that late are no longer counted. With ``processing_time`` the window is the
+    arrival time (one timestamp per micro-batch) instead of the line's ``ts``.
     """
     lines = read_stream(spark, input_dir, "word_lines", max_files_per_trigger).dropDuplicates(["seq"])
     if processing_time:
         lines = lines.withColumn("ts", F.current_timestamp())
     lines = lines.filter(F.col("ts").isNotNull() & F.col("line").isNotNull())
+    if allowed_lateness:
+        lines = lines.withWatermark("ts", allowed_lateness)
     w = F.window("ts", size, slide) if slide else F.window("ts", size)
     counts = tokenize(lines, keep=("ts",)).groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("freq"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "freq")
@@ -258,13 +263,16 @@ def int_windows_stream(
     quarantine: str,
     checkpoint: str,
     size: str = "10 seconds",
+    allowed_lateness: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
     """Sum and count of valid integers per window streamed into ``output`` (update mode),
     with every invalid record (seq, ts, raw line) appended to ``quarantine``.
 
-    Two queries share the source: one quarantines, one aggregates.
+    Two queries share the source: one quarantines, one aggregates. Every row counts
+    unless ``allowed_lateness`` bounds the window state (as in
+    :func:`word_window_counts_stream`).
     """
 
     def records():
@@ -274,6 +282,8 @@ def int_windows_stream(
     bad = records().filter(F.col("value").isNull()).select("seq", "ts", "line")
     q1 = write_checkpointed(bad, quarantine, _ck(checkpoint, "quarantine"), "append", trigger)
     good = records().filter(F.col("value").isNotNull())
+    if allowed_lateness:
+        good = good.withWatermark("ts", allowed_lateness)
     agg = good.groupBy(F.window("ts", size).alias("w")).agg(
         F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
     )

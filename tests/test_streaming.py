@@ -176,3 +176,11 @@ def test_age_lookup_stream(spark, scratch):
     jobs.age_lookup_stream(spark, src, os.path.join(ODD, "person_ages.parquet"), f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     got = read_appended(spark, f"{scratch}/out", "seq bigint, name string, age int")
     assert_same_rows(got, duck(ODD, ages.BROADCAST_AGE_LOOKUP_SQL))
+
+
+def test_word_counts_with_bounded_state_match_when_lateness_fits(spark, scratch):
+    # Lateness in the staged copy is under two days, so a three-day bound changes nothing.
+    src = f"{scratch}/in"
+    stage("word_lines", src, 3)
+    jobs.word_window_counts_stream(spark, src, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="3 days", max_files_per_trigger=1)
+    assert_same_rows(jobs.read_word_counts(spark, f"{scratch}/out"), duck(ODD, words.TUMBLING_WORD_COUNTS_SQL))
