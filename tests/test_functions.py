@@ -93,13 +93,15 @@ def test_nfc_lower_joins_composed_and_decomposed(spark):
 
 
 def test_name_match_form(spark):
-    rows = spark.createDataFrame([("  Pilo\t",), ("PILO",), ("pilo",), (" René ",), ("René",)], "n string")
+    # Made-up names for the test.
+    rows = spark.createDataFrame([("  Pilo\t",), ("PILO",), ("pilo",), (" Ren\u00e9 ",), ("RENE\u0301",)], "n string")
     got = [r.f for r in rows.select(name_match_form("n").alias("f")).collect()]
     assert got[:3] == ["pilo"] * 3
     assert got[3] == got[4] == "rené"
 
 
 def test_report_entry_and_label(spark):
+    # Made-up names and ages for the test.
     df = spark.createDataFrame([(1, "b", 2, "Pilo", 18), (2, "a", 1, None, None)], "r int, w string, n bigint, name string, age int")
     out = df.select(report_entry("r", "w", "n").alias("e"), name_value_label("name", "age").alias("l")).collect()
     assert out[0].e == " rank: 1 name: b freq: 2\n"

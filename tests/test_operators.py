@@ -34,6 +34,7 @@ def at(seconds: float) -> dt.datetime:
 
 
 def space_lines(spark):
+    # Made-up lines for the test.
     rows = [(1, at(0), "a b a"), (2, at(3), "c a d"), (3, at(5), "b b"), (4, at(12), "e")]
     return spark.createDataFrame(rows, "seq bigint, ts timestamp, line string")
 
@@ -79,6 +80,7 @@ def test_top_k_ties_by_word_and_report(spark):
 
 
 def comma_events(spark):
+    # Made-up tag lines for the test.
     rows = [(1, at(0), "a,b,a"), (2, at(4), "a"), (3, at(9), "a,b"), (4, at(15), "a,a,a")]
     lines = spark.createDataFrame(rows, "seq bigint, ts timestamp, line string")
     return tokenize(lines, sep=",")
@@ -97,6 +99,7 @@ def test_every_third_running_count(spark):
 
 
 def transactions(spark):
+    # Made-up transactions for the test: (seq, account, seconds, amount), one case per account.
     rows = [
         (1, 1, 0, 0.5), (2, 1, 10, 600.0), (3, 1, 20, 700.0),
         (4, 2, 0, 0.5), (5, 2, 5, 20.0), (6, 2, 10, 600.0),
@@ -184,6 +187,7 @@ def test_arrival_watermark_equals_brute_force(spark):
 
 
 def test_latest_by_key_and_lookup_keep_one_row_per_probe(spark):
+    # Made-up names and ages for the test.
     ages = spark.createDataFrame([(1, "zs", 18), (2, "zs", 18), (3, "ls", 20), (4, "ww", 17), (5, "p", 1), (6, "p", 2), (7, None, 3)], "seq bigint, name string, age int")
     names = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww"), (4, "p"), (5, "p"), (6, "q"), (7, None)], "seq bigint, name string")
     table = latest_by_key(ages, "name", "seq", ["age"])
