@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,13 +81,29 @@ def write_checkpointed(df: DataFrame, table: str, checkpoint: str, output_mode:
     return start(writer, trigger)
 
 
-def start(writer, trigger: dict | None = None):
-    """Start a streaming writer; with the default ``availableNow`` trigger, wait for it."""
+def start(writer, trigger: dict | None = None, restarts: int = 3):
+    """Start a streaming writer; with the default ``availableNow`` trigger, wait for it.
+
+    A run to completion that fails is restarted from its checkpoint up to ``restarts``
+    times. That is safe because every sink here writes each batch once: a batch that
+    failed after its write is replayed without repeating rows. (After a stateful batch
+    failed between the state commit and the batch commit, Spark's first restart can fail
+    once more; the next one completes the batch.)
+    """
     trig = trigger or {"availableNow": True}
-    query = writer.trigger(**trig).start()
-    if trig.get("availableNow") or trig.get("once"):
-        query.awaitTermination()
-    return query
+    finite = bool(trig.get("availableNow") or trig.get("once"))
+    attempt = 0
+    while True:
+        query = writer.trigger(**trig).start()
+        if not finite:
+            return query
+        try:
+            query.awaitTermination()
+            return query
+        except StreamingQueryException:
+            if attempt >= restarts:
+                raise
+            attempt += 1
 
 
 def write_text(df: DataFrame, path: str, column: str = "line", mode: str = "errorifexists") -> None:

@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same_rows, duck, tables_dir
 from streamlens.plans import ages, numbers, tags, txns, words
 from streamlens.streaming import jobs
-from streamlens.streaming.sinks import BatchFolderSink, read_appended
+from streamlens.streaming.sinks import BatchFolderSink, read_appended, start
 
 ODD = tables_dir("odd")
 
@@ -184,3 +184,43 @@ def test_word_counts_with_bounded_state_match_when_lateness_fits(spark, scratch)
     stage("word_lines", src, 3)
     jobs.word_window_counts_stream(spark, src, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="3 days", max_files_per_trigger=1)
     assert_same_rows(jobs.read_word_counts(spark, f"{scratch}/out"), duck(ODD, words.TUMBLING_WORD_COUNTS_SQL))
+
+
+class _FailOnceAfterWrite:
+    """Writes like the batch-folder sink, then fails once after writing batch 1, as a
+    crash between the write and Spark's commit of the batch would."""
+
+    def __init__(self, table: str, marker: str):
+        self.sink = BatchFolderSink(table)
+        self.marker = marker
+
+    def __call__(self, df, batch_id):
+        self.sink(df, batch_id)
+        if batch_id == 1 and not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise RuntimeError("made-up failure after the write, for the test")
+
+
+def test_a_batch_replayed_after_a_crash_is_written_once(spark, scratch):
+    src = f"{scratch}/in"
+    stage("account_txns", src, 3)
+    records = jobs.read_stream(spark, src, "account_txns", 1).dropDuplicates(["seq"])
+    writer = records.writeStream.foreachBatch(_FailOnceAfterWrite(f"{scratch}/out", f"{scratch}/failed")).option(
+        "checkpointLocation", f"{scratch}/ck"
+    )
+    start(writer)
+    assert os.path.exists(f"{scratch}/failed")
+    got = read_appended(spark, f"{scratch}/out", "seq bigint, account_id bigint, ts timestamp, amount double")
+    assert_same_rows(got, duck(ODD, "SELECT DISTINCT ON (seq) seq, account_id, ts, amount FROM account_txns"))
+
+
+def test_a_failing_run_gives_up_after_its_restarts(spark, scratch):
+    src = f"{scratch}/in"
+    stage("account_txns", src, 1)
+
+    def always_fails(df, batch_id):
+        raise RuntimeError("made-up permanent failure, for the test")
+
+    writer = jobs.read_stream(spark, src, "account_txns").writeStream.foreachBatch(always_fails).option("checkpointLocation", f"{scratch}/ck")
+    with pytest.raises(Exception):
+        start(writer, restarts=1)
