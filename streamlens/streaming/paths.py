@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,12 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that are not given an output location write under it, never to a
     machine-local temporary folder, so every executor sees the same files.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A local session has no other machines, so a fresh local folder is shared enough.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass output locations explicitly")
     return root.rstrip("/")
