@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import WHITE_SPACE, nfc_lower
+from streamlens.functions.text import WHITE_SPACE, nfc_lower, split_tokens
 from streamlens.functions.time import hour_start
 from streamlens.operators.lookup import sized_for_broadcast
 from streamlens.operators.metrics import write_counted
 from streamlens.operators.ranking import rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
-from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
+from streamlens.operators.tokens import tokenize, tokenize_whitespace
 from streamlens.operators.windows import windowed_agg, windowed_count
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
@@ -116,20 +116,26 @@ def case_folded_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per one-minute window: lines (null lines included), tokens, distinct words."""
+    """Per one-minute window: lines (null lines included), tokens, distinct words.
+
+    One pass: every record is exploded into its tokens, and a record without tokens
+    (a null line or only spaces) keeps one row with a null word. A first aggregate per
+    (window, word) counts tokens and line starts; a second per window adds them up and
+    counts the non-null words.
+    """
     recs = word_records(spark, tables_dir, "ts")
-    per_line = windowed_agg(
-        recs.withColumn("_n", token_count("line")),
-        [],
-        "ts",
-        60,
-        [F.count(F.lit(1)).alias("lines"), F.sum("_n").alias("tokens")],
+    exploded = recs.select(
+        F.window("ts", "60 seconds").start.alias("window_start"),
+        F.posexplode_outer(split_tokens("line", " ")).alias("pos", "word"),
     )
-    words = windowed_count(tokenize(recs, keep=("ts",)), "word", "ts", 60)
-    distinct = words.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words"))
-    return (
-        per_line.join(distinct, "window_start", "left")
-        .select("window_start", "lines", "tokens", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"))
+    per_word = exploded.groupBy("window_start", "word").agg(
+        F.count("word").alias("_tokens"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("_lines"),
+    )
+    return per_word.groupBy("window_start").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_tokens").alias("tokens"),
+        F.count("word").alias("distinct_words"),
     )
 
 
