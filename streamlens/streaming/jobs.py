@@ -227,6 +227,13 @@ def read_top_reports(spark: SparkSession, output: str, k: int) -> DataFrame:
     return top.groupBy("window_end").agg(join_entries_by_rank(entries).alias("report"))
 
 
+def publish_reports(spark: SparkSession, counts: str, reports: str, k: int) -> DataFrame:
+    """Write the current leaderboard text of every window of a word-count stream to
+    ``reports`` (replacing what an earlier run wrote there) and return it."""
+    read_top_reports(spark, counts, k).write.mode("overwrite").parquet(reports)
+    return spark.read.parquet(reports)
+
+
 def checkpointed_word_count_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second window, streamed under a checkpoint, run twice on it."""
     root = fresh_dir(spark, "word_count_sink")
@@ -239,6 +246,7 @@ def sliding_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five words per 10-second window sliding every 5 seconds, from a stream."""
     root = fresh_dir(spark, "sliding_top_words")
     word_window_counts_stream(spark, tables_dir, f"{root}/counts", f"{root}/ck", "10 seconds", "5 seconds")
+    publish_reports(spark, f"{root}/counts", f"{root}/reports", 5)
     return read_top_words(spark, f"{root}/counts", 5)
 
 
@@ -246,6 +254,7 @@ def tumbling_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three words per 5-second tumbling window, from a stream."""
     root = fresh_dir(spark, "tumbling_top_words")
     word_window_counts_stream(spark, tables_dir, f"{root}/counts", f"{root}/ck", "5 seconds")
+    publish_reports(spark, f"{root}/counts", f"{root}/reports", 3)
     return read_top_words(spark, f"{root}/counts", 3)
 
 

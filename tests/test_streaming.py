@@ -62,6 +62,8 @@ def test_word_counts_stream_restart(spark, scratch):
     assert_same_rows(top, duck(ODD, f"SELECT * FROM ({words.RANK_WORDS_PER_WINDOW_SQL}) WHERE rank <= 3"))
     reports = jobs.read_top_reports(spark, f"{scratch}/out", 3)
     assert_same_rows(reports, duck(ODD, words.WINDOW_TOP_REPORT_SQL))
+    published = jobs.publish_reports(spark, f"{scratch}/out", f"{scratch}/reports", 3)
+    assert_same_rows(published, duck(ODD, words.WINDOW_TOP_REPORT_SQL))
 
 
 def test_int_windows_stream(spark, scratch):
