@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamlens.functions import (
     name_match_form,
