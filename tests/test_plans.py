@@ -123,9 +123,11 @@ def test_strict_parse_passes_clean_lines(spark, scratch):
 
 def test_upsert_is_order_independent_and_idempotent(spark, scratch):
     src = spark.read.parquet(f"{ODD}/person_ages.parquet")
+    middle = src.approxQuantile("seq", [0.5], 0.0)[0]
     target = f"{scratch}/ages"
-    ages.merge_ages(spark, src.filter("seq % 2 = 1"), target)
-    ages.merge_ages(spark, src.filter("seq % 2 = 0"), target)
+    # The later half first, then the earlier half, then everything again.
+    ages.merge_ages(spark, src.filter(src.seq > middle), target)
+    ages.merge_ages(spark, src.filter(src.seq <= middle), target)
     once = ages.merge_ages(spark, src, target)
     assert_same_rows(once, duck(ODD, ages.AGE_TABLE_UPSERT_SQL))
 
