@@ -226,3 +226,28 @@ def test_a_failing_run_gives_up_after_its_restarts(spark, scratch):
     writer = jobs.read_stream(spark, src, "account_txns").writeStream.foreachBatch(always_fails).option("checkpointLocation", f"{scratch}/ck")
     with pytest.raises(Exception):
         start(writer, restarts=1)
+
+
+def test_rows_behind_the_watermark_drop_only_when_their_window_closed(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up arrivals of one word, one micro-batch per file: seconds after 2024-01-01.
+    base = dt.datetime(2024, 1, 1)
+    batches = [[100], [125], [126], [101, 121], [1000]]
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    seq = 0
+    for i, secs in enumerate(batches):
+        rows = []
+        for s in secs:
+            rows.append({"seq": seq, "ts": base + dt.timedelta(seconds=s), "line": "k"})
+            seq += 1
+        path = f"{src}/word_lines-{i:03d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([("seq", pa.int64()), ("ts", pa.timestamp("us")), ("line", pa.string())])), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    jobs.word_window_counts_stream(spark, src, f"{scratch}/out", f"{scratch}/ck", "10 seconds", allowed_lateness="0 seconds", max_files_per_trigger=1)
+    got = {(r.window_end - base).total_seconds(): r.freq for r in jobs.read_word_counts(spark, f"{scratch}/out").collect()}
+    assert got[110] == 1  # 101 came after the watermark passed its window's end
+    assert got[130] == 3  # 121 still counts: its window was open
