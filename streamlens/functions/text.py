@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,10 +55,10 @@ def whitespace_tokens(line: str | Column) -> Column:
 @F.pandas_udf(T.StringType())
 def nfc_lower(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC), then default lower-case mapping."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).lower())
+    return s.str.normalize("NFC").str.lower()
 
 
 @F.pandas_udf(T.StringType())
 def name_match_form(s: pd.Series) -> pd.Series:
     """Match form of a name: strip surrounding white space, NFC, lower case."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip(WHITE_SPACE)).lower())
+    return s.str.strip(WHITE_SPACE).str.normalize("NFC").str.lower()
