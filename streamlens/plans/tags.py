@@ -19,6 +19,7 @@ from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import tokenize
 from streamlens.operators.windows import windowed_count
 from streamlens.sources.tables import read_line_table
+from streamlens.streaming.paths import fresh_dir
 
 TABLE = "tag_lines"
 SESSION_GAP_SECONDS = 5
@@ -88,13 +89,14 @@ def late_tag_window_counts(spark: SparkSession, tables_dir: str, delay_seconds:
     """Tag counts per one-minute window, without rows whose window had closed when they
     arrived (window end at or before the arrival watermark): window_start, word, freq.
 
-    With ``late_path``, the dropped rows (seq, ts, watermark) are written there.
+    The dropped rows (seq, ts, watermark) are kept as a side output in ``late_path`` (by
+    default a new folder under the shared checkpoint folder).
     """
     marked = _with_watermark(spark, tables_dir, delay_seconds)
     window_end = F.window("ts", "60 seconds").end
     late = F.coalesce(window_end <= F.col("watermark"), F.lit(False))
-    if late_path:
-        marked.filter(late).select("seq", "ts", "watermark").write.mode("errorifexists").parquet(late_path)
+    target = late_path or fresh_dir(spark, "late_tags")
+    marked.filter(late).select("seq", "ts", "watermark").write.mode("errorifexists").parquet(target)
     counts = windowed_count(tag_events(marked.filter(~late)), "word", "ts", 60)
     return counts.select("window_start", "word", "freq")
 

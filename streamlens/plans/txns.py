@@ -234,12 +234,13 @@ def approx_distinct_accounts_per_hour(spark: SparkSession, tables_dir: str) -> D
 
 def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int = 300, timely_path: str | None = None) -> DataFrame:
     """Records arriving at or behind the arrival watermark (max earlier ts minus
-    ``delay_seconds``): seq, account_id, ts, amount, watermark. With ``timely_path``,
-    the timely records are written there unchanged."""
+    ``delay_seconds``): seq, account_id, ts, amount, watermark. The timely records are
+    passed on unchanged to ``timely_path`` (by default a new folder under the shared
+    checkpoint folder), for the stateful rules downstream."""
     marked = with_arrival_watermark(txn_rows(spark, tables_dir, "ts"), delay_seconds, dedup=True)
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
-    if timely_path:
-        marked.filter(~late).select("seq", "account_id", "ts", "amount").write.mode("errorifexists").parquet(timely_path)
+    target = timely_path or fresh_dir(spark, "timely_txns")
+    marked.filter(~late).select("seq", "account_id", "ts", "amount").write.mode("errorifexists").parquet(target)
     return marked.filter(late).select("seq", "account_id", "ts", "amount", "watermark")
 
 

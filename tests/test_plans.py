@@ -136,3 +136,13 @@ def test_export_refuses_an_existing_folder(spark, scratch):
     words.counted_text_export(spark, ODD, f"{scratch}/out")
     with pytest.raises(Exception):
         words.counted_text_export(spark, ODD, f"{scratch}/out")
+
+
+def test_late_jobs_write_their_side_outputs(spark, scratch):
+    late = txns.late_txn_quarantine(spark, ODD, timely_path=f"{scratch}/timely")
+    records = duck(ODD, "SELECT count(DISTINCT seq) AS n FROM account_txns WHERE ts IS NOT NULL").n[0]
+    assert spark.read.parquet(f"{scratch}/timely").count() + late.count() == records
+    tags.late_tag_window_counts(spark, ODD, late_path=f"{scratch}/late_tags")
+    late_tags = spark.read.parquet(f"{scratch}/late_tags")
+    assert late_tags.columns == ["seq", "ts", "watermark"]
+    assert late_tags.filter("watermark IS NULL").count() == 0
