@@ -196,7 +196,8 @@ def word_window_counts_stream(
     :func:`read_word_counts` takes the newest count per key. With ``allowed_lateness``
     the state of windows that end behind the watermark is dropped (bounded state) and
     rows that late are no longer counted. With ``processing_time`` the window is the
-    arrival time (one timestamp per micro-batch) instead of the line's ``ts``.
+    arrival time (one timestamp per micro-batch) instead of the line's ``ts``, so lines
+    without a ``ts`` count too.
     """
     lines = read_stream(spark, input_dir, "word_lines", max_files_per_trigger).dropDuplicates(["seq"])
     if processing_time:

@@ -251,3 +251,20 @@ def test_rows_behind_the_watermark_drop_only_when_their_window_closed(spark, scr
     got = {(r.window_end - base).total_seconds(): r.freq for r in jobs.read_word_counts(spark, f"{scratch}/out").collect()}
     assert got[110] == 1  # 101 came after the watermark passed its window's end
     assert got[130] == 3  # 121 still counts: its window was open
+
+
+def test_processing_time_top_words_rank_their_own_counts(spark, scratch):
+    src = f"{scratch}/in"
+    stage("word_lines", src, 2)
+    jobs.word_window_counts_stream(spark, src, f"{scratch}/out", f"{scratch}/ck", "10 seconds", "5 seconds", processing_time=True, max_files_per_trigger=1)
+    counts = jobs.read_word_counts(spark, f"{scratch}/out").toPandas()
+    # Arrival time exists for every line, so lines with a null ts count too.
+    tokens = duck(ODD, f"SELECT count(*) AS n FROM ({words._TOKENS})").n[0]
+    assert counts.freq.sum() == 2 * tokens  # every token lands in two arrival-time windows
+    expected = []
+    for end, g in counts.groupby("window_end"):
+        g = g.sort_values(["freq", "word"], ascending=[False, True]).head(5)
+        expected += [(end, rank, w, f) for rank, (w, f) in enumerate(zip(g.word, g.freq), 1)]
+    top = jobs.read_top_words(spark, f"{scratch}/out", 5).toPandas()
+    got = sorted(zip(top.window_end, top["rank"], top.word, top.freq))
+    assert got == sorted(expected)
