@@ -163,12 +163,14 @@ def txn_ingest(spark, input_dir, clean, quarantine, checkpoint, trigger=None, ma
 
 
 def line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest ``word_lines`` once per record into a new clean table and return it."""
     root = fresh_dir(spark, "line_ingest")
     line_ingest(spark, tables_dir, f"{root}/clean", f"{root}/quarantine", f"{root}/ck")
     return read_appended(spark, f"{root}/clean", LINE_SCHEMA)
 
 
 def txn_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest ``account_txns`` once per record (complete records only) and return the clean table."""
     root = fresh_dir(spark, "txn_ingest")
     txn_ingest(spark, tables_dir, f"{root}/clean", f"{root}/quarantine", f"{root}/ck")
     return read_appended(spark, f"{root}/clean", TXN_SCHEMA)
@@ -309,12 +311,14 @@ def read_int_windows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def int_window_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``number_lines`` into 10-second window sums of the valid integers; returns window_start, window_end, total."""
     root = fresh_dir(spark, "int_window_sum")
     int_windows_stream(spark, tables_dir, f"{root}/out", f"{root}/quarantine", f"{root}/ck")
     return read_int_windows(spark, f"{root}/out").select("window_start", "window_end", "total")
 
 
 def int_window_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``number_lines`` into 10-second window means of the valid integers; returns window_start, window_end, mean."""
     root = fresh_dir(spark, "int_window_mean")
     int_windows_stream(spark, tables_dir, f"{root}/out", f"{root}/quarantine", f"{root}/ck")
     return read_int_windows(spark, f"{root}/out").select("window_start", "window_end", "mean")
@@ -366,6 +370,7 @@ def fraud_alert_stream(
 
 
 def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``account_txns`` through the fraud rule, drain it at the end of the input and return the alerts."""
     root = fresh_dir(spark, "fraud_alerts")
 
     def run():
@@ -405,6 +410,7 @@ def tag_session_stream(
 
 
 def tag_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``tag_lines`` into per-tag activity sessions, drain it and return the sessions."""
     root = fresh_dir(spark, "tag_sessions")
 
     def run():
@@ -436,6 +442,7 @@ def tag_every_third_stream(
 
 
 def tag_every_third_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``tag_lines`` into every-third running tag counts, drain it and return them."""
     root = fresh_dir(spark, "tag_every_third")
 
     def run():
@@ -530,6 +537,7 @@ def watermarked_fraud_alerts(
 
 
 def watermarked_fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud alerts on the arrival-timely rows of ``account_txns``, streamed, drained and returned."""
     root = fresh_dir(spark, "watermarked_fraud")
 
     def run():
@@ -564,6 +572,7 @@ def watermarked_tag_sessions_stream(
 
 
 def watermarked_tag_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag sessions on the arrival-timely rows of ``tag_lines``, streamed, drained and returned."""
     root = fresh_dir(spark, "watermarked_tag_sessions")
 
     def run():
