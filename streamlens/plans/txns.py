@@ -148,6 +148,16 @@ def account_session_alerts(
     return out.drop("_sid")
 
 
+def alert_session_share(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per UTC day of session start: account activity sessions, sessions holding at
+    least one fraud-rule alert, and their share."""
+    s = account_session_alerts(spark, tables_dir, target_rows=target_rows)
+    out = s.groupBy(utc_day("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("alerts") > 0, 1)).alias("alerted_sessions")
+    )
+    return out.withColumn("alert_share", F.col("alerted_sessions") / F.col("sessions"))
+
+
 def alert_counts_per_account_day(spark: SparkSession, tables_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per account and UTC day: records and fraud-rule alerts."""
     flagged = flag_alerts(txn_rows(spark, tables_dir, "ts"), target_rows=target_rows)
@@ -406,3 +416,9 @@ SELECT account_id, make_timestamp(min(epoch_us(ts))) AS session_start, make_time
        count(*) AS txns, CAST(sum(alert) AS BIGINT) AS alerts
 FROM s GROUP BY account_id, sid
 """
+
+ALERT_SESSION_SHARE_SQL = f"""
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions, count(*) FILTER (WHERE alerts > 0) AS alerted_sessions,
+       (count(*) FILTER (WHERE alerts > 0)) / count(*) AS alert_share
+FROM ({ACCOUNT_SESSION_ALERTS_SQL}) GROUP BY 1
+"""

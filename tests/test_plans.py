@@ -48,6 +48,7 @@ JOBS = [
     (tags, "watermarked_tag_sessions"),
     (tags, "hourly_top_tags"),
     (txns, "account_session_alerts"),
+    (txns, "alert_session_share"),
     (numbers, "parse_int_lines_quarantine"),
     (numbers, "int_parse_error_summary"),
     (numbers, "hourly_int_stats"),
