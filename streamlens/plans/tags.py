@@ -19,7 +19,7 @@ from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import tokenize
 from streamlens.operators.windows import windowed_count
 from streamlens.sources.tables import read_line_table
-from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.paths import checkpointed, fresh_dir
 
 TABLE = "tag_lines"
 SESSION_GAP_SECONDS = 5
@@ -92,7 +92,7 @@ def late_tag_window_counts(spark: SparkSession, tables_dir: str, delay_seconds:
     The dropped rows (seq, ts, watermark) are kept as a side output in ``late_path`` (by
     default a new folder under the shared checkpoint folder).
     """
-    marked = _with_watermark(spark, tables_dir, delay_seconds)
+    marked = checkpointed(_with_watermark(spark, tables_dir, delay_seconds))
     window_end = F.window("ts", "60 seconds").end
     late = F.coalesce(window_end <= F.col("watermark"), F.lit(False))
     target = late_path or fresh_dir(spark, "late_tags")

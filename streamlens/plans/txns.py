@@ -39,7 +39,7 @@ from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.windows import windowed_agg, windowed_count
 from streamlens.sources.tables import read_transactions
-from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.paths import checkpointed, fresh_dir
 
 # Threshold grid for back-testing the fraud rule.
 BACKTEST_SMALL_BELOW = (1.00, 5.00, 10.00)
@@ -247,7 +247,7 @@ def late_txn_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int
     ``delay_seconds``): seq, account_id, ts, amount, watermark. The timely records are
     passed on unchanged to ``timely_path`` (by default a new folder under the shared
     checkpoint folder), for the stateful rules downstream."""
-    marked = with_arrival_watermark(txn_rows(spark, tables_dir, "ts"), delay_seconds, dedup=True)
+    marked = checkpointed(with_arrival_watermark(txn_rows(spark, tables_dir, "ts"), delay_seconds, dedup=True))
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
     target = timely_path or fresh_dir(spark, "timely_txns")
     marked.filter(~late).select("seq", "account_id", "ts", "amount").write.mode("errorifexists").parquet(target)
