@@ -8,6 +8,9 @@ Subpackages:
 * ``operators`` - DataFrame -> DataFrame building blocks (windows, ranking, ordered scans, lookups)
 * ``plans``     - ready-made batch jobs over a folder of tables, one function per job
 * ``streaming`` - restartable streaming jobs and exactly-once sinks
+* ``session``   - shipping this package to the executors that run its Python
+
+``python -m streamlens`` lists the batch jobs and runs one over a folder of tables.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
