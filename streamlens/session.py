@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +14,16 @@ _SHIPPED: set[str] = set()
 def ship_to_executors(spark: SparkSession) -> None:
     """Distribute the ``streamlens`` package with the job, once per application.
 
-    Jobs that run Python on executors (Unicode folding, per-key stream state) pickle
-    functions by reference to this package, so the Python workers must be able to import
-    it. The package folder is added to the job's files; PySpark puts the files folder on
-    the workers' import path. Deployments that already ship the package (``--py-files``)
-    lose nothing but one small copy.
+    Jobs that run Python on executors pickle functions by reference to this package, so the
+    Python workers must be able to import it. The package is sent as one zip file, which
+    clusters and local sessions accept alike. Deployments that already ship the package
+    (``--py-files``) lose nothing but one small copy.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    try:
-        sc.addFile(package_dir, recursive=True)
-    except Exception as err:
-        if "already" not in str(err).lower():
-            raise
-    _SHIPPED.add(app)
+    root, name = os.path.split(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="streamlens-package-"), name)
+    sc.addPyFile(shutil.make_archive(target, "zip", root_dir=root, base_dir=name))
+    _SHIPPED.add(sc.applicationId)
