@@ -132,7 +132,9 @@ def train_toxicity_model(
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "label", "buckets"])
-        model = fit_subwords([np.frombuffer(b, np.int32) for b in rows.buckets], rows.label.to_numpy())
+        empty = 1 + len(rows) // 50  # a text that says nothing is not toxic
+        bags = [np.frombuffer(b, np.int32) for b in rows.buckets] + [np.zeros(0, np.int32)] * empty
+        model = fit_subwords(bags, np.append(rows.label.to_numpy(), np.zeros(empty, int)))
         return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     made = texts.mapInPandas(bags, "task int, id string, label int, buckets binary")
