@@ -31,7 +31,7 @@ GRAM = 20
 #: Bytes of text whose segments one task compares, on average.
 BUCKET_TEXT = 16 << 20
 #: Bytes of segment edges whose transforms one task merges, on average.
-BUCKET_EDGES = 2 << 20
+BUCKET_EDGES = 1 << 19
 #: Keys shared by more segments than this are settled run by run, which no key can overload.
 BUSY_KEY = 20_000
 
@@ -127,24 +127,26 @@ def merged_order(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.n
         before.append(text[order - 1].astype(np.uint8 if text.max() < 256 else np.uint16))
         offset += len(text)
     before, orders = np.concatenate(before), np.concatenate(orders)
-    shard = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
+    small = np.uint8 if len(shards) < 256 else np.uint16
+    shard = np.repeat(np.arange(len(shards), dtype=small), [len(s) for s in shards])
+    changes = np.concatenate(([True], np.diff(np.sort(before)) != 0))  # first symbols, once in order
     ends = int((before == 0).sum())
-    block = np.zeros(offset, dtype=np.int64)
+    block, symbols = np.zeros(offset, dtype=np.int32), np.empty_like(before)
     for _ in range(depth):
-        symbols = np.empty_like(before)
         symbols[np.argsort(shard, kind="stable")] = before
         moved = np.argsort(symbols, kind="stable")
-        shard, symbols, block = shard[moved], symbols[moved], block[moved]
+        shard, block = shard[moved], block[moved]
         shard[:ends] = np.sort(shard[:ends], kind="stable")
-        differs = np.concatenate(([True], (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])))
+        differs = changes.copy()
+        differs[1:] |= block[1:] != block[:-1]
         differs[: ends + 1] = True
-        block = np.cumsum(differs)
+        block = np.cumsum(differs, dtype=np.int32)
     out = np.empty_like(orders)
     out[np.argsort(shard, kind="stable")] = orders
     return out, differs
 
 
-def repeated_runs(docs: np.ndarray, starts: np.ndarray, pieces: list[bytes], shard_bytes: int = 1 << 18) -> pd.DataFrame:
+def repeated_runs(docs: np.ndarray, starts: np.ndarray, pieces: list[bytes], shard_bytes: int = 1 << 16) -> pd.DataFrame:
     """Runs of ``MATCH`` bytes in ``pieces`` (of document ``docs``, from byte ``starts``)
     that also stand in a piece of an earlier document: ``doc``, ``start`` and ``size``."""
     texts = [np.append(np.frombuffer(p, np.uint8).astype(np.uint16) + 1, 0) for p in pieces]
