@@ -54,7 +54,7 @@ def _hot_key_widths(df: DataFrame, keys: list[str], ts: str, target_rows: int) -
         F.min(F.unix_micros(F.col(ts))).alias("_t0"),
         F.max(F.unix_micros(F.col(ts))).alias("_t1"),
     )
-    width = F.greatest(F.lit(1000), F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_n")))
+    width = F.greatest(F.lit(1000), F.floor((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(target_rows) / F.col("_n")))
     return stats.filter(F.col("_n") > target_rows).select(*keys, width.cast("bigint").alias("_w"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_checks import assert_same_rows, duck, tables_dir
 from streamlens.__main__ import batch_jobs, main
 from streamlens.plans import words
 

@@ -188,20 +188,20 @@ def test_arrival_watermark_equals_brute_force(spark):
 
 def test_latest_by_key_and_lookup_keep_one_row_per_probe(spark):
     # Made-up names and ages for the test.
-    ages = spark.createDataFrame([(1, "zs", 18), (2, "zs", 18), (3, "ls", 20), (4, "ww", 17), (5, "p", 1), (6, "p", 2), (7, None, 3)], "seq bigint, name string, age int")
-    names = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww"), (4, "p"), (5, "p"), (6, "q"), (7, None)], "seq bigint, name string")
+    ages = spark.createDataFrame([(1, "mira", 31), (2, "mira", 31), (3, "tomo", 45), (4, "kell", 26), (5, "p", 1), (6, "p", 2), (7, None, 3)], "seq bigint, name string, age int")
+    names = spark.createDataFrame([(1, "mira"), (2, "tomo"), (3, "kell"), (4, "p"), (5, "p"), (6, "q"), (7, None)], "seq bigint, name string")
     table = latest_by_key(ages, "name", "seq", ["age"])
     assert table.count() == 4
     out = lookup(names, table.select("name", "age"), "name")
     assert out.count() == names.count()
-    assert sorted((r.seq, r.age) for r in out.collect()) == [(1, 18), (2, 20), (3, 17), (4, 2), (5, 2), (6, None), (7, None)]
+    assert sorted((r.seq, r.age) for r in out.collect()) == [(1, 31), (2, 45), (3, 26), (4, 2), (5, 2), (6, None), (7, None)]
 
 
 def test_count_while_writing(spark, scratch):
-    letters = spark.createDataFrame([(c,) for c in "abcd" * 22], "value string").repartition(8)
+    letters = spark.createDataFrame([(c,) for c in "wxyzq" * 13], "value string").repartition(8)
     n = write_counted(letters, lambda df: df.write.text(f"{scratch}/letters"))
-    assert n == 88
-    assert spark.read.text(f"{scratch}/letters").count() == 88
+    assert n == 65
+    assert spark.read.text(f"{scratch}/letters").count() == 65
 
 
 def test_window_boundary_goes_to_later_window(spark):
@@ -220,3 +220,12 @@ def test_parse_ints_error_modes(spark):
 
     with pytest.raises(Exception, match="at seq 2"):
         parse_ints(rows.filter("seq <= 2"), on_error="fail").collect()
+
+
+def test_a_long_history_of_a_hot_key_is_split_at_the_default_size(spark):
+    from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, _hot_key_widths
+
+    # Made-up sizes: one key with a row every 10 seconds for about a year.
+    rows = spark.range(3_200_000).select(F.lit(1).alias("k"), F.timestamp_seconds(F.col("id") * 10).alias("ts"))
+    width = _hot_key_widths(rows, ["k"], "ts", DEFAULT_TARGET_ROWS).first()._w
+    assert width == (3_199_999 * 10_000_000 + 1) * DEFAULT_TARGET_ROWS // 3_200_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_checks import assert_same_rows, duck, tables_dir
 from streamlens.plans import ages, numbers, tags, txns, words
 
 ODD = tables_dir("odd")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from streamlens.functions import split_tokens
 from streamlens.plans import txns
 

@@ -17,7 +17,7 @@ def test_write_text_writes_nulls_as_empty_records_and_refuses_existing_folders(s
 
 
 def test_print_rows_shows_a_table(spark, capsys):
-    df = spark.createDataFrame([("zs,18",), ("ls,20",)], "label string")
+    df = spark.createDataFrame([("mira,31",), ("tomo,45",)], "label string")
     assert print_rows(df, 5) is None
     out = capsys.readouterr().out
-    assert "zs,18" in out and "ls,20" in out
+    assert "mira,31" in out and "tomo,45" in out

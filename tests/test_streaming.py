@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from table_checks import assert_same_rows, duck, tables_dir
 from streamlens.plans import ages, numbers, tags, txns, words
 from streamlens.streaming import jobs
 from streamlens.streaming.sinks import BatchFolderSink, read_appended, start
