@@ -7,7 +7,8 @@ a smaller id. All runs of ``MATCH`` bytes are judged, in three steps:
    wherever they stand. Neighbouring runs with one key form a segment.
 2. Segments are compared by key and hash. One that stands whole in an earlier document is
    settled; a key that only one segment has is settled too.
-3. What is left are the edges of shared passages. Their bytes are collected by key, the
+3. What is left are the edges of shared passages. Their bytes are collected by key, those
+   that agree with no other document's around the gram of smallest hash are set aside, the
    Burrows-Wheeler transforms of shards of them are merged by refining how the shards
    interleave, and the suffixes that agree on ``MATCH`` bytes form repeated intervals.
 """
@@ -41,14 +42,14 @@ _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _ROW = np.dtype([("key", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("runs", "<u4")])
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on."""
+def _gram_hashes(data: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on."""
     raw, n = data.tobytes(), len(data)
     eight = np.empty(n - 7, dtype=np.uint64)
     for o in range(8):
         eight[o::8] = np.frombuffer(raw, "<u8", (n - o) // 8, o)
-    count, out = n - GRAM + 1, np.zeros(n - GRAM + 1, dtype=np.uint64)
-    for at in (0, 8, GRAM - 8):
+    count, out = n - size + 1, np.zeros(n - size + 1, dtype=np.uint64)
+    for at in (*range(0, size - 8, 8), size - 8):
         out = (out ^ eight[at : at + count]) * _ODD
         out ^= out >> np.uint64(31)
     return out
@@ -146,6 +147,39 @@ def merged_order(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.n
     return out, differs
 
 
+def may_repeat(docs: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Which pieces, each a segment's bytes, could share a run with another document's piece.
+
+    All runs of a segment hold its gram of smallest hash, so equal runs agree on that gram and
+    on 30 bytes around it, and thereby on at least one of six windows of 45 bytes.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    begin = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(pieces) + bytes(MATCH), np.uint8)
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    at = np.arange(len(owner))
+    grams = _gram_hashes(data)[: len(owner)]
+    grams[at + GRAM > (begin + sizes)[owner]] = np.iinfo(np.uint64).max
+    at = at[grams == np.minimum.reduceat(grams, begin)[owner]]
+    step = 5
+    around = _gram_hashes(data, MATCH - step)
+    out = np.zeros(len(pieces), dtype=bool)
+    for left in range(0, MATCH - GRAM, step):
+        start, piece = at - left, owner[at]
+        whole = (start >= begin[piece]) & (start + MATCH - step <= (begin + sizes)[piece])
+        piece = piece[whole]
+        text = around[start[whole]]
+        order = np.argsort(text)
+        text, piece = text[order], piece[order]
+        if not len(text):
+            continue
+        new = np.concatenate(([True], text[1:] != text[:-1]))
+        first, group = np.flatnonzero(new), np.cumsum(new) - 1
+        several = np.minimum.reduceat(docs[piece], first) < np.maximum.reduceat(docs[piece], first)
+        out[piece[several[group]]] = True
+    return out
+
+
 def repeated_runs(docs: np.ndarray, starts: np.ndarray, pieces: list[bytes], shard_bytes: int = 1 << 16) -> pd.DataFrame:
     """Runs of ``MATCH`` bytes in ``pieces`` (of document ``docs``, from byte ``starts``)
     that also stand in a piece of an earlier document: ``doc``, ``start`` and ``size``."""
@@ -265,6 +299,9 @@ def _edge_spans(texts: DataFrame, edges: DataFrame) -> DataFrame:
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc")
+        rows = rows[may_repeat(rows.doc.to_numpy(), list(rows.piece))]
+        if rows.empty:
+            return pd.DataFrame({"doc": [], "start": [], "size": []}, dtype="int64")
         return repeated_runs(rows.doc.to_numpy(), rows.start.to_numpy(), list(rows.piece))
 
     calm = pieces.filter("busy IS NULL").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).drop("busy", "key")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from streamlens.llm import repeated_text
-from streamlens.llm.repeated_text import MATCH, merged_order, with_repeats_removed
+from streamlens.llm.repeated_text import MATCH, may_repeat, merged_order, with_repeats_removed
 
 
 def plain_removal(docs: dict[int, str]) -> dict[int, tuple[int, int, bytes]]:
@@ -64,3 +64,18 @@ def test_merged_order_equals_sorting():
     assert sorted(order.tolist()) == list(range(len(text))) and prefixes == sorted(prefixes)
     same = [a == b and 0 not in a for a, b in zip(prefixes, prefixes[1:])]
     assert (~differs[1:]).tolist() == same
+
+
+def test_pieces_that_share_a_run_are_never_set_aside():
+    # Made-up texts around shared passages at every offset; segments are cut as in a real run.
+    rng = random.Random(4)
+    some = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n)).encode()
+    shared = [some(n) for n in (30, 50, 52, 70)]
+    texts = [some(rng.randint(0, 40)) + rng.choice(shared) + some(rng.randint(0, 40)) for _ in range(80)]
+    texts = [t for t in texts if len(t) >= MATCH]
+    rows = repeated_text.segments(np.arange(len(texts)), texts)
+    pieces = [texts[r["doc"]][r["start"] : r["start"] + r["runs"] + MATCH - 1] for r in rows]
+    kept = may_repeat(rows["doc"], pieces)
+    runs = [{p[i : i + MATCH] for i in range(len(p) - MATCH + 1)} for p in pieces]
+    partners = [any(runs[i] & runs[j] for j in range(len(pieces)) if rows["doc"][i] != rows["doc"][j]) for i in range(len(pieces))]
+    assert all(k or not p for k, p in zip(kept, partners)) and any(partners) and not kept.all()
