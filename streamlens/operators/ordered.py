@@ -8,8 +8,9 @@ sized so a bucket holds about ``target_rows`` rows:
 1. A partial-aggregated count per key (one small row per key and task) finds the hot
    keys; there are at most ``rows / target_rows`` of them, so that table has a proven
    bound and is broadcast only after its size is checked.
-2. Rows are hash-partitioned by ``(key, bucket)``; cold keys have bucket 0, hot keys a
-   time bucket whose width is the key's time span scaled by ``target_rows / rows``.
+2. Rows are hash-partitioned by ``(key, bucket)``; cold keys have bucket 0, hot keys are
+   cut into time buckets of equal width, and buckets that bursts leave too full are cut
+   again in the same way until they hold at most twice ``target_rows`` or one ``ts``.
 3. The scan runs inside each bucket, and a small per-bucket summary (count, sums, last
    row) carries the state across bucket edges through a window over the summaries.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 PART = "_part"
 HOT = "_hot"
 DEFAULT_TARGET_ROWS = 2_000_000
-MAX_BROADCAST_HOT_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass
@@ -37,6 +38,7 @@ class OrderedRecords:
     keys: list[str]
     order: list[str]
     split: bool
+    buckets: int = 0  # of hot keys, at most
 
     @property
     def group(self) -> list[str]:
@@ -45,17 +47,27 @@ class OrderedRecords:
 
     def with_df(self, df: DataFrame) -> "OrderedRecords":
         """The same layout over ``df``, a per-row extension of this one's rows."""
-        return OrderedRecords(df, self.keys, self.order, self.split)
+        return OrderedRecords(df, self.keys, self.order, self.split, self.buckets)
 
 
-def _hot_key_widths(df: DataFrame, keys: list[str], ts: str, target_rows: int) -> DataFrame:
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.unix_micros(F.col(ts))).alias("_t0"),
-        F.max(F.unix_micros(F.col(ts))).alias("_t1"),
-    )
-    width = F.greatest(F.lit(1000), F.floor((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(target_rows) / F.col("_n")))
-    return stats.filter(F.col("_n") > target_rows).select(*keys, width.cast("bigint").alias("_w"))
+def _overfull(df: DataFrame, group: list[str], ts: str, target_rows: int, above: int) -> DataFrame:
+    """Groups of more than ``above`` rows with different ``ts``, each with its first time
+    ``_t0``, the width ``_w`` of its new buckets in microseconds and their number ``_k``."""
+    at = F.unix_micros(F.col(ts))
+    stats = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min(at).alias("_t0"), F.max(at).alias("_t1"))
+    span = F.col("_t1") - F.col("_t0") + 1
+    width = F.greatest(F.lit(1), F.floor(span.cast("double") * F.lit(target_rows) / F.col("_n"))).cast("bigint")
+    full = stats.filter((F.col("_n") > above) & (F.col("_t1") > F.col("_t0"))).withColumn("_w", width)
+    full = full.select(*group, "_t0", "_w", F.ceil(span / F.col("_w")).alias("_k"))
+    return full.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else full
+
+
+def _cut(df: DataFrame, full: DataFrame, n_full: int, group: list[str], ts: str) -> DataFrame:
+    """Rows of the ``full`` groups get the start of their new bucket as :data:`PART`."""
+    side = F.broadcast(full) if n_full <= MAX_BROADCAST_ROWS else full
+    start = F.col("_t0") + F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_w")).cast("bigint") * F.col("_w")
+    out = df.join(side.drop("_k"), group, "left")
+    return out.withColumn(HOT, F.col(HOT) | F.col("_w").isNotNull()).withColumn(PART, F.coalesce(start, F.col(PART))).drop("_t0", "_w")
 
 
 def ordered_records(
@@ -74,30 +86,28 @@ def ordered_records(
     known before it is broadcast.
     """
     ts = order[0]
-    hot = _hot_key_widths(df, keys, ts, target_rows)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        hot = hot.checkpoint()
-    n_hot = hot.count()
-    if n_hot == 0:
+    full = _overfull(df, keys, ts, target_rows, target_rows)
+    n_full, buckets = full.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
+    if n_full == 0:
         out = df.repartition(*keys)
         if dedup_on:
             out = out.dropDuplicates([*keys, *dedup_on])
         return OrderedRecords(out.withColumn(PART, F.lit(0).cast("bigint")), list(keys), list(order), False)
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    parted = (
-        df.join(side, keys, "left")
-        .withColumn(HOT, F.col("_w").isNotNull())
-        .withColumn(PART, F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.col("_w")), F.lit(0)).cast("bigint"))
-        .drop("_w")
-    )
+    parted, group = df.withColumn(PART, F.lit(0).cast("bigint")).withColumn(HOT, F.lit(False)), list(keys)
+    while n_full:
+        parted, group = _cut(parted, full, n_full, group, ts), [*keys, PART]
+        full = _overfull(parted.filter(HOT), group, ts, target_rows, 2 * target_rows)
+        n_full, more = full.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
+        buckets += more
     out = parted.repartition(*keys, PART)
     if dedup_on:
         out = out.dropDuplicates([*keys, PART, *dedup_on])
-    return OrderedRecords(out, list(keys), list(order), True)
+    return OrderedRecords(out, list(keys), list(order), True, int(buckets))
 
 
 def _join_summaries(recs: OrderedRecords, local: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Left-join the (broadcast) bucket summaries back onto the scanned rows.
+    """Left-join the bucket summaries (broadcast unless there are very many) back onto the
+    scanned rows.
 
     The join uses null-safe equality: a plain equi-join would let Catalyst infer
     not-null filters on the keys and push them into the summaries' branch only, and the
@@ -108,7 +118,8 @@ def _join_summaries(recs: OrderedRecords, local: DataFrame, summaries: DataFrame
     for c in recs.group:
         eq = F.col(c).eqNullSafe(F.col(f"_j_{c}"))
         cond = eq if cond is None else cond & eq
-    return local.join(F.broadcast(side), cond, "left").drop(*[f"_j_{c}" for c in recs.group])
+    side = F.broadcast(side) if recs.buckets <= MAX_BROADCAST_ROWS else side
+    return local.join(side, cond, "left").drop(*[f"_j_{c}" for c in recs.group])
 
 
 def _bucket_summaries(recs: OrderedRecords, local: DataFrame, cols: list[str]) -> DataFrame:

@@ -53,8 +53,9 @@ def session_agg(df: DataFrame, keys: list[str], ts: str, gap: int | str, aggs: l
     A row joins a key's session when it is at most ``gap`` after the session's latest row
     (exactly ``gap`` joins); otherwise it opens a new session. Columns: keys,
     ``session_start`` (first row's ts), ``session_end`` (last row's ts plus gap), aggs.
-    Spark merges sessions inside each task before the shuffle, so a busy key reaches the
-    final merge as one partial session per task and gap, not as raw rows.
+    A stream sends every row of a key to one task, unless the session setting
+    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` is on: then each
+    task merges its own sessions before the shuffle.
     """
     sw = F.session_window(ts, _seconds(gap))
     out = df.filter(F.col(ts).isNotNull()).groupBy(*keys, sw.alias("s")).agg(*aggs)

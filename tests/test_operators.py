@@ -222,10 +222,19 @@ def test_parse_ints_error_modes(spark):
         parse_ints(rows.filter("seq <= 2"), on_error="fail").collect()
 
 
-def test_a_long_history_of_a_hot_key_is_split_at_the_default_size(spark):
-    from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, _hot_key_widths
+def test_a_key_spanning_a_year_is_cut_into_even_buckets(spark):
+    rows = spark.range(2_200_000).selectExpr("1L AS k", "id AS seq", "timestamp_micros(1700000000000000 + id * 14000000) AS ts")
+    recs = ordered_records(rows, ["k"], dedup_on=None)
+    assert sorted(r["count"] for r in recs.df.groupBy("_part").count().collect()) == [200_000, 2_000_000]
+
+
+def test_a_bursty_key_is_cut_by_its_rows(spark):
+    # One early row, then two bursts: most of the time span is empty.
+    ts = "timestamp_micros(1700000000000000 + CASE WHEN id = 0 THEN 0 WHEN id < 9000 THEN 900000000000 + id * 1000 ELSE 990000000000 + id DIV 2 END)"
+    rows = spark.range(20_000).selectExpr("1L AS k", "id AS seq", f"{ts} AS ts")
+    recs = ordered_records(rows, ["k"], target_rows=500)
+    assert max(r["count"] for r in recs.df.groupBy("_part").count().collect()) <= 1000
+    assert recs.df.select("_part").distinct().count() <= recs.buckets
+    assert with_running(recs, {}).filter("position != seq + 1").count() == 0
+    assert with_previous(recs, ["seq"]).filter("seq > 0 AND prev.seq IS DISTINCT FROM seq - 1").count() == 0
 
-    # Made-up sizes: one key with a row every 10 seconds for about a year.
-    rows = spark.range(3_200_000).select(F.lit(1).alias("k"), F.timestamp_seconds(F.col("id") * 10).alias("ts"))
-    width = _hot_key_widths(rows, ["k"], "ts", DEFAULT_TARGET_ROWS).first()._w
-    assert width == (3_199_999 * 10_000_000 + 1) * DEFAULT_TARGET_ROWS // 3_200_000
