@@ -7,11 +7,13 @@ restarted without lost or repeated output. By default a run processes the input
 at its start (``availableNow``) and returns; pass ``trigger={"processingTime": ...}``
 to keep it running.
 
-Jobs fall in three groups:
+Jobs fall in four groups:
 
 * **Update-mode aggregates** (word counts, integer windows): every row counts, however
   late. State holds every window seen; the output table holds the newest value per key.
-* **Event-time stateful rules** (fraud alerts, tag sessions, every-third counts): rows
+* **Corrected alerts** (:mod:`streamlens.streaming.alerts`): alerts appear at once, and
+  are withdrawn when a late row disproves them.
+* **Event-time stateful rules** (tag sessions, every-third counts): rows
   are placed by their ``ts`` once the watermark, ``allowed_lateness`` behind the newest
   row, has passed them; rows later than that are dropped. :func:`drain` closes such a
   stream for good by posting an end-of-input marker, which flushes the open state.
@@ -40,6 +42,7 @@ from streamlens.operators.windows import session_agg, windowed_count
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import AGES_SCHEMA, LINE_SCHEMA, SCHEMAS, TXN_SCHEMA, read_stream
 from streamlens.sources.text import read_lines
+from streamlens.streaming.alerts import ALERT_SCHEMA, fraud_alert_stream, read_alerts
 from streamlens.streaming.paths import fresh_dir
 from streamlens.streaming.sinks import (
     path_exists,
@@ -57,7 +60,6 @@ END_OF_INPUT = "9000-01-01 00:00:00"
 
 WORD_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, freq bigint"
 INT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, total bigint, n bigint"
-ALERT_SCHEMA = "account_id bigint, seq bigint, ts timestamp, amount double, small_seq bigint"
 SESSION_SCHEMA = "word string, session_start timestamp, session_end timestamp, freq bigint"
 EVERY_SCHEMA = "word string, total bigint, at_ts timestamp"
 
@@ -333,52 +335,19 @@ def _alerts_from(
     small_below: float,
     large_above: float,
     within_seconds: float,
-    dedup: bool = True,
 ) -> DataFrame:
-    x = with_event_time(stream, lateness)
-    if dedup:
-        x = x.dropDuplicatesWithinWatermark(["seq"])
-    rows = data_rows(x).select("account_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "amount")
+    rows = data_rows(with_event_time(stream, lateness)).select("account_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "amount")
     alerts = rows.groupBy("account_id").applyInPandasWithState(
         fraud_processor(small_below, large_above, within_seconds), FRAUD_OUT, FRAUD_STATE, "append", "EventTimeTimeout"
     )
     return alerts.select("account_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "amount", "small_seq")
 
 
-def fraud_alert_stream(
-    spark: SparkSession,
-    input_dir: str,
-    alerts: str,
-    checkpoint: str,
-    allowed_lateness: str = DEFAULT_LATENESS,
-    small_below: float = SMALL_BELOW,
-    large_above: float = LARGE_ABOVE,
-    within_seconds: float = WITHIN_SECONDS,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Append small-then-large alerts (account_id, seq, ts, amount, small_seq) to ``alerts``.
-
-    Transactions are read with the fixed schema (seq, account_id, ts, amount), replays
-    dropped, and each account's rows judged in (ts, seq) order once the watermark has
-    passed them.
-    """
-    ship_to_executors(spark)
-    src = _with_control(spark, read_stream(spark, input_dir, "account_txns", max_files_per_trigger), checkpoint, TXN_SCHEMA)
-    out = _alerts_from(src, allowed_lateness, small_below, large_above, within_seconds)
-    return write_checkpointed(out, alerts, _ck(checkpoint, "alerts"), "append", trigger)
-
-
 def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``account_txns`` through the fraud rule, drain it at the end of the input and return the alerts."""
+    """Stream ``account_txns`` through the fraud rule and return the alerts that stand."""
     root = fresh_dir(spark, "fraud_alerts")
-
-    def run():
-        fraud_alert_stream(spark, tables_dir, f"{root}/alerts", f"{root}/ck")
-
-    run()
-    drain(spark, run, f"{root}/ck", TXN_SCHEMA)
-    return read_appended(spark, f"{root}/alerts", ALERT_SCHEMA)
+    fraud_alert_stream(spark, tables_dir, f"{root}/alerts", f"{root}/ck")
+    return read_alerts(spark, f"{root}/alerts")
 
 
 def _tag_events(stream: DataFrame, lateness: str, dedup: bool = True) -> DataFrame:
@@ -531,7 +500,7 @@ def watermarked_fraud_alerts(
     )
     ship_to_executors(spark)
     src = _timely_stream(spark, timely, checkpoint, TXN_SCHEMA)
-    out = _alerts_from(src, f"{int(delay_seconds)} seconds", small_below, large_above, within_seconds, dedup=False)
+    out = _alerts_from(src, f"{int(delay_seconds)} seconds", small_below, large_above, within_seconds)
     q2 = write_checkpointed(out, alerts, _ck(checkpoint, "alerts"), "append", trigger)
     return q1, q2
 

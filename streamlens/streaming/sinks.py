@@ -27,14 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already there."""
     spark = df.sparkSession
     final = f"{table.rstrip('/')}/batch_id={batch_id}"
     if path_exists(spark, final):
         return
     tmp = f"{table.rstrip('/')}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(tmp)
+    df.write.mode("errorifexists").parquet(tmp, partitionBy=partition_by)
     src, fs = _fs(spark, tmp)
     dst, _ = _fs(spark, final)
     if not fs.rename(src, dst):

@@ -77,19 +77,44 @@ def test_int_windows_stream(spark, scratch):
     assert bad.count() == expected
 
 
-@pytest.mark.parametrize("parts", [1, 5])
-def test_fraud_stream_places_late_rows(spark, scratch, parts):
+def test_fraud_stream_places_late_rows(spark, scratch):
     src = f"{scratch}/in"
-    stage("account_txns", src, parts)
-    ck = f"{scratch}/ck"
-
-    def run():
-        jobs.fraud_alert_stream(spark, src, f"{scratch}/alerts", ck, max_files_per_trigger=1)
-
-    run()
-    jobs.drain(spark, run, ck, jobs.TXN_SCHEMA)
-    got = read_appended(spark, f"{scratch}/alerts", jobs.ALERT_SCHEMA)
-    assert_same_rows(got, duck(ODD, txns.SMALL_THEN_LARGE_ALERTS_SQL))
+    stage("account_txns", src, 5, upto=2)
+    jobs.fraud_alert_stream(spark, src, f"{scratch}/alerts", f"{scratch}/ck", max_files_per_trigger=1)
+    stage("account_txns", src, 5)
+    jobs.fraud_alert_stream(spark, src, f"{scratch}/alerts", f"{scratch}/ck", max_files_per_trigger=1)
+    assert_same_rows(jobs.read_alerts(spark, f"{scratch}/alerts"), duck(ODD, txns.SMALL_THEN_LARGE_ALERTS_SQL))
+
+
+def test_fraud_stream_takes_back_alerts_that_rows_days_late_disprove(spark, scratch):
+    rows = pq.read_table(os.path.join(ODD, "account_txns.parquet"))
+    os.makedirs(f"{scratch}/in")
+    for i in (2, 0, 1):  # every part spans the whole history
+        pq.write_table(rows.take(list(range(i, rows.num_rows, 3))), f"{scratch}/in/account_txns-{i}.parquet")
+        jobs.fraud_alert_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck")
+    assert_same_rows(jobs.read_alerts(spark, f"{scratch}/alerts"), duck(ODD, txns.SMALL_THEN_LARGE_ALERTS_SQL))
+
+
+def test_fraud_stream_appends_withdrawals(spark, scratch):
+    def arrive(name, *rows):
+        spark.createDataFrame(rows, "seq bigint, account_id bigint, at string, amount double").selectExpr(
+            "seq", "account_id", "CAST(at AS TIMESTAMP) AS ts", "amount"
+        ).coalesce(1).write.parquet(f"{scratch}/made-{name}")
+        part = next(f for f in os.listdir(f"{scratch}/made-{name}") if f.endswith(".parquet"))
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        os.link(f"{scratch}/made-{name}/{part}", f"{scratch}/in/account_txns-{name}.parquet")
+        jobs.fraud_alert_stream(spark, f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck")
+        return sorted((r.seq, r.small_seq) for r in jobs.read_alerts(spark, f"{scratch}/alerts").collect())
+
+    # Made-up transactions around midnight.
+    small, large = (1, 7, "2024-03-01 23:59:30", 0.5), (2, 7, "2024-03-02 00:00:30", 900.0)
+    assert arrive("a", small, large) == [(2, 1)]
+    assert arrive("b", (3, 7, "2024-03-09 12:00:00", 5.0), small) == [(2, 1)]  # a replay changes nothing
+    assert arrive("c", (4, 7, "2024-03-02 00:00:00", None)) == []
+    assert arrive("d", (5, 7, "2024-03-02 00:00:10", -2.0)) == [(2, 5)]
+    assert arrive("e", (6, 7, None, 0.1)) == [(2, 5)]
+    log = read_appended(spark, f"{scratch}/alerts", f"{jobs.ALERT_SCHEMA}, change int")
+    assert sorted((r.small_seq, r.change) for r in log.collect()) == [(1, -1), (1, 1), (5, 1)]
 
 
 def test_watermarked_fraud_stream_across_batches(spark, scratch):
