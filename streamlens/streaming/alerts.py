@@ -9,7 +9,8 @@ alerts that no longer hold (``change`` -1).
 
 Nothing is kept in streaming state, and no task holds more of an account than two blocks.
 Replayed records change nothing, as the blocks are judged without copies. Records are
-stored by day, so a micro-batch opens only the days near its own records.
+stored by day and with their time in microseconds, which Parquet keeps statistics of, so a
+micro-batch opens only the days near its own records and reads only row groups close to them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from streamlens.streaming.sinks import path_exists, read_batches, start, write_b
 ALERT_SCHEMA = "account_id bigint, seq bigint, ts timestamp, amount double, small_seq bigint"
 ALERT_COLUMNS = ["account_id", "seq", "ts", "amount", "small_seq"]
 CHANGE_SCHEMA = f"{ALERT_SCHEMA}, change int"
+STORED_SCHEMA = f"{TXN_SCHEMA}, us bigint, day date"
 
 
 def _block(width_us: int) -> Column:
@@ -86,21 +88,21 @@ def fraud_alert_stream(
     rule = alert_condition(small_below, large_above, within_seconds)
 
     def judge(df: DataFrame, batch_id: int) -> None:
-        session = df.sparkSession
-        if path_exists(session, f"{alerts.rstrip('/')}/batch_id={batch_id}"):
+        if path_exists(spark, f"{alerts.rstrip('/')}/batch_id={batch_id}"):
             return
-        dated = df.filter("ts IS NOT NULL").withColumn("day", utc_day("ts")).hint("rebalance", F.col("day"))
+        dated = df.filter("ts IS NOT NULL").withColumn("day", utc_day("ts")).withColumn("us", F.unix_micros("ts"))
         write_batch_once(dated, seen, batch_id, partition_by=["day"])
-        stored = read_batches(session, seen, f"{TXN_SCHEMA}, day date").filter(F.col("batch_id") <= batch_id)
+        stored = read_batches(spark, seen, STORED_SCHEMA).filter(F.col("batch_id") <= batch_id)
         new = stored.filter(F.col("batch_id") == batch_id)
-        first, last = new.agg(F.min("day"), F.max("day")).first()
+        first_day, last_day, first, last = new.agg(F.min("day"), F.max("day"), F.min("us"), F.max("us")).first()
         if first is None:
             return
-        margin = datetime.timedelta(days=1 + int(within_seconds // 86_400))
-        near = stored.filter(F.col("day").between(first - margin, last + margin)).select("account_id", "seq", "ts", "amount")
+        margin = datetime.timedelta(microseconds=2 * width_us) + datetime.timedelta(days=1)
+        near = stored.filter(F.col("day").between(first_day - margin, last_day + margin))
+        near = near.filter(F.col("us").between(first - 2 * width_us, last + 2 * width_us)).select("account_id", "seq", "ts", "amount")
         touched = _in_own_and_next_block(new, width_us).select("account_id", "block").distinct()
         now = judge_blocks(near, touched, width_us, rule).withColumn("change", F.lit(1))
-        written = read_batches(session, alerts, CHANGE_SCHEMA).filter(F.col("batch_id") < batch_id)
+        written = read_batches(spark, alerts, CHANGE_SCHEMA).filter(F.col("batch_id") < batch_id)
         old = standing(written).withColumn("block", _block(width_us)).join(touched, ["account_id", "block"], "left_semi")
         both = now.unionByName(old.select(*ALERT_COLUMNS, F.lit(-1).alias("change")))
         changes = both.groupBy(*ALERT_COLUMNS).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0")

@@ -7,19 +7,17 @@ restarted without lost or repeated output. By default a run processes the input
 at its start (``availableNow``) and returns; pass ``trigger={"processingTime": ...}``
 to keep it running.
 
-Jobs fall in four groups:
+Jobs fall in three groups:
 
 * **Update-mode aggregates** (word counts, integer windows): every row counts, however
   late. State holds every window seen; the output table holds the newest value per key.
-* **Corrected alerts** (:mod:`streamlens.streaming.alerts`): alerts appear at once, and
-  are withdrawn when a late row disproves them.
-* **Event-time stateful rules** (tag sessions, every-third counts): rows
-  are placed by their ``ts`` once the watermark, ``allowed_lateness`` behind the newest
-  row, has passed them; rows later than that are dropped. :func:`drain` closes such a
-  stream for good by posting an end-of-input marker, which flushes the open state.
+* **Corrected rules** (fraud alerts in :mod:`streamlens.streaming.alerts`, tag sessions and
+  every-third counts in :mod:`streamlens.streaming.tag_streams`): every row counts, placed by
+  its ``ts``; late rows correct what was written before.
 * **Arrival-watermarked rules**: a first stage applies the per-row arrival watermark
   (the newest ``ts`` among earlier arrivals minus a delay) exactly, sets late rows
-  aside and passes timely rows to the rule stage through a batch-folder table.
+  aside and passes timely rows to the rule stage through a batch-folder table. :func:`drain`
+  closes such a stream for good by posting an end-of-input marker, which flushes open state.
 
 The ``*_job(spark, tables_dir)`` functions run a job over the tables of a folder with
 fresh output and checkpoint folders under ``spark.checkpoint.dir`` and return its
@@ -53,15 +51,19 @@ from streamlens.streaming.sinks import (
     write_batch_once,
     write_checkpointed,
 )
-from streamlens.streaming.stateful import EVERY_OUT, EVERY_STATE, FRAUD_OUT, FRAUD_STATE, every_nth_processor, fraud_processor
+from streamlens.streaming.stateful import FRAUD_OUT, FRAUD_STATE, fraud_processor
+from streamlens.streaming.tag_streams import (
+    SESSION_SCHEMA,
+    read_tag_counts,
+    read_tag_sessions,
+    tag_every_third_stream,
+    tag_session_stream,
+)
 
-DEFAULT_LATENESS = "1 hour"
 END_OF_INPUT = "9000-01-01 00:00:00"
 
 WORD_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, freq bigint"
 INT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, total bigint, n bigint"
-SESSION_SCHEMA = "word string, session_start timestamp, session_end timestamp, freq bigint"
-EVERY_SCHEMA = "word string, total bigint, at_ts timestamp"
 
 
 def _ck(checkpoint: str, name: str) -> str:
@@ -350,76 +352,26 @@ def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_alerts(spark, f"{root}/alerts")
 
 
-def _tag_events(stream: DataFrame, lateness: str, dedup: bool = True) -> DataFrame:
-    x = with_event_time(stream, lateness)
-    if dedup:
-        x = x.dropDuplicatesWithinWatermark(["seq"])
-    return tokenize(data_rows(x, "line"), sep=",", keep=("seq", "ts"))
+def _tag_events(stream: DataFrame, lateness: str) -> DataFrame:
+    return tokenize(data_rows(with_event_time(stream, lateness), "line"), sep=",", keep=("seq", "ts"))
 
 
 def _sessions_from(events: DataFrame, gap: str) -> DataFrame:
     return session_agg(events, ["word"], "ts", gap, [F.count(F.lit(1)).alias("freq")])
 
 
-def tag_session_stream(
-    spark: SparkSession,
-    input_dir: str,
-    output: str,
-    checkpoint: str,
-    gap: str = "5 seconds",
-    allowed_lateness: str = DEFAULT_LATENESS,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Append each tag's closed activity sessions (word, session_start, session_end,
-    freq) to ``output``; a session is emitted once the watermark passes its end."""
-    src = _with_control(spark, read_stream(spark, input_dir, "tag_lines", max_files_per_trigger), checkpoint, LINE_SCHEMA)
-    out = _sessions_from(_tag_events(src, allowed_lateness), gap)
-    return write_checkpointed(out, output, _ck(checkpoint, "sessions"), "append", trigger)
-
-
 def tag_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``tag_lines`` into per-tag activity sessions, drain it and return the sessions."""
+    """Stream ``tag_lines`` into per-tag activity sessions, closing the last ones at the end of the input."""
     root = fresh_dir(spark, "tag_sessions")
-
-    def run():
-        tag_session_stream(spark, tables_dir, f"{root}/out", f"{root}/ck")
-
-    run()
-    drain(spark, run, f"{root}/ck", LINE_SCHEMA)
-    return read_appended(spark, f"{root}/out", SESSION_SCHEMA)
-
-
-def tag_every_third_stream(
-    spark: SparkSession,
-    input_dir: str,
-    output: str,
-    checkpoint: str,
-    every: int = 3,
-    allowed_lateness: str = DEFAULT_LATENESS,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Append (word, total, at_ts) each time a tag's running count reaches a multiple of
-    ``every``, counting occurrences in (ts, seq, position) order."""
-    src = _with_control(spark, read_stream(spark, input_dir, "tag_lines", max_files_per_trigger), checkpoint, LINE_SCHEMA)
-    ship_to_executors(spark)
-    events = _tag_events(src, allowed_lateness).select("word", "seq", "ts", F.unix_micros("ts").alias("ts_us"), F.col("pos").cast("bigint").alias("pos"))
-    hits = events.groupBy("word").applyInPandasWithState(every_nth_processor(every), EVERY_OUT, EVERY_STATE, "append", "EventTimeTimeout")
-    out = hits.select("word", "total", F.timestamp_micros("at_ts_us").alias("at_ts"))
-    return write_checkpointed(out, output, _ck(checkpoint, "every"), "append", trigger)
+    tag_session_stream(spark, tables_dir, f"{root}/out", f"{root}/ck", end_of_input=True)
+    return read_tag_sessions(spark, f"{root}/out")
 
 
 def tag_every_third_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``tag_lines`` into every-third running tag counts, drain it and return them."""
+    """Stream ``tag_lines`` into every-third running tag counts and return them."""
     root = fresh_dir(spark, "tag_every_third")
-
-    def run():
-        tag_every_third_stream(spark, tables_dir, f"{root}/out", f"{root}/ck")
-
-    run()
-    drain(spark, run, f"{root}/ck", LINE_SCHEMA)
-    return read_appended(spark, f"{root}/out", EVERY_SCHEMA)
+    tag_every_third_stream(spark, tables_dir, f"{root}/out", f"{root}/ck")
+    return read_tag_counts(spark, f"{root}/out")
 
 
 # --- arrival-watermarked rules -----------------------------------------------------------------
@@ -535,7 +487,7 @@ def watermarked_tag_sessions_stream(
         required=("ts", "line"), trigger=trigger, max_files_per_trigger=max_files_per_trigger,
     )
     src = _timely_stream(spark, timely, checkpoint, LINE_SCHEMA)
-    out = _sessions_from(_tag_events(src, f"{int(delay_seconds)} seconds", dedup=False), gap)
+    out = _sessions_from(_tag_events(src, f"{int(delay_seconds)} seconds"), gap)
     q2 = write_checkpointed(out, output, _ck(checkpoint, "sessions"), "append", trigger)
     return q1, q2
 

@@ -3,7 +3,7 @@
 Spark does not order a key's rows within or across micro-batches. These processors keep
 a key's not-yet-final rows in state and only act on rows whose ``ts`` is behind the
 watermark: from then on no earlier row can arrive (Spark drops rows behind the watermark
-before they reach the processor), so rows are handled in ``(ts, seq[, pos])`` order
+before they reach the processor), so rows are handled in ``(ts, seq)`` order
 exactly as in the batch jobs. An event-time timeout brings the key back when the
 watermark passes its oldest buffered row, even if the key gets no new rows.
 
@@ -25,9 +25,6 @@ import pandas as pd
 FRAUD_STATE = "buf_ts binary, buf_seq binary, buf_amt binary, last_ts bigint, last_seq bigint, last_amt double"
 FRAUD_OUT = "account_id bigint, seq bigint, ts_us bigint, amount double, small_seq bigint"
 
-EVERY_STATE = "buf_ts binary, buf_seq binary, buf_pos binary, seen bigint"
-EVERY_OUT = "word string, total bigint, at_ts_us bigint"
-
 
 def _unpack(buf, dtype) -> np.ndarray:
     """A buffered column kept in state as the raw bytes of a numpy array."""
@@ -105,46 +102,3 @@ def fraud_processor(small_below: float, large_above: float, within_seconds: floa
             yield out
 
     return fn
-
-
-def every_nth_processor(n: int):
-    """``applyInPandasWithState`` function emitting a key's running occurrence count at
-    every ``n``-th occurrence in ``(ts, seq, pos)`` order. The count never resets.
-
-    Input columns: word, seq, ts_us, pos.
-    """
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        word = key[0]
-        frames = [p for p in pdfs if len(p)]
-        if state.exists:
-            bts, bseq, bpos, seen = state.get
-        else:
-            bts, bseq, bpos, seen = None, None, None, 0
-        ts = _unpack(bts, np.int64)
-        sq = _unpack(bseq, np.int64)
-        ps = _unpack(bpos, np.int64)
-        wm_ms = state.getCurrentWatermarkMs()
-        for p in frames:
-            p = p[p["ts_us"] >= wm_ms * 1000]  # arrived behind the watermark: too late to place
-            ts = np.concatenate([ts, p["ts_us"].to_numpy(dtype=np.int64)])
-            sq = np.concatenate([sq, p["seq"].to_numpy(dtype=np.int64)])
-            ps = np.concatenate([ps, p["pos"].to_numpy(dtype=np.int64)])
-        ready = ts < wm_ms * 1000
-        order = np.lexsort((ps[ready], sq[ready], ts[ready]))
-        rts = ts[ready][order]
-        out = None
-        if len(rts):
-            totals = seen + np.arange(1, len(rts) + 1, dtype=np.int64)
-            hit = totals % n == 0
-            if hit.any():
-                out = pd.DataFrame({"word": word, "total": totals[hit], "at_ts_us": rts[hit]})
-            seen = int(seen + len(rts))
-        keep = ~ready
-        state.update((_pack(ts[keep]), _pack(sq[keep]), _pack(ps[keep]), int(seen)))
-        if keep.any():
-            state.setTimeoutTimestamp(_timeout_ms([int(ts[keep].min())], wm_ms))
-        if out is not None:
-            yield out
-
-    return fn

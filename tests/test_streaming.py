@@ -132,21 +132,20 @@ def test_watermarked_fraud_stream_across_batches(spark, scratch):
     assert_same_rows(late, duck(ODD, txns.LATE_TXN_QUARANTINE_SQL))
 
 
-def test_tag_streams_across_batches(spark, scratch):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_tag_streams_place_late_lines(spark, scratch, in_order):
     src = f"{scratch}/in"
-    stage("tag_lines", src, 4)
-    for name, stream, schema, sql in (
-        ("sessions", jobs.tag_session_stream, jobs.SESSION_SCHEMA, tags.TAG_SESSIONS_SQL),
-        ("every", jobs.tag_every_third_stream, jobs.EVERY_SCHEMA, tags.TAG_EVERY_THIRD_SQL),
-    ):
-        ck = f"{scratch}/ck-{name}"
-
-        def run(stream=stream, name=name, ck=ck):
-            stream(spark, src, f"{scratch}/out-{name}", ck, max_files_per_trigger=1)
-
-        run()
-        jobs.drain(spark, run, ck, jobs.LINE_SCHEMA)
-        assert_same_rows(read_appended(spark, f"{scratch}/out-{name}", schema), duck(ODD, sql))
+    rows = pq.read_table(os.path.join(ODD, "tag_lines.parquet"))
+    os.makedirs(src)
+    for i in range(3):
+        if in_order:
+            stage("tag_lines", src, 3, upto=i + 1)
+        else:  # every part spans the whole history
+            pq.write_table(rows.take(list(range(i, rows.num_rows, 3))), f"{src}/tag_lines-{i}.parquet")
+        jobs.tag_session_stream(spark, src, f"{scratch}/sessions", f"{scratch}/ck-s", end_of_input=i > 0)
+        jobs.tag_every_third_stream(spark, src, f"{scratch}/every", f"{scratch}/ck-e")
+    assert_same_rows(jobs.read_tag_sessions(spark, f"{scratch}/sessions"), duck(ODD, tags.TAG_SESSIONS_SQL))
+    assert_same_rows(jobs.read_tag_counts(spark, f"{scratch}/every"), duck(ODD, tags.TAG_EVERY_THIRD_SQL))
 
 
 def test_watermarked_tag_sessions_across_batches(spark, scratch):
