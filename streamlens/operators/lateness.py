@@ -10,7 +10,7 @@ Here it is a three-level scan:
 2. One summary row per chunk (its max ``ts``) is scanned within groups of
    ``GROUP_CHUNKS`` chunks, giving the max of the earlier chunks of the same group.
 3. One row per group gives, through a window over the group summaries, the max of all
-   earlier groups. At a trillion arrivals that is about a thousand rows.
+   earlier groups. At a trillion arrivals that is about twenty thousand rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 1_000_000
+DEFAULT_CHUNK = 50_000
 GROUP_CHUNKS = 1024
 
 

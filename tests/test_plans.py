@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duck, tables_dir
-from streamlens.plans import ages, numbers, tags, txns, words
+from streamlens.plans import ages, arrivals, numbers, tags, txns, words
 
 ODD = tables_dir("odd")
 
@@ -60,6 +60,8 @@ JOBS = [
     (ages, "normalized_age_lookup"),
     (ages, "age_lookup_labels"),
     (ages, "age_table_upsert"),
+    (arrivals, "watermark_delay_backtest"),
+    (arrivals, "live_alert_audit"),
 ]
 
 
