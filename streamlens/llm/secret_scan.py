@@ -29,9 +29,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "openssh_key", "pem_key")
 
 _SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/=])(?:[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2})")
+#: Where an encoded key can start: "M" and a letter up to "P" stand for the tag of a DER sequence.
+_ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?=[A-Za-z0-9+/]{40})(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+#: Line ends, also as written out in JSON and in settings, and the next line's indent.
+_LINE_END = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+_PADDING = re.compile(r"={0,2}")
 _HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 _OPENSSH = b"openssh-key-v1\x00"
 
 Span = tuple[int, int, str]
@@ -46,8 +51,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _decoded(chars: str) -> bytes | None:
-    """The bytes of a base64 or URL-safe base64 string whose padding may be missing."""
-    chars = re.sub(r"[\s=]", "", chars).replace("-", "+").replace("_", "/")
+    """The bytes of a base64 or URL-safe base64 string whose padding may be missing and whose
+    line ends may be written out."""
+    chars = re.sub(r"\\+[nr]|[\\\s=]", "", chars).replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(chars + "=" * (-len(chars) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -103,15 +109,62 @@ def _key_kind(data: bytes | None) -> str | None:
     return "der_key" if data and is_der_key(data) else None
 
 
+def _der_key_size(head: bytes) -> int | None:
+    """How many bytes the DER key that starts with ``head`` has, or None if none starts so."""
+    n = head[1] & 0x7F if head[1] & 0x80 else 0
+    if head[1] == 0x80 or n > 4 or head[2 + n : 4 + n] != b"\x02\x01":
+        return None
+    return 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
+
+
+def _openssh_key_size(data: bytes) -> int:
+    """How many bytes of ``data`` the OpenSSH key at its start has; all if it is cut off."""
+    at, strings = len(_OPENSSH), 3
+    for part in range(2):  # cipher, key derivation and its options; public keys and the private part
+        for _ in range(strings):
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            if at + 4 > len(data) + 4 * part:
+                return len(data)
+        if part == 0:
+            strings, at = int.from_bytes(data[at : at + 4], "big") + 1, at + 4
+    return at
+
+
+def _encoded_key(text: str, start: int) -> Span | None:
+    """The base64 key that starts at ``start``. The length it states itself tells how many of the
+    following lines belong to it; the span ends with the last of these."""
+    head = base64.b64decode(text[start : start + 20])
+    openssh = head.startswith(_OPENSSH)
+    size = None if openssh else _der_key_size(head)
+    if not openssh and size is None:
+        return None
+    lines, ends, have, at = [], [], 0, start
+    while line := _LINE.match(text, at):
+        have += len(line[0])
+        lines.append(line[0])
+        ends.append((have, line.end()))
+        after = _LINE_END.match(text, line.end())
+        if not after or size is not None and have * 3 >= size * 4:
+            break
+        at = after.end()
+    data = _decoded("".join(lines)[: have - (have % 4 == 1)])  # one character alone holds no byte
+    size = _openssh_key_size(data) if openssh else size
+    kind = _key_kind(data[:size]) if size <= len(data) else None
+    end = next((end for n, end in ends if n * 3 >= size * 4), ends[-1][1])
+    return (start, _PADDING.match(text, end).end(), kind) if kind else None
+
+
 def confirmed_spans(text: str) -> list[Span]:
     """Spans of encoded strings whose decoded bytes have the structure of a secret."""
     found = [(m.start(), m.end(), "signed_token") for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])] if "eyJ" in text else []
     for m in _PEM.finditer(text) if "PRIVATE KEY" in text else ():
         if _key_kind(_decoded(m[2])):
             found.append((m.start(), m.end(), "pem_key"))
+    known = 0
     for m in _ENCODED.finditer(text):
-        if kind := _key_kind(_decoded(m[0])):
-            found.append((m.start(), m.end(), kind))
+        if m.start() >= known and (key := _encoded_key(text, m.start())):
+            found.append(key)
+            known = key[1]
     for m in _HEX_RUN.finditer(text):
         if kind := _key_kind(bytes.fromhex(m[0])):
             found.append((m.start(), m.end(), kind))
