@@ -28,7 +28,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "openssh_key", "pem_key")
 
-_SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
+#: Looks ahead only, so that a token is also tried when a dotted name stands right before it.
+_SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=([A-Za-z0-9_-]{8,}+)\.[A-Za-z0-9_-]{2,}+\.([A-Za-z0-9_-]*+))")
 #: Where an encoded key can start: "M" and a letter up to "P" stand for the tag of a DER sequence.
 _ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?=[A-Za-z0-9+/]{40})(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)")
 _LINE = re.compile(r"[A-Za-z0-9+/]+")
@@ -156,7 +157,7 @@ def _encoded_key(text: str, start: int) -> Span | None:
 
 def confirmed_spans(text: str) -> list[Span]:
     """Spans of encoded strings whose decoded bytes have the structure of a secret."""
-    found = [(m.start(), m.end(), "signed_token") for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])] if "eyJ" in text else []
+    found = [(m.start(), m.end(2), "signed_token") for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])]
     for m in _PEM.finditer(text) if "PRIVATE KEY" in text else ():
         if _key_kind(_decoded(m[2])):
             found.append((m.start(), m.end(), "pem_key"))
