@@ -27,8 +27,6 @@ TOPIC_SAMPLE = 4000
 #: Default targets are the corpus's own shares raised to this power: below one, large
 #: sources, languages and topics give way to small ones.
 FLATTEN = 0.5
-#: Share of all tokens whose groups are thinned out; the most wanted rest is kept whole.
-KEPT_WHOLE = 0.9
 
 _TERMS = 1 << 10
 _ROUNDS = 25
@@ -154,10 +152,9 @@ def rake(cells: DataFrame, targets: dict[str, dict] | None = None) -> DataFrame:
 def with_sampling(docs: DataFrame, targets: dict[str, dict] | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``tokens``, ``topic``, ``weight``, ``probability`` and ``sampled``.
 
-    Probabilities are in proportion to weights up to the weight that ``KEPT_WHOLE`` of all
-    tokens stay below; rarer groups are kept whole, which still leaves them somewhat short of
-    their targets. Whether a document is sampled depends on a hash
-    of its id and text alone. A null source or language counts as an empty one; documents
+    Probabilities are in proportion to weights, so the sample can be expected to meet the
+    targets; the group with the largest weight is kept whole. Whether a document is sampled
+    depends on a hash of its id and text alone. A null source or language counts as an empty one; documents
     without words weigh as much as others of their kind. Columns of ``docs`` with these names
     are replaced.
     """
@@ -168,7 +165,7 @@ def with_sampling(docs: DataFrame, targets: dict[str, dict] | None = None, id_co
     measured = measured.withColumns({"tokens": F.col("_m.tokens"), "topic": F.col("_m.topic"), "_source": kinds["source"], "_lang": kinds["lang"]}).drop("_m")
     cells = measured.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
     weights = saved(rake(saved(cells, "cells"), targets), "weights")
-    full = weights.agg(F.percentile("weight", F.lit(KEPT_WHOLE), F.col("tokens"))).first()[0] or 1.0
+    full = weights.filter("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
     weights = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight", F.least(F.lit(1.0), F.col("weight") / full).alias("probability"))
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.col(text)), F.lit(1 << 53)) / float(1 << 53)
     out = measured.join(weights, ["_source", "_lang", "topic"], "left").drop("_source", "_lang")

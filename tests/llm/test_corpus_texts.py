@@ -70,6 +70,16 @@ def test_raking_meets_all_targets(spark):
         assert have == pytest.approx(shares, rel=1e-3)
 
 
+def test_sample_meets_the_targets(spark):
+    size = {"hot": 900, "small": 60, "tiny": 40}
+    rows = [(i, f"alpha beta gamma delta {i % 7}", source, "en" if i % 9 else "de") for source, n in size.items() for i in range(n)]
+    out = with_sampling(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    for column in ("source", "lang", "topic"):
+        got = {r[0]: (r.tokens, r.kept) for r in out.groupBy(column).agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("probability")).alias("kept")).collect()}
+        roots, kept = sum(n**0.5 for n, _ in got.values()), sum(k for _, k in got.values())
+        assert {c: k / kept for c, (_, k) in got.items()} == pytest.approx({c: n**0.5 / roots for c, (n, _) in got.items()}, rel=0.01)
+
+
 def test_sampling_odd_rows(spark):
     rows = [(i, f"alpha beta gamma {i} " * 5, "big" if i % 4 else "small", "en") for i in range(400)] + [(None, None, None, None), (1, "", "big", "en")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, lang string, weight int")
