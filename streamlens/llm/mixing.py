@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,30 +23,45 @@ from .storage import saved
 from .words import word_blocks
 
 TOPICS = 8
-#: Documents from which the topics are learnt.
-TOPIC_SAMPLE = 4000
 #: Default targets are the corpus's own shares raised to this power: below one, large
 #: sources, languages and topics give way to small ones.
 FLATTEN = 0.5
 
 _TERMS = 1 << 10
+_COUNT = np.dtype([("bin", "<u2"), ("n", "<u4")])
+_PASSES = 15
+#: Values of directions are added up as multiples of one part in this many.
+_UNIT = 1 << 20
 _ROUNDS = 25
 _EXACT = 1e-4
 
 
-def _terms(data: bytes | None) -> tuple[int, np.ndarray]:
-    """How many words a text has, and how often words fall into each of ``_TERMS`` bins."""
+def _terms(data: bytes | None) -> tuple[int, bytes]:
+    """How many words a text has, and how often words fall into each of ``_TERMS`` bins, as
+    ``_COUNT`` records of the bins in use."""
     n, counts = 0, np.zeros(_TERMS, dtype=np.int64)
     for words in word_blocks(data, spaced=True):
         bins = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % _TERMS
         counts += np.bincount(bins, minlength=_TERMS)
         n += len(words)
-    return n, counts
+    used = np.flatnonzero(counts)
+    records = np.empty(len(used), _COUNT)
+    records["bin"], records["n"] = used, counts[used]
+    return n, records.tobytes()
 
 
-def _direction(counts: np.ndarray) -> np.ndarray:
-    damped = np.log1p(counts).astype(np.float32)
-    return damped / max(float(np.linalg.norm(damped)), 1e-9)
+def _pieces(terms: list[bytes]) -> list[list[bytes]]:
+    """``terms`` in pieces small enough to work on in little memory."""
+    return [terms[i : i + 500] for i in range(0, len(terms), 500)]
+
+
+def _directions(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' damped counts, scaled to length one: text, bin and value of each entry."""
+    records = np.frombuffer(b"".join(terms), _COUNT)
+    owner = np.repeat(np.arange(len(terms)), [len(t) // _COUNT.itemsize for t in terms])
+    damped = np.log1p(records["n"].astype(np.float64))
+    norms = np.sqrt(np.bincount(owner, damped * damped, len(terms)))
+    return owner, records["bin"].astype(np.int64), damped / norms[owner]
 
 
 @dataclass
@@ -54,47 +70,78 @@ class Topics:
 
     centres: np.ndarray
 
-    def of(self, counts: np.ndarray) -> int:
-        return int((self.centres @ _direction(counts)).argmax()) if len(self.centres) else 0
+    def of(self, owner: np.ndarray, bins: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
+        """The topic of each of ``texts`` texts, given their ``_directions``."""
+        if not len(self.centres):
+            return np.zeros(texts, np.int64)
+        return np.stack([np.bincount(owner, values * c[bins], texts) for c in self.centres]).argmax(0)
+
+
+def _first_centres(terms: DataFrame, topics: int) -> np.ndarray:
+    """Directions of ``topics`` different texts, picked by hash."""
+    hashed = terms.select(F.xxhash64("_terms").alias("pick")).distinct().orderBy("pick").limit(topics)
+    rows = terms.withColumn("pick", F.xxhash64("_terms")).join(F.broadcast(hashed), "pick").dropDuplicates(["pick"]).orderBy("pick").collect()
+    centres = np.zeros((len(rows), _TERMS))
+    owner, bins, values = _directions([bytes(r["_terms"]) for r in rows])
+    centres[owner, bins] = values
+    return centres
+
+
+def learn_topics(terms: DataFrame, topics: int = TOPICS) -> Topics:
+    """Group all texts by the words they use (spherical k-means), given their ``_terms``.
+
+    Every pass reads all texts. Tasks assign topics and add up one vector per topic; only the
+    sums of these come back. They are sums of integers, so their order does not matter. Fewer
+    different texts give fewer topics.
+    """
+    terms = terms.select("_terms").filter(F.length("_terms") > 0)
+    centres = _first_centres(terms, topics)
+    for _ in range(_PASSES if len(centres) > 1 else 0):
+        now = Topics(centres)
+
+        def add_up(batches, now=now):
+            sums = np.zeros(len(now.centres) * _TERMS)
+            for batch in batches:
+                for piece in _pieces(batch.column(0).to_pylist()):
+                    owner, bins, values = _directions(piece)
+                    topic = now.of(owner, bins, values, len(piece))
+                    sums += np.bincount(topic[owner] * _TERMS + bins, np.rint(values * _UNIT), len(sums))
+            at = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at].astype(np.int64))], ["at", "part"])
+
+        sums = np.zeros(centres.size)
+        for row in terms.mapInArrow(add_up, "at long, part long").groupBy("at").agg(F.sum("part").alias("whole")).collect():
+            sums[row["at"]] = row.whole
+        sums = sums.reshape(centres.shape)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(norms > 0, sums / np.maximum(norms, 1), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return Topics(centres)
 
 
-def learn_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> Topics:
-    """Group at most ``sample`` documents, picked by a hash of their text, by the words they
-    use (spherical k-means in one task). Fewer distinct documents give fewer topics."""
+def with_terms(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``tokens``, a text's number of words, and ``_terms``, its counts by bin."""
     ship_to_executors(docs.sparkSession)
 
-    @F.pandas_udf("array<float>")
-    def direction(texts: pd.Series) -> pd.Series:
-        return pd.Series([_direction(_terms(t)[1]) for t in texts], dtype=object)
-
-    def group(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(rows.sort_values("pick").direction.to_list())
-        centres = np.unique(points[: 4 * topics], axis=0)
-        centres = centres[np.random.default_rng(3).permutation(len(centres))[:topics]]
-        for _ in range(15):
-            owner = (points @ centres.T).argmax(1)
-            sums = np.stack([points[owner == k].sum(0) if (owner == k).any() else centres[k] for k in range(len(centres))])
-            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        return pd.DataFrame({"centres": [centres.astype(np.float32).tobytes()]})
-
-    hashed = docs.select(F.xxhash64(text).alias("pick")).distinct().orderBy("pick").limit(sample)
-    chosen = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("pick")).join(F.broadcast(hashed), "pick").dropDuplicates(["pick"])
-    chosen = chosen.select("pick", direction(F.col("text").cast("binary")).alias("direction"), F.lit(0).alias("task"))
-    fitted = chosen.groupBy("task").applyInPandas(group, "centres binary").collect()
-    centres = np.frombuffer(fitted[0].centres, np.float32) if fitted else np.zeros(0, np.float32)
-    return Topics(centres.reshape(-1, _TERMS))
-
-
-def token_and_topic(spark: SparkSession, topics: Topics, text: Column) -> Column:
-    """A text's number of words and its topic."""
+    @F.pandas_udf("tokens long, terms binary")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_terms(t) for t in texts], columns=["tokens", "terms"])
+
+    return docs.withColumn("_m", count(F.col(text).cast("binary"))).withColumns({"tokens": F.col("_m.tokens"), "_terms": F.col("_m.terms")}).drop("_m")
+
+
+def topic_of(spark: SparkSession, topics: Topics) -> Column:
+    """The topic of a text, given its ``_terms``."""
     shared = spark.sparkContext.broadcast(topics)
 
-    @F.pandas_udf("tokens long, topic int")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        read = [_terms(t) for t in texts]
-        return pd.DataFrame({"tokens": [n for n, _ in read], "topic": [shared.value.of(c) for _, c in read]})
+    @F.pandas_udf("int")
+    def topic(column: pd.Series) -> pd.Series:
+        found = [shared.value.of(*_directions(piece), len(piece)) for piece in _pieces(column.to_list())]
+        return pd.Series(np.concatenate(found) if found else [], dtype="int32")
 
-    return measure(text.cast("binary"))
+    return topic("_terms")
 
 
 def _targets(cells: DataFrame, column: str, given: dict | None) -> DataFrame:
@@ -159,14 +206,15 @@ def with_sampling(docs: DataFrame, targets: dict[str, dict] | None = None, id_co
     are replaced.
     """
     docs = docs.drop("tokens", "topic", "weight", "probability", "sampled")
-    topics = learn_topics(docs, text)
-    kinds = {c: F.coalesce(F.col(c), F.lit("")) for c in ("source", "lang")}
-    measured = docs.withColumn("_m", token_and_topic(docs.sparkSession, topics, F.col(text)))
-    measured = measured.withColumns({"tokens": F.col("_m.tokens"), "topic": F.col("_m.topic"), "_source": kinds["source"], "_lang": kinds["lang"]}).drop("_m")
-    cells = measured.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
+    spark = docs.sparkSession
+    kinds = {f"_{c}": F.coalesce(F.col(c), F.lit("")) for c in ("source", "lang")}
+    counted = saved(with_terms(docs.select(F.col(text).alias("_text"), *[k.alias(c) for c, k in kinds.items()]), "_text").drop("_text"), "terms")
+    topics = learn_topics(counted)
+    cells = counted.withColumn("topic", topic_of(spark, topics)).groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
     weights = saved(rake(saved(cells, "cells"), targets), "weights")
     full = weights.filter("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
     weights = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight", F.least(F.lit(1.0), F.col("weight") / full).alias("probability"))
+    measured = with_terms(docs.withColumns(kinds), text).withColumn("topic", topic_of(spark, topics)).drop("_terms")
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.col(text)), F.lit(1 << 53)) / float(1 << 53)
     out = measured.join(weights, ["_source", "_lang", "topic"], "left").drop("_source", "_lang")
     return out.withColumn("sampled", chance < F.col("probability"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.llm.license_scan import license_spans, with_licenses
-from streamlens.llm.mixing import rake, with_sampling
+from streamlens.llm.mixing import learn_topics, rake, with_sampling, with_terms
 from streamlens.llm.section_tokens import VOCABULARY, count_section_tokens, load_tokenizer
 from streamlens.llm.toxicity import text_scorer, train_toxicity_model
 
@@ -70,6 +70,15 @@ def test_raking_meets_all_targets(spark):
         assert have == pytest.approx(shares, rel=1e-3)
 
 
+def test_topics_come_from_all_texts(spark):
+    # Words of three made-up subjects; every text also has a word of its own.
+    words = [[f"{subject}{i}" for i in range(12)] for subject in ("sea", "law", "art")]
+    docs = spark.createDataFrame([(" ".join([*words[i % 3], f"own{i}"]),) for i in range(9000)], "text string")
+    centres = learn_topics(with_terms(docs, "text"), topics=3).centres
+    # 9,000 different words fall into nearly all of the 1,024 bins, those of fewer texts do not.
+    assert len(centres) == 3 and (centres.sum(0) > 0).mean() > 0.995
+
+
 def test_sample_meets_the_targets(spark):
     size = {"hot": 900, "small": 60, "tiny": 40}
     rows = [(i, f"alpha beta gamma delta {i % 7}", source, "en" if i % 9 else "de") for source, n in size.items() for i in range(n)]
