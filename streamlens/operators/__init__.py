@@ -6,7 +6,7 @@ from streamlens.operators.lookup import latest_by_key, lookup, sized_for_broadca
 from streamlens.operators.metrics import write_counted
 from streamlens.operators.ordered import ordered_records, running_total_every, sessions, with_previous, with_running
 from streamlens.operators.parsing import parse_ints
-from streamlens.operators.ranking import rank_report, rank_within
+from streamlens.operators.ranking import rank_in_parts, rank_report, rank_within
 from streamlens.operators.records import not_null, one_per_seq
 from streamlens.operators.tokens import token_count, tokenize, tokenize_whitespace
 from streamlens.operators.windows import session_agg, window_column, windowed_agg, windowed_count
@@ -20,6 +20,7 @@ __all__ = [
     "one_per_seq",
     "ordered_records",
     "parse_ints",
+    "rank_in_parts",
     "rank_report",
     "rank_within",
     "running_total_every",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.report import join_entries_by_rank, report_entry
+from streamlens.operators.lookup import sized_for_broadcast
+from streamlens.streaming.paths import checkpointed
 
 
 def rank_within(
@@ -30,6 +32,29 @@ def rank_within(
     return out
 
 
+def rank_in_parts(df: DataFrame, by: list[str], order: list[Column], rank: str = "rank") -> DataFrame:
+    """The place 1, 2, 3, ... of every row within its ``by`` group in ``order``, however
+    large a group is (``by`` may be empty).
+
+    Rows are sorted over all tasks at once: each task sorts one range, and a row's place
+    follows from its place in the range and the sizes of the ranges before it. Only one row
+    per range, and one per group, is gathered on top. Rows that tie get different places, so
+    ``order`` should name a unique column last where results must not vary.
+    """
+    keys = [F.col(c).asc() for c in by] + order
+    numbered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    numbered = checkpointed(numbered.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND((1 << 33) - 1)}))
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = numbered.join(F.broadcast(sizes.select("_range", before.alias("_before"))), "_range").withColumn(rank, F.col("_before") + F.col("_at") + 1)
+    placed = placed.drop("_range", "_before", "_at")
+    if not by:
+        return placed
+    first = placed.groupBy(*by).agg(F.min(rank).alias("_first")).select(*[F.col(c).alias(f"_by_{c}") for c in by], "_first")
+    same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    return placed.join(sized_for_broadcast(first), same).withColumn(rank, F.col(rank) - F.col("_first") + 1).drop("_first", *[f"_by_{c}" for c in by])
+
+
 def rank_report(df: DataFrame, by: str, rank: str = "rank", word: str = "word", freq: str = "freq") -> DataFrame:
     """One leaderboard text per ``by`` value from ranked rows (keep them to a top-k first).
 

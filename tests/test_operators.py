@@ -14,6 +14,7 @@ from streamlens.operators import (
     ordered_records,
     parse_ints,
     rank_report,
+    rank_in_parts,
     rank_within,
     session_agg,
     small_then_large,
@@ -86,6 +87,19 @@ def comma_events(spark):
     return tokenize(lines, sep=",")
 
 
+def test_ranks_of_groups_that_many_tasks_share(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, 1, 1, 1, 2]), rng.randint(0, 9), i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g int, v int, id int").repartition(5)
+    for by in ([], ["g"]):
+        got = {r.id: r.place for r in rank_in_parts(df, by, [F.col("v").desc(), F.col("id").asc()], rank="place").collect()}
+        groups = {}
+        for g, v, i in rows:
+            groups.setdefault(g if by else 0, []).append((-v, i))
+        assert got == {i: n for members in groups.values() for n, (_, i) in enumerate(sorted(members), 1)}
+    assert rank_in_parts(df.limit(0), ["g"], [F.col("id").asc()]).count() == 0
+
+
 def test_sessions_merge_at_exactly_the_gap(spark):
     s = session_agg(comma_events(spark), ["word"], "ts", "5 seconds", [F.count(F.lit(1)).alias("freq")])
     got = sorted(((r.word, (r.session_start - BASE).total_seconds(), (r.session_end - BASE).total_seconds(), r.freq) for r in s.collect()))
