@@ -28,7 +28,6 @@ from ..operators.ranking import rank_in_parts
 from ..session import ship_to_executors
 from ..sources.tables import read_table
 from .storage import saved
-from .words import word_blocks
 
 BUCKETS = 10_000
 LONGEST = 1
@@ -38,6 +37,18 @@ SEED = 2024
 
 _BLOCK_BYTES = 1 << 24
 _LINE_BYTES = 1 << 20
+#: Bytes of words as they are, with A-Z lower-cased; white space for all others.
+_FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def _line_words(line: bytes) -> Iterator[list[bytes]]:
+    """The words of a line, in lists that each cover about ``_LINE_BYTES``."""
+    line, start = line.translate(_FOLDED), 0
+    while start < len(line):
+        gap = line.find(b" ", start + _LINE_BYTES)
+        end = len(line) if gap < 0 else gap
+        yield line[start:end].split()
+        start = end
 
 
 def _runs(words: list[bytes], longest: int, first_end: int = 0, last_start: int | None = None) -> Iterator[int]:
@@ -92,7 +103,7 @@ def text_features(texts: list[bytes | None], longest: int = LONGEST, buckets: in
         for line in (data or b"").split(b"\n"):
             if (pieces := numbers.get(line)) is None:
                 pieces = numbers[line] = []
-                for words in word_blocks(line, spaced=False, block_bytes=_LINE_BYTES):
+                for words in _line_words(line):
                     before = len(sums)
                     sums.extend(map(zlib.crc32, words) if longest == 1 else _runs(words, longest))
                     pieces.append(len(line_words))

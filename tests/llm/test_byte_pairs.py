@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlens.llm import byte_pairs
-from streamlens.llm.byte_pairs import VOCABULARY, BytePairs, decoder, encoder
+from streamlens.llm.byte_pairs import VOCABULARY, BytePairs, decoder, with_token_ids
 
 
 @pytest.fixture(scope="module")
@@ -52,27 +52,25 @@ def test_every_character_is_split_alike(content):
 
 def test_columns(spark, content, monkeypatch):
     monkeypatch.setattr(byte_pairs, "BLOCK_CHARS", 1 << 10)
+    monkeypatch.setattr(byte_pairs, "PIECE_CHARS", 1 << 8)
     long = "some words, and others  \n " * 1000
     rows = [(1, "two words", "x"), (2, None, None), (3, "", ""), (4, long, ""), (5, "", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(1)
-    encode, decode = encoder(spark, content), decoder(spark, content)
-    got = {r.doc_id: r for r in docs.select("doc_id", encode("text").alias("ids")).withColumn("back", decode("ids")).collect()}
+    decode = decoder(spark, content)
+    got = {r.doc_id: r for r in with_token_ids(docs, content).withColumn("back", decode("ids")).collect()}
     library = Tokenizer.from_str(content)
     for i, text, _ in rows:
         assert got[i].ids == library.encode(text or "", add_special_tokens=False).ids
         assert got[i].back == (text or "")
-    assert docs.limit(0).select(encode("text")).count() == 0
+    assert with_token_ids(docs.limit(0), content).count() == 0
     assert docs.select(decode(F.lit(None).cast("array<int>")).alias("t")).distinct().collect()[0].t is None
 
 
 def test_long_texts_are_cut_where_words_end(content, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "BLOCK_CHARS", 7)
     rng = random.Random(4)
     texts = ["".join(rng.choices("ab' s\n\t1é", k=80)) for _ in range(300)]
     own = BytePairs(content)
     whole = [ids.tolist() for ids in own.encode(texts)]
-    found = [[] for _ in texts]
-    for owners, pieces in byte_pairs._blocks(texts, False):
-        for i, ids in zip(owners, own.encode(pieces)):
-            found[i] += ids.tolist()
-    assert found == whole
+    monkeypatch.setattr(byte_pairs, "PIECE_CHARS", 7)
+    assert max(len(list(own.pieces(t))) for t in texts) > 5
+    assert [ids.tolist() for ids in own.encode(texts)] == whole
