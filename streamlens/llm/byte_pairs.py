@@ -37,8 +37,8 @@ WORDS = regex.compile(r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p
 ASCII_WORDS = re.compile(r""" ?[A-Za-z]++| ?[0-9]++|'(?:[stmd]|re|ve|ll)| ?[^ \t-\rA-Za-z0-9]++|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+""")
 
 PIECE_CHARS = 1 << 20
-BLOCK_CHARS = 1 << 24
-_KNOWN_CHARS = 1 << 25
+BLOCK_CHARS = 1 << 22
+_KNOWN_CHARS = 1 << 22
 _GAP = regex.compile(r"(?<=\S)(?=\s)")
 
 
