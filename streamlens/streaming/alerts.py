@@ -8,27 +8,25 @@ appends what changed to the alert table: new alerts (``change`` 1) and withdrawa
 alerts that no longer hold (``change`` -1).
 
 Nothing is kept in streaming state, and no task holds more of an account than two blocks.
-Replayed records change nothing, as the blocks are judged without copies. Records are
-stored by day and with their time in microseconds, which Parquet keeps statistics of, so a
-micro-batch opens only the days near its own records and reads only row groups close to them.
+Replayed records change nothing, as the blocks are judged without copies. Records and
+standing alerts are stored in slices of time (:mod:`streamlens.streaming.sliced`), so a
+micro-batch reads only what lies near its own records, however old the stream is.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.functions.time import utc_day
 from streamlens.operators.fraud import LARGE_ABOVE, SMALL_BELOW, WITHIN_SECONDS, alert_condition
 from streamlens.sources.tables import TXN_SCHEMA, read_stream
-from streamlens.streaming.sinks import path_exists, read_batches, start, write_batch_once
+from streamlens.streaming.sliced import SlicedTable
+from streamlens.streaming.sinks import read_batches, start, write_batch_once
 
 ALERT_SCHEMA = "account_id bigint, seq bigint, ts timestamp, amount double, small_seq bigint"
 ALERT_COLUMNS = ["account_id", "seq", "ts", "amount", "small_seq"]
 CHANGE_SCHEMA = f"{ALERT_SCHEMA}, change int"
-STORED_SCHEMA = f"{TXN_SCHEMA}, us bigint, day date"
+SLICE_SECONDS = 3600
 
 
 def _block(width_us: int) -> Column:
@@ -47,6 +45,11 @@ def _in_own_and_next_block(rows: DataFrame, width_us: int) -> DataFrame:
     return rows.select("*", F.inline(places))
 
 
+def own_and_next_blocks(rows: DataFrame, width_us: int) -> DataFrame:
+    """The blocks that ``rows`` can change: account_id, block."""
+    return _in_own_and_next_block(rows, width_us).select("account_id", "block").distinct()
+
+
 def judge_blocks(records: DataFrame, touched: DataFrame, width_us: int, rule: Column) -> DataFrame:
     """Alerts among ``records`` in the ``touched`` blocks (account_id, block)."""
     placed = _in_own_and_next_block(records, width_us).join(touched, ["account_id", "block"], "left_semi").distinct()
@@ -83,30 +86,31 @@ def fraud_alert_stream(
     without a ``ts`` are ignored. Alerts appear with the micro-batch that brings their record.
     """
     root = checkpoint.rstrip("/")
-    seen = f"{root}/records"
     width_us = max(1, int(within_seconds * 1_000_000))
     rule = alert_condition(small_below, large_above, within_seconds)
+    slice_us = width_us * max(1, SLICE_SECONDS * 1_000_000 // width_us)  # no block lies in two slices
+    seen = SlicedTable(spark, f"{root}/records", TXN_SCHEMA, F.floor(F.unix_micros("ts") / F.lit(slice_us)))
+    known = SlicedTable(spark, f"{root}/standing", f"{ALERT_SCHEMA}, block bigint", F.floor(F.col("block") / F.lit(slice_us)))
 
     def judge(df: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{alerts.rstrip('/')}/batch_id={batch_id}"):
-            return
-        dated = df.filter("ts IS NOT NULL").withColumn("day", utc_day("ts")).withColumn("us", F.unix_micros("ts"))
-        write_batch_once(dated, seen, batch_id, partition_by=["day"])
-        stored = read_batches(spark, seen, STORED_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        new = stored.filter(F.col("batch_id") == batch_id)
-        first_day, last_day, first, last = new.agg(F.min("day"), F.max("day"), F.min("us"), F.max("us")).first()
-        if first is None:
+        if known.has(batch_id):
             return
-        margin = datetime.timedelta(microseconds=2 * width_us) + datetime.timedelta(days=1)
-        near = stored.filter(F.col("day").between(first_day - margin, last_day + margin))
-        near = near.filter(F.col("us").between(first - 2 * width_us, last + 2 * width_us)).select("account_id", "seq", "ts", "amount")
-        touched = _in_own_and_next_block(new, width_us).select("account_id", "block").distinct()
-        now = judge_blocks(near, touched, width_us, rule).withColumn("change", F.lit(1))
-        written = read_batches(spark, alerts, CHANGE_SCHEMA).filter(F.col("batch_id") < batch_id)
-        old = standing(written).withColumn("block", _block(width_us)).join(touched, ["account_id", "block"], "left_semi")
-        both = now.unionByName(old.select(*ALERT_COLUMNS, F.lit(-1).alias("change")))
-        changes = both.groupBy(*ALERT_COLUMNS).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0")
-        write_batch_once(changes, alerts, batch_id)
+        new = df.filter("ts IS NOT NULL").select("seq", "account_id", "ts", "amount").persist()
+        try:
+            seen.append(new, batch_id)
+            # A record reaches into the next block, whose judgement looks back at its own block.
+            touched = own_and_next_blocks(new, width_us).persist()
+            blocks = F.inline(F.array(*[F.struct(F.timestamp_micros(F.col("block") - back).alias("ts")) for back in (0, width_us)]))
+            near = seen.read_near(touched.select(blocks))
+            now = judge_blocks(near, touched, width_us, rule).withColumn("change", F.lit(1))
+            old = known.read_near(touched).join(touched, ["account_id", "block"], "left_semi")
+            both = now.unionByName(old.select(*ALERT_COLUMNS, F.lit(-1).alias("change")))
+            changes = both.groupBy(*ALERT_COLUMNS).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0")
+            write_batch_once(changes, alerts, batch_id)
+            known.replace(touched, now.select(*ALERT_COLUMNS, _block(width_us).alias("block")), batch_id)
+            touched.unpersist()
+        finally:
+            new.unpersist()
 
     source = read_stream(spark, input_dir, "account_txns", max_files_per_trigger)
     return start(source.writeStream.foreachBatch(judge).option("checkpointLocation", f"{root}/alerts"), trigger)

@@ -9,15 +9,16 @@ to keep it running.
 
 Jobs fall in three groups:
 
-* **Update-mode aggregates** (word counts, integer windows): every row counts, however
-  late. State holds every window seen; the output table holds the newest value per key.
+* **Update-mode aggregates** (word counts and leaderboards in
+  :mod:`streamlens.streaming.live_words`, integer windows): every row counts, however late.
+  State holds every window seen; the output tables hold one row per key.
 * **Corrected rules** (fraud alerts in :mod:`streamlens.streaming.alerts`, tag sessions and
   every-third counts in :mod:`streamlens.streaming.tag_streams`): every row counts, placed by
   its ``ts``; late rows correct what was written before.
-* **Arrival-watermarked rules**: a first stage applies the per-row arrival watermark
-  (the newest ``ts`` among earlier arrivals minus a delay) exactly, sets late rows
-  aside and passes timely rows to the rule stage through a batch-folder table. :func:`drain`
-  closes such a stream for good by posting an end-of-input marker, which flushes open state.
+* **Arrival-watermarked rules** (:mod:`streamlens.streaming.watermarked`): the per-row
+  arrival watermark (the newest ``ts`` among earlier arrivals minus a delay) is applied
+  exactly, late rows are set aside, and the rules judge what the watermark has passed. :func:`drain`
+  closes such a stream for good by posting an end-of-input marker, which moves the watermark past everything.
 
 The ``*_job(spark, tables_dir)`` functions run a job over the tables of a folder with
 fresh output and checkpoint folders under ``spark.checkpoint.dir`` and return its
@@ -30,28 +31,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import parsed_int
-from streamlens.functions.report import join_entries_by_rank, report_entry
 from streamlens.operators.fraud import LARGE_ABOVE, SMALL_BELOW, WITHIN_SECONDS
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.lookup import latest_by_key, sized_for_broadcast
-from streamlens.operators.ranking import rank_within
 from streamlens.operators.tokens import tokenize
-from streamlens.operators.windows import session_agg, windowed_count
-from streamlens.session import ship_to_executors
+from streamlens.operators.windows import windowed_count
 from streamlens.sources.tables import AGES_SCHEMA, LINE_SCHEMA, SCHEMAS, TXN_SCHEMA, read_stream
 from streamlens.sources.text import read_lines
 from streamlens.streaming.alerts import ALERT_SCHEMA, fraud_alert_stream, read_alerts
 from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.live_words import (
+    WORD_COUNT_SCHEMA,
+    keep_current,
+    leaderboard_stream,
+    publish_reports,
+    read_current,
+    read_leaders,
+    read_reports,
+    read_top_reports,
+    read_top_words,
+    read_trends,
+    read_word_counts,
+    trending_words_stream,
+    with_event_time,
+    word_window_counts_stream,
+)
 from streamlens.streaming.sinks import (
-    path_exists,
+    batch_written,
     read_appended,
     read_batches,
-    read_latest,
     start,
     write_batch_once,
     write_checkpointed,
 )
-from streamlens.streaming.stateful import FRAUD_OUT, FRAUD_STATE, fraud_processor
 from streamlens.streaming.tag_streams import (
     SESSION_SCHEMA,
     read_tag_counts,
@@ -59,10 +71,10 @@ from streamlens.streaming.tag_streams import (
     tag_every_third_stream,
     tag_session_stream,
 )
+from streamlens.streaming.watermarked import alert_writer, passed_rows_stream, session_writer
 
 END_OF_INPUT = "9000-01-01 00:00:00"
 
-WORD_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, freq bigint"
 INT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, total bigint, n bigint"
 
 
@@ -86,25 +98,6 @@ def _with_control(spark: SparkSession, stream: DataFrame, checkpoint: str, schem
     return stream.unionByName(spark.readStream.schema(schema).parquet(folder))
 
 
-def with_event_time(df: DataFrame, allowed_lateness: str, ts: str = "ts") -> DataFrame:
-    """Event time for a stream: rows without a ``ts`` are dropped and the watermark
-    trails the newest ``ts`` by ``allowed_lateness``."""
-    return df.filter(F.col(ts).isNotNull()).withWatermark(ts, allowed_lateness)
-
-
-def data_rows(df: DataFrame, *required: str) -> DataFrame:
-    """Drop end-of-input markers and rows missing ``required``, after the watermark.
-
-    The test is one expression over ``ts``: Catalyst pushes filters that do not touch
-    the event-time column below the watermark, which would remove the markers before
-    they advance it.
-    """
-    keep = F.col("seq").isNotNull()
-    for c in required:
-        keep = keep & F.col(c).isNotNull()
-    return df.filter(F.when(F.col("ts").isNotNull(), keep).otherwise(F.lit(False)))
-
-
 def post_end_of_input(spark: SparkSession, checkpoint: str, schema: str) -> None:
     """Post a far-future marker row (null ``seq``) to a job's control folder."""
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]
@@ -183,64 +176,6 @@ def txn_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- update-mode aggregates -------------------------------------------------------------------
 
 
-def word_window_counts_stream(
-    spark: SparkSession,
-    input_dir: str,
-    output: str,
-    checkpoint: str,
-    size: str = "5 seconds",
-    slide: str | None = None,
-    processing_time: bool = False,
-    allowed_lateness: str | None = None,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Word counts per time window streamed into ``output``, updated as rows arrive.
-
-    By default every row counts, however late, so there is no watermark and the state
-    keeps every window: each micro-batch writes the windows and words it changed, and
-    :func:`read_word_counts` takes the newest count per key. With ``allowed_lateness``
-    the state of windows that end behind the watermark is dropped (bounded state) and
-    rows that late are no longer counted. With ``processing_time`` the window is the
-    arrival time (one timestamp per micro-batch) instead of the line's ``ts``, so lines
-    without a ``ts`` count too.
-    """
-    lines = read_stream(spark, input_dir, "word_lines", max_files_per_trigger).dropDuplicates(["seq"])
-    if processing_time:
-        lines = lines.withColumn("ts", F.current_timestamp())
-    lines = lines.filter(F.col("ts").isNotNull() & F.col("line").isNotNull())
-    if allowed_lateness:
-        lines = lines.withWatermark("ts", allowed_lateness)
-    w = F.window("ts", size, slide) if slide else F.window("ts", size)
-    counts = tokenize(lines, keep=("ts",)).groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("freq"))
-    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "freq")
-    return write_checkpointed(out, output, _ck(checkpoint, "counts"), "update", trigger)
-
-
-def read_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts of a word-count stream: window_start, window_end, word, freq."""
-    return read_latest(spark, output, WORD_COUNT_SCHEMA, ["window_start", "word"])
-
-
-def read_top_words(spark: SparkSession, output: str, k: int) -> DataFrame:
-    """The ``k`` most frequent words per window of a word-count stream."""
-    return rank_within(read_word_counts(spark, output), ["window_end"], "freq", "word", k).select("window_end", "rank", "word", "freq")
-
-
-def read_top_reports(spark: SparkSession, output: str, k: int) -> DataFrame:
-    """One leaderboard text per window of a word-count stream: window_end, report."""
-    top = read_top_words(spark, output, k)
-    entries = F.collect_list(F.struct(F.col("rank").alias("rank"), report_entry("rank", "word", "freq").alias("text")))
-    return top.groupBy("window_end").agg(join_entries_by_rank(entries).alias("report"))
-
-
-def publish_reports(spark: SparkSession, counts: str, reports: str, k: int) -> DataFrame:
-    """Write the current leaderboard text of every window of a word-count stream to
-    ``reports`` (replacing what an earlier run wrote there) and return it."""
-    read_top_reports(spark, counts, k).write.mode("overwrite").parquet(reports)
-    return spark.read.parquet(reports)
-
-
 def checkpointed_word_count_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second window, streamed under a checkpoint, run twice on it."""
     root = fresh_dir(spark, "word_count_sink")
@@ -252,24 +187,36 @@ def checkpointed_word_count_sink_job(spark: SparkSession, tables_dir: str) -> Da
 def sliding_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five words per 10-second window sliding every 5 seconds, from a stream."""
     root = fresh_dir(spark, "sliding_top_words")
-    word_window_counts_stream(spark, tables_dir, f"{root}/counts", f"{root}/ck", "10 seconds", "5 seconds")
-    publish_reports(spark, f"{root}/counts", f"{root}/reports", 5)
-    return read_top_words(spark, f"{root}/counts", 5)
+    leaderboard_stream(spark, tables_dir, f"{root}/out", f"{root}/ck", "10 seconds", "5 seconds", 5)
+    return read_leaders(spark, f"{root}/out")
+
+
+def sliding_word_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One leaderboard text of the top five words per 10-second window sliding every 5 seconds."""
+    root = fresh_dir(spark, "sliding_word_reports")
+    leaderboard_stream(spark, tables_dir, f"{root}/out", f"{root}/ck", "10 seconds", "5 seconds", 5)
+    return read_reports(spark, f"{root}/out")
+
+
+def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words per UTC hour whose count rose most over the hour before, from a stream."""
+    root = fresh_dir(spark, "trending_words")
+    trending_words_stream(spark, tables_dir, f"{root}/out", f"{root}/ck")
+    return read_trends(spark, f"{root}/out")
 
 
 def tumbling_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three words per 5-second tumbling window, from a stream."""
     root = fresh_dir(spark, "tumbling_top_words")
-    word_window_counts_stream(spark, tables_dir, f"{root}/counts", f"{root}/ck", "5 seconds")
-    publish_reports(spark, f"{root}/counts", f"{root}/reports", 3)
-    return read_top_words(spark, f"{root}/counts", 3)
+    leaderboard_stream(spark, tables_dir, f"{root}/out", f"{root}/ck", "5 seconds", None, 3)
+    return read_leaders(spark, f"{root}/out")
 
 
 def processing_time_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five words per 10-second window sliding every 5 seconds of arrival time."""
     root = fresh_dir(spark, "processing_time_top_words")
-    word_window_counts_stream(spark, tables_dir, f"{root}/counts", f"{root}/ck", "10 seconds", "5 seconds", processing_time=True)
-    return read_top_words(spark, f"{root}/counts", 5)
+    leaderboard_stream(spark, tables_dir, f"{root}/out", f"{root}/ck", "10 seconds", "5 seconds", 5, processing_time=True)
+    return read_leaders(spark, f"{root}/out")
 
 
 def int_windows_stream(
@@ -299,19 +246,18 @@ def int_windows_stream(
     q1 = write_checkpointed(bad, quarantine, _ck(checkpoint, "quarantine"), "append", trigger)
     good = records().filter(F.col("value").isNotNull())
     if allowed_lateness:
-        good = good.withWatermark("ts", allowed_lateness)
+        good = with_event_time(good, allowed_lateness)
     agg = good.groupBy(F.window("ts", size).alias("w")).agg(
         F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
     )
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total", "n")
-    q2 = write_checkpointed(out, output, _ck(checkpoint, "windows"), "update", trigger)
+    q2 = keep_current(out, output, INT_WINDOW_SCHEMA, ["window_start"], _ck(checkpoint, "windows"), trigger)
     return q1, q2
 
 
 def read_int_windows(spark: SparkSession, output: str) -> DataFrame:
     """Current window_start, window_end, total, n, mean of an integer-window stream."""
-    t = read_latest(spark, output, INT_WINDOW_SCHEMA, ["window_start"])
-    return t.withColumn("mean", F.col("total") / F.col("n"))
+    return read_current(spark, output, INT_WINDOW_SCHEMA).withColumn("mean", F.col("total") / F.col("n"))
 
 
 def int_window_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,21 +274,7 @@ def int_window_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_int_windows(spark, f"{root}/out").select("window_start", "window_end", "mean")
 
 
-# --- event-time stateful rules -----------------------------------------------------------------
-
-
-def _alerts_from(
-    stream: DataFrame,
-    lateness: str,
-    small_below: float,
-    large_above: float,
-    within_seconds: float,
-) -> DataFrame:
-    rows = data_rows(with_event_time(stream, lateness)).select("account_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "amount")
-    alerts = rows.groupBy("account_id").applyInPandasWithState(
-        fraud_processor(small_below, large_above, within_seconds), FRAUD_OUT, FRAUD_STATE, "append", "EventTimeTimeout"
-    )
-    return alerts.select("account_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "amount", "small_seq")
+# --- rules corrected by late rows ---------------------------------------------------------------
 
 
 def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,14 +284,6 @@ def fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_alerts(spark, f"{root}/alerts")
 
 
-def _tag_events(stream: DataFrame, lateness: str) -> DataFrame:
-    return tokenize(data_rows(with_event_time(stream, lateness), "line"), sep=",", keep=("seq", "ts"))
-
-
-def _sessions_from(events: DataFrame, gap: str) -> DataFrame:
-    return session_agg(events, ["word"], "ts", gap, [F.count(F.lit(1)).alias("freq")])
-
-
 def tag_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``tag_lines`` into per-tag activity sessions, closing the last ones at the end of the input."""
     root = fresh_dir(spark, "tag_sessions")
@@ -403,7 +327,7 @@ def arrival_gate(
     progress = _ck(checkpoint, "progress")
 
     def fb(df: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{timely}/batch_id={batch_id}") and path_exists(spark, f"{progress}/batch_id={batch_id}"):
+        if batch_written(spark, timely, batch_id) and batch_written(spark, progress, batch_id):
             return
         usable = df
         for c in required:
@@ -424,12 +348,6 @@ def arrival_gate(
     return start(writer, trigger)
 
 
-def _timely_stream(spark: SparkSession, timely: str, checkpoint: str, schema: str) -> DataFrame:
-    _mkdirs(spark, timely)
-    src = spark.readStream.schema(f"{schema}, batch_id bigint").parquet(timely).drop("batch_id")
-    return _with_control(spark, src, checkpoint, schema)
-
-
 def watermarked_fraud_alerts(
     spark: SparkSession,
     input_dir: str,
@@ -444,17 +362,12 @@ def watermarked_fraud_alerts(
     max_files_per_trigger: int | None = None,
 ):
     """Fraud alerts on rows not at or behind the arrival watermark (``delay_seconds``);
-    dropped rows go to ``late`` with their watermark."""
-    timely = _ck(checkpoint, "timely")
-    q1 = arrival_gate(
-        spark, input_dir, "account_txns", timely, late, checkpoint, delay_seconds, F.col("ts") <= F.col("watermark"),
-        trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+    dropped rows go to ``late`` with their watermark. An alert is appended once, when the
+    watermark has passed it."""
+    return passed_rows_stream(
+        spark, input_dir, "account_txns", late, checkpoint, delay_seconds, ("ts",), alert_writer(alerts, small_below, large_above, within_seconds),
+        lambda stream: _with_control(spark, stream, checkpoint, TXN_SCHEMA), trigger, max_files_per_trigger,
     )
-    ship_to_executors(spark)
-    src = _timely_stream(spark, timely, checkpoint, TXN_SCHEMA)
-    out = _alerts_from(src, f"{int(delay_seconds)} seconds", small_below, large_above, within_seconds)
-    q2 = write_checkpointed(out, alerts, _ck(checkpoint, "alerts"), "append", trigger)
-    return q1, q2
 
 
 def watermarked_fraud_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,20 +389,16 @@ def watermarked_tag_sessions_stream(
     late: str,
     checkpoint: str,
     delay_seconds: float = 10,
-    gap: str = "5 seconds",
+    gap_seconds: float = 5,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Tag sessions over rows not at or behind the arrival watermark; late rows to ``late``."""
-    timely = _ck(checkpoint, "timely")
-    q1 = arrival_gate(
-        spark, input_dir, "tag_lines", timely, late, checkpoint, delay_seconds, F.col("ts") <= F.col("watermark"),
-        required=("ts", "line"), trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+    """Tag sessions over rows not at or behind the arrival watermark; late rows to ``late``. A
+    session is appended once, when the watermark has passed its end."""
+    return passed_rows_stream(
+        spark, input_dir, "tag_lines", late, checkpoint, delay_seconds, ("ts", "line"), session_writer(spark, output, checkpoint, gap_seconds),
+        lambda stream: _with_control(spark, stream, checkpoint, LINE_SCHEMA), trigger, max_files_per_trigger,
     )
-    src = _timely_stream(spark, timely, checkpoint, LINE_SCHEMA)
-    out = _sessions_from(_tag_events(src, f"{int(delay_seconds)} seconds"), gap)
-    q2 = write_checkpointed(out, output, _ck(checkpoint, "sessions"), "append", trigger)
-    return q1, q2
 
 
 def watermarked_tag_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,13 +453,13 @@ def late_tag_window_counts_stream(
     _mkdirs(spark, timely)
     rows = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(timely).drop("batch_id")
     counts = windowed_count(tokenize(rows, sep=",", keep=("ts",)), "word", "ts", 60)
-    q2 = write_checkpointed(counts, output, _ck(checkpoint, "counts"), "update", trigger)
+    q2 = keep_current(counts, output, WORD_COUNT_SCHEMA, ["window_start", "word"], _ck(checkpoint, "counts"), trigger)
     return q1, q2
 
 
 def read_tag_window_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current window_start, word, freq of :func:`late_tag_window_counts_stream`."""
-    return read_latest(spark, output, WORD_COUNT_SCHEMA, ["window_start", "word"]).select("window_start", "word", "freq")
+    return read_current(spark, output, WORD_COUNT_SCHEMA).select("window_start", "word", "freq")
 
 
 def age_lookup_stream(

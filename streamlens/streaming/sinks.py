@@ -2,13 +2,16 @@
 
 A micro-batch that fails after writing is re-run by Spark with the same ``batch_id`` and
 the same input after a restart. Each batch therefore goes to its own folder
-``<table>/batch_id=<n>``, written to a temporary name and renamed into place, and a
-batch whose folder already exists is skipped. A table is the union of its batch
-folders; for tables of updated aggregates, the newest batch's row per key wins.
+``<table>/batch_id=<n>``. It is written to a temporary name first, a small note then lists
+its files, and they are moved into place. A batch with a note is never written again: if
+some of its files have not been moved yet, because the store moves them one by one and the
+job was stopped in between, they are moved now. A table is the union of its batch folders.
+For tables of updated aggregates see :mod:`streamlens.streaming.sliced`.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,29 +19,91 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """``path`` as Hadoop knows it, and the file system it lies in."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.exists(p))
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write one small new file."""
+    at, fs = file_system(spark, path)
+    out = fs.create(at, False)
+    out.write(json.dumps(content).encode())
+    out.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_json` wrote, or None if its writer was stopped midway."""
+    at, fs = file_system(spark, path)
+    stream = fs.open(at)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def _read_note(spark: SparkSession, table: str, batch_id: int) -> dict | None:
+    """Where a batch was staged and which files it has; None if it was not written in full."""
+    folder, fs = file_system(spark, f"{table}/_notes/{batch_id}")
+    for found in fs.listStatus(folder) if fs.exists(folder) else []:
+        if (note := read_json(spark, found.getPath().toString())) is not None:
+            return note
+    return None
+
+
+def _files_below(fs, folder) -> list[str]:
+    """Paths of all data files below ``folder``, relative to it."""
+    found, listing, root = [], fs.listFiles(folder, True), fs.makeQualified(folder).toString()
+    while listing.hasNext():
+        path = listing.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            found.append(path.toString()[len(root) + 1 :])
+    return found
+
+
+def _move_into_place(spark: SparkSession, table: str, batch_id: int, note: dict) -> None:
+    staged, fs = file_system(spark, f"{table}/{note['staged']}")
+    final, _ = file_system(spark, f"{table}/batch_id={batch_id}")
+    if not fs.exists(final) and not fs.rename(staged, final):
+        raise RuntimeError(f"could not commit batch {batch_id} of {table}")
+    there = set(_files_below(fs, final))
+    for name in note["files"]:
+        if name not in there:
+            target, _ = file_system(spark, f"{table}/batch_id={batch_id}/{name}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(file_system(spark, f"{table}/{note['staged']}/{name}")[0], target):
+                raise RuntimeError(f"could not commit {name} of batch {batch_id} of {table}")
+
+
+def batch_written(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` of ``table`` was written; completes it if a stop left some
+    of its files unmoved."""
+    note = _read_note(spark, table.rstrip("/"), batch_id)
+    if note is not None:
+        _move_into_place(spark, table.rstrip("/"), batch_id, note)
+    return note is not None or path_exists(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
+
+
 def write_batch_once(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already there."""
-    spark = df.sparkSession
-    final = f"{table.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(spark, final):
+    spark, table = df.sparkSession, table.rstrip("/")
+    if batch_written(spark, table, batch_id):
         return
-    tmp = f"{table.rstrip('/')}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(tmp, partitionBy=partition_by)
-    src, fs = _fs(spark, tmp)
-    dst, _ = _fs(spark, final)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit batch {batch_id} of {table}")
+    staged = f"_tmp-{batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table}/{staged}", partitionBy=partition_by)
+    folder, fs = file_system(spark, f"{table}/{staged}")
+    note = {"staged": staged, "files": _files_below(fs, folder)}
+    write_json(spark, f"{table}/_notes/{batch_id}/{uuid.uuid4().hex}.json", note)
+    _move_into_place(spark, table, batch_id, note)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:

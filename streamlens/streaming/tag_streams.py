@@ -21,7 +21,7 @@ from streamlens.functions.time import utc_day
 from streamlens.operators.ordered import ordered_records, sessions, with_running
 from streamlens.operators.tokens import tokenize
 from streamlens.sources.tables import LINE_SCHEMA, read_stream
-from streamlens.streaming.sinks import path_exists, read_batches, read_latest, start, write_batch_once
+from streamlens.streaming.sinks import batch_written, read_batches, read_latest, start, write_batch_once
 
 SESSION_SCHEMA = "word string, session_start timestamp, session_end timestamp, freq bigint"
 SESSION_COLUMNS = ["word", "session_start", "session_end", "freq"]
@@ -90,7 +90,7 @@ def tag_session_stream(
     schema = f"{SESSION_SCHEMA}, change int"
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{output.rstrip('/')}/batch_id={batch_id}"):
+        if batch_written(spark, output, batch_id):
             return
         earlier = F.col("batch_id") < batch_id
         new = save_new_lines(spark, df, seen, batch_id)
@@ -138,7 +138,7 @@ def tag_every_third_stream(
     seen, daily = f"{root}/lines", f"{root}/daily"
 
     def count(df: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{output.rstrip('/')}/batch_id={batch_id}"):
+        if batch_written(spark, output, batch_id):
             return
         new = save_new_lines(spark, df, seen, batch_id)
         since = new.groupBy("word").agg(F.min("day").alias("_day"), F.min("ts").alias("_ts"))
