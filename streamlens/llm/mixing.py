@@ -8,6 +8,7 @@ kept with a probability in proportion to the product of its factors.
 
 from __future__ import annotations
 
+import warnings
 import zlib
 from dataclasses import dataclass
 
@@ -133,7 +134,11 @@ def with_terms(docs: DataFrame, text: str) -> DataFrame:
 
 
 def topic_of(spark: SparkSession, topics: Topics) -> Column:
-    """The topic of a text, given its ``_terms``."""
+    """The topic of a text, given its ``_terms``.
+
+    Spark is told not to evaluate it more than once per row, as it otherwise does for filters
+    on joined columns.
+    """
     shared = spark.sparkContext.broadcast(topics)
 
     @F.pandas_udf("int")
@@ -141,7 +146,12 @@ def topic_of(spark: SparkSession, topics: Topics) -> Column:
         found = [shared.value.of(*_directions(piece), len(piece)) for piece in _pieces(column.to_list())]
         return pd.Series(np.concatenate(found) if found else [], dtype="int32")
 
-    return topic("_terms")
+    return topic.asNondeterministic()("_terms")
+
+
+def _table(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+    """A few rows as a table, made without Python workers."""
+    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows])))
 
 
 def _targets(cells: DataFrame, column: str, given: dict | None) -> DataFrame:
@@ -172,7 +182,7 @@ def rake(cells: DataFrame, targets: dict[str, dict] | None = None) -> DataFrame:
     pairs = [(r.lang, r.topic) for r in cells.select("lang", "topic").distinct().collect()]
     factor = {c: {v: 1.0 if wanted[c].get(v) else 0.0 for v in {p[i] for p in pairs}} for i, c in enumerate(("lang", "topic"))}
     for _ in range(_ROUNDS):
-        table = cells.sparkSession.createDataFrame([(a, b, factor["lang"][a] * factor["topic"][b]) for a, b in pairs] or [("", 0, 0.0)], "lang string, topic int, f double")
+        table = _table(cells.sparkSession, ("lang", "topic", "f"), [(a, b, factor["lang"][a] * factor["topic"][b]) for a, b in pairs] or [("", 0, 0.0)])
         weighted = cells.join(F.broadcast(table), ["lang", "topic"])
         sources = weighted.groupBy("source").agg(F.sum(F.col("tokens") * F.col("f")).alias("mass"))
         weighted = weighted.join(sources, "source").withColumn("weight", F.when(F.col("mass") > 0, F.col("target") * F.col("f") / F.col("mass")).otherwise(0.0))
@@ -193,35 +203,48 @@ def rake(cells: DataFrame, targets: dict[str, dict] | None = None) -> DataFrame:
                 break
         if off < _EXACT:
             break
+    else:
+        warnings.warn(f"weights still moved by {off:.1e} after {_ROUNDS} rounds; some targets may contradict each other", stacklevel=2)
     return weighted.select("source", "lang", "topic", "tokens", "weight")
 
 
-def with_sampling(docs: DataFrame, targets: dict[str, dict] | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``, ``topic``, ``weight``, ``probability`` and ``sampled``.
+def with_sampling(
+    docs: DataFrame, targets: dict[str, dict] | None = None, id_col: str = "doc_id", text: str = "text", size: float | None = None, keep_text: bool = True
+) -> DataFrame:
+    """``docs`` with ``tokens``, ``topic``, ``weight``, ``rate``, ``probability``, ``sampled``
+    and ``copies``.
 
-    Probabilities are in proportion to weights, so the sample can be expected to meet the
-    targets; the group with the largest weight is kept whole. Whether a document is sampled
-    depends on a hash of its id and text alone. A null source or language counts as an empty one; documents
-    without words weigh as much as others of their kind. Columns of ``docs`` with these names
-    are replaced.
+    ``rate`` is how often a document can be expected in the sample, in proportion to its
+    weight, so the sample can be expected to meet the targets. It is scaled to give ``size``
+    times the corpus's tokens; by default it gives as many as is possible without repeating
+    documents. ``copies`` is how often to take this document: the whole part of its rate, and
+    one more by chance for the rest. Groups too small for their share are thus repeated and
+    never thinned out, and large ones are sampled with ``probability``.
+
+    Chance depends on a hash of id and text alone. A null source or language counts as an empty
+    one; documents without words weigh as much as others of their kind. Columns of ``docs``
+    with these names are replaced. Without ``keep_text`` the text is left out.
     """
-    docs = docs.drop("tokens", "topic", "weight", "probability", "sampled")
+    own = ["tokens", "topic", "weight", "rate", "probability", "sampled", "copies"]
+    kept = [c for c in docs.columns if c not in own and (keep_text or c != text)]
     spark = docs.sparkSession
-    kinds = {f"_{c}": F.coalesce(F.col(c), F.lit("")) for c in ("source", "lang")}
-    counted = saved(with_terms(docs.select(F.col(text).alias("_text"), *[k.alias(c) for c, k in kinds.items()]), "_text").drop("_text"), "terms")
-    topics = learn_topics(counted)
-    cells = counted.withColumn("topic", topic_of(spark, topics)).groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
-    weights = saved(rake(saved(cells, "cells"), targets), "weights")
-    full = weights.filter("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
-    weights = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight", F.least(F.lit(1.0), F.col("weight") / full).alias("probability"))
-    measured = with_terms(docs.withColumns(kinds), text).withColumn("topic", topic_of(spark, topics)).drop("_terms")
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.col(text)), F.lit(1 << 53)) / float(1 << 53)
-    out = measured.join(weights, ["_source", "_lang", "topic"], "left").drop("_source", "_lang")
-    return out.withColumn("sampled", chance < F.col("probability"))
-
-
-def mixing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's weight, and whether it is sampled, when large sources, languages and
-    topics give way to small ones."""
-    out = with_sampling(read_table(spark, tables_dir, "documents"))
-    return out.select("doc_id", "source", "lang", "topic", "tokens", "weight", "probability", "sampled")
+    kinds = {f"_{c}": F.coalesce(F.col(c), F.lit("")) for c in ("source", "lang")}
+    counted = saved(with_terms(docs.drop(*own).withColumns({**kinds, "_chance": chance}), text).select(*kept, *kinds, "_chance", "tokens", "_terms"), "terms")
+    topic = topic_of(spark, learn_topics(counted))
+    cells = counted.select("_source", "_lang", "tokens", topic.alias("topic"))
+    cells = saved(cells.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens")), "cells")
+    weights = saved(rake(cells, targets), "weights")
+    largest, tokens = weights.filter("tokens > 0").agg(F.max("weight"), F.sum("tokens")).first()
+    scale = size * (tokens or 0) if size is not None else 1.0 / (largest or 1.0)
+    weights = weights.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight", (F.col("weight") * scale).alias("rate"))
+    out = counted.withColumn("topic", topic).join(weights, ["_source", "_lang", "topic"], "left")
+    out = out.withColumn("copies", (F.floor("rate") + (F.col("_chance") < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
+    return out.withColumns({"probability": F.least(F.lit(1.0), "rate"), "sampled": F.col("copies") > 0}).select(*kept, *own)
+
+
+def mixing_plan(spark: SparkSession, tables_dir: str, size: float = 1.0) -> DataFrame:
+    """How often to take every document when large sources, languages and topics give way to
+    small ones, in a sample of ``size`` times the corpus's tokens."""
+    out = with_sampling(read_table(spark, tables_dir, "documents"), size=size, keep_text=False)
+    return out.select("doc_id", "source", "lang", "topic", "tokens", "weight", "rate", "probability", "sampled", "copies")

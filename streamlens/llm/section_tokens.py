@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 _ROWS = 1 << 16
+#: The tokenizer's splitter overflows on white space of several hundred thousand characters.
+_LONG_SPACE = regex.compile(r"\s{65536,}+")
 
 
 @lru_cache(maxsize=2)
@@ -37,6 +40,20 @@ def load_tokenizer(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+def encode_text(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, also where white space runs on for very long.
+
+    All of such a run but its last character is one word to the splitter, so it is merged on
+    its own; the last character may join what follows.
+    """
+    tokens, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += tokenizer.encode_ordinary(text[start : run.start()]) + tokenizer._encode_single_piece(text[run.start() : end])
+        start = end
+    return tokens + tokenizer.encode_ordinary(text[start:])
+
+
 def section_counts(token_sizes: np.ndarray, section_sizes: np.ndarray) -> np.ndarray:
     """How many tokens belong to each section; both are given as consecutive byte sizes.
 
@@ -77,7 +94,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id",
                 else:
                     widths = np.fromiter((len(line.encode("utf-8", "surrogatepass")) for line in lines), np.int64, len(lines)) + 1
                     widths[-1] -= 1
-                tokens = np.array(tokenizer.encode_ordinary(value), dtype=np.int64)
+                tokens = np.array(encode_text(tokenizer, value), dtype=np.int64)
                 counts = section_counts(sizes[tokens], widths)
                 made.append(pd.DataFrame({id_col: doc, "section": np.arange(len(lines)), "start": np.cumsum(chars) - chars, "n_chars": chars, "n_tokens": counts}))
                 held += len(lines)

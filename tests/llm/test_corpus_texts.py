@@ -6,11 +6,13 @@ import os
 import random
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
+from streamlens.llm import section_tokens
 from streamlens.llm.license_scan import license_spans, with_licenses
 from streamlens.llm.mixing import learn_topics, rake, with_sampling, with_terms
-from streamlens.llm.section_tokens import VOCABULARY, count_section_tokens, load_tokenizer
+from streamlens.llm.section_tokens import VOCABULARY, count_section_tokens, encode_text, load_tokenizer
 from streamlens.llm.toxicity import text_scorer, train_toxicity_model
 
 
@@ -44,6 +46,38 @@ def test_section_tokens_add_up(spark):
     assert not [r for r in rows if r.doc_id == 3]
 
 
+def test_tokens_of_very_long_runs(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
+        tokenizer, sizes = load_tokenizer(f.read())
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", " \t" * 500_000 + "end", "a" * 1_000_000):
+        assert sizes[encode_text(tokenizer, text)].sum() == len(text)
+    monkeypatch.setattr(section_tokens, "_LONG_SPACE", regex.compile(r"\s{3,}+"))
+    rng = random.Random(7)
+    for _ in range(500):
+        text = "".join(rng.choices(["a", " ", "   ", "\n\n", "\n", "x1", "é", "\t"], k=30))
+        assert encode_text(tokenizer, text) == tokenizer.encode_ordinary(text)
+
+
+def test_tokens_belong_to_the_line_that_holds_most_of_them(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
+        ranks = f.read()
+    tokenizer, _ = load_tokenizer(ranks)
+    rng = random.Random(3)
+    texts = {i: "".join(rng.choices(["one", " ", "\n", "\n\n", "  two", "é", "漢字\n", ".\n"], k=25)) for i in range(60)}
+    got: dict[int, dict[int, int]] = {}
+    for r in count_section_tokens(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ranks).collect():
+        got.setdefault(r.doc_id, {})[r.section] = r.n_tokens
+    for i, text in texts.items():
+        line_of = [n for n, line in enumerate(text.split("\n")) for _ in range(len(line.encode()) + 1)][:-1]
+        expected, at = dict.fromkeys(range(text.count("\n") + 1), 0), 0
+        for token in tokenizer.encode_ordinary(text):
+            size = len(tokenizer.decode_single_token_bytes(token))
+            held = line_of[at : at + size]
+            expected[max(sorted(set(held)), key=lambda n: (held.count(n), -n)) if 2 * held.count(held[0]) != size else held[0]] += 1
+            at += size
+        assert {k: v for k, v in got[i].items() if v} == {k: v for k, v in expected.items() if v}
+
+
 def test_toxicity_reaches_unseen_spellings(spark):
     rng = random.Random(6)
     plain = ["stone", "river", "cloud", "window", "paper", "garden", "letter", "morning", "bridge", "candle"]
@@ -89,6 +123,19 @@ def test_sample_meets_the_targets(spark):
         assert {c: k / kept for c, (_, k) in got.items()} == pytest.approx({c: n**0.5 / roots for c, (n, _) in got.items()}, rel=0.01)
 
 
+def test_small_groups_are_repeated_to_reach_their_share(spark):
+    rows = [(i, f"alpha beta gamma delta {i % 7}", "hot" if i < 1990 else "tiny", "en") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    out = with_sampling(docs, {"source": {"hot": 0.6, "tiny": 0.4}}, size=0.5)
+    got = {r.source: r for r in out.groupBy("source").agg(
+        F.sum(F.col("tokens") * F.col("rate")).alias("expected"), F.sum(F.col("tokens") * F.col("copies")).alias("taken"), F.min("copies").alias("least")
+    ).collect()}
+    whole = 0.5 * 5 * 2000
+    assert [got["hot"].expected, got["tiny"].expected] == pytest.approx([0.6 * whole, 0.4 * whole], rel=0.01)
+    assert [got["hot"].taken, got["tiny"].taken] == pytest.approx([0.6 * whole, 0.4 * whole], rel=0.1)
+    assert got["tiny"].least > 1 and "text" not in with_sampling(docs, keep_text=False).columns
+
+
 def test_sampling_odd_rows(spark):
     rows = [(i, f"alpha beta gamma {i} " * 5, "big" if i % 4 else "small", "en") for i in range(400)] + [(None, None, None, None), (1, "", "big", "en")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, lang string, weight int")
