@@ -49,9 +49,10 @@ def blot_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which large sources, languages and topics give way to small ones; with
-    each document's tokens, topic, weight and probability."""
-    return with_sampling(docs).filter("sampled").drop("sampled")
+    """A sample in which large sources, languages and topics give way to small ones, with as
+    many tokens as there were. ``copies`` says how often to take each document, next to its
+    tokens, topic, weight and the rate behind it."""
+    return with_sampling(docs, size=1.0).filter("copies > 0").drop("sampled", "probability")
 
 
 STAGES = [
