@@ -2,40 +2,35 @@
 
 Every run of ``GRAM`` words of a text is hashed and joined to the places where known phrases
 and notices have the same run. Matches of one template that lie on one diagonal (text place
-minus template place) support one alignment; votes are counted per diagonal, neighbouring
-diagonals are merged so that inserted or missing words do not split a notice, and a span is
-reported once enough of the template's runs are confirmed in it. All of it is DataFrame work.
+minus template place) support one alignment. Votes are counted per diagonal, and neighbouring
+diagonals are merged so that inserted or missing words do not split a notice. Each span is then
+verified: its matches must stand in the template's order, close together, and cover most of it.
+All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .license_texts import NAMES, NOTICES, exact_phrases
 
-GRAM = 2
+#: Words of a run by which notices are found; names are shorter and found by ``NAME_GRAM``.
+GRAM = 4
+NAME_GRAM = 2
 #: Neighbouring diagonals of one notice lie at most this far apart.
 DRIFT = 3
-#: Share of a notice's word runs that must be found.
+#: Matching runs of one span start at most this many words apart.
+GAP = 12
+#: A span needs this many matching words, and they must make up this share of it.
+NOTICE_WORDS = 16
 NOTICE_SHARE = 0.6
-
-#: Names of licences, which must occur word for word, and their labels.
-NAMES = {
-    "mit license": "mit",
-    "apache license": "apache",
-    "general public license": "gpl",
-}
-
-#: Opening words of standard licence notices, which may be slightly altered, and their labels.
-NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance": "apache",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
-}
+#: Licences share some wording, so this many of a span's runs must be of one licence only.
+OWN_RUNS = 4
 
 
 def words_of(text: Column) -> Column:
@@ -45,56 +40,89 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
-def _templates(spark: SparkSession) -> DataFrame:
-    """One row per word run of each name and notice: about a hundred rows in all."""
-    rows = []
-    for k, (phrase, label) in enumerate([*NAMES.items(), *NOTICES.items()]):
-        words = phrase.split()
-        runs = len(words) - GRAM + 1
-        rows += [(" ".join(words[i : i + GRAM]), k, i, runs, label, k < len(NAMES)) for i in range(runs)]
-    table = spark.createDataFrame(rows, "run string, template int, place int, runs int, label string, is_name boolean")
-    return table.withColumn("hash", F.xxhash64("run"))
-
-
-def license_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Places in ``docs`` where a licence is named or a licence notice stands.
-
-    Returns one row per place: the id, ``label``, ``is_name``, the ``first`` and ``last`` word
-    of the place (from 0), and ``share``, the share of the template's word runs found there.
-    A name needs all its runs on one diagonal, a notice ``NOTICE_SHARE`` of them on diagonals
-    at most ``DRIFT`` apart. Texts that are null, empty or without words have no places; rows
-    that share an id are taken as one document holding both texts' matches.
+def _runs(words: Column) -> Column:
+    """The run of up to ``GRAM`` words from each word but the last; those at the end are shorter."""
+    run = lambda i: F.concat_ws(" ", *[F.get(words, i + k) for k in range(GRAM)])
+    return F.when(F.size(words) >= NAME_GRAM, F.transform(F.sequence(F.lit(0), F.size(words) - NAME_GRAM), run))
+
+
+def _templates(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per full word run of each exact phrase and notice, about two thousand with the
+    given texts. The template numbers below ``len(NAMES)`` are left to the names."""
+    texts = [(label, text, True) for label, text in exact_phrases()] + [(label, text, False) for label, text in notices]
+    rows = json.dumps([{"template": k, "label": label, "text": text, "exact": exact} for k, (label, text, exact) in enumerate(texts, len(NAMES))])
+    table = spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<template int, label string, text string, exact boolean>>")))
+    table = table.withColumn("words", words_of(F.col("text"))).withColumn("size", F.size("words"))
+    table = table.select("template", "label", "exact", "size", F.posexplode(_runs(F.col("words"))).alias("place", "run"))
+    table = table.filter(F.col("place") <= F.col("size") - GRAM)
+    labels = table.groupBy("run").agg((F.count_distinct("label") == 1).alias("own"))
+    return table.join(labels, "run").withColumn("hash", F.xxhash64("run"))
+
+
+def _name_places() -> tuple[list[str], Column]:
+    """The word pairs that names consist of, and their places as an array of votes."""
+    votes, pairs = [], []
+    for k, (name, label) in enumerate(NAMES.items()):
+        words = name.split()
+        for i in range(len(words) - NAME_GRAM + 1):
+            pairs.append(" ".join(words[i : i + NAME_GRAM]))
+            fields = {"pair": pairs[-1], "template": k, "label": label, "exact": True, "size": len(words), "place": i, "own": True}
+            votes.append(F.struct(*[F.lit(v).alias(c) for c, v in fields.items()]))
+    return pairs, F.array(*votes)
+
+
+def license_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+    """Places in ``docs`` where a licence is named or a licence notice, or part of one, stands.
+
+    ``notices`` are pairs of a label and a text, such as whole licences of one's own. Returns
+    one row per place: the id, ``label``, ``is_name`` (one of ``NAMES``), the ``first`` and
+    ``last`` word of the place (from 0), and ``share``, the share of its words that match.
+    Names and other exact phrases need all their runs on one diagonal. A stretch of a notice
+    needs ``NOTICE_WORDS`` matching words that make up ``NOTICE_SHARE`` of it, in order, with no
+    gap of ``GAP`` words, and not all found in other licences too. Texts that are null, empty or without words have no places; rows that share an
+    id are taken as one document holding both texts' matches.
     """
-    run = F.transform(F.sequence(F.lit(0), F.size("words") - GRAM), lambda i: F.concat_ws(" ", *[F.get("words", i + k) for k in range(GRAM)]))
-    runs = docs.select(F.col(id_col).alias("id"), words_of(F.col(text)).alias("words")).filter(F.size("words") >= GRAM)
-    runs = runs.select("id", F.posexplode(run).alias("at", "text_run")).withColumn("hash", F.xxhash64("text_run"))
-    votes = runs.join(F.broadcast(_templates(docs.sparkSession)), "hash").filter(F.col("run") == F.col("text_run"))
-    votes = votes.withColumn("diagonal", F.col("at") - F.col("place"))
-
-    names = votes.filter("is_name").groupBy("id", "template", "label", "runs", "diagonal").agg(F.count_distinct("place").alias("found"))
-    names = names.filter("found = runs").select(
-        "id", "label", F.lit(True).alias("is_name"), F.col("diagonal").alias("first"), (F.col("diagonal") + F.col("runs") + GRAM - 2).alias("last"), F.lit(1.0).alias("share")
-    )
-
-    # A notice's diagonals are counted first, so a text repeating a notice stays small.
-    diagonals = votes.filter("NOT is_name").groupBy("id", "template", "label", "runs", "diagonal").agg(
-        F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
+    words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text)).alias("words"))
+    runs = words.select("id", F.posexplode(_runs(F.col("words"))).alias("at", "text_run")).withColumn("text_hash", F.xxhash64("text_run"))
+    pairs, name_places = _name_places()
+    pair = F.substring_index("text_run", " ", NAME_GRAM)
+    same = (F.col("text_hash") == F.col("hash")) & (F.col("text_run") == F.col("run"))
+    found = runs.join(F.broadcast(_templates(docs.sparkSession, notices)), same, "left").filter(F.col("template").isNotNull() | pair.isin(pairs))
+    fields = ["template", "label", "exact", "size", "place", "own"]
+    named = F.transform(F.filter(name_places, lambda v: v["pair"] == pair), lambda v: F.struct(*[v[c].alias(c) for c in fields]))
+    noticed = F.filter(F.array(F.struct(*fields)), lambda v: v["template"].isNotNull())
+    votes = found.select("id", "at", F.inline(F.concat(named, noticed)))
+
+    # Votes are counted per diagonal first. A diagonal holds each place of its template once.
+    kind = ["id", "template", "label", "exact", "size"]
+    diagonals = votes.groupBy(*kind, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set(F.struct("place", "own")).alias("places"))
     beside = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.when(F.col("diagonal") - F.lag("diagonal").over(beside) <= DRIFT, 0).otherwise(1)
-    notices = diagonals.withColumn("apart", apart).withColumn("group", F.sum("apart").over(beside))
-    notices = notices.groupBy("id", "template", "label", "runs", "group").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    share = F.col("found") / F.col("runs")
-    notices = notices.filter(share >= NOTICE_SHARE).select("id", "label", F.lit(False).alias("is_name"), "first", (F.col("last") + GRAM - 1).alias("last"), share.alias("share"))
-    return names.unionByName(notices).withColumnRenamed("id", id_col)
+    near = ~F.col("exact") & (F.col("diagonal") - F.lag("diagonal").over(beside) <= DRIFT)
+    merged = diagonals.withColumn("apart", F.when(near, 0).otherwise(1)).withColumn("group", F.sum("apart").over(beside))
+
+    # Within merged diagonals, a match that goes back in the template or comes late starts a new span.
+    matches = merged.select(*kind, "group", "diagonal", F.inline("places")).withColumn("at", F.col("diagonal") + F.col("place"))
+    inside = Window.partitionBy("id", "template", "group").orderBy("at", "place")
+    matches = matches.withColumns({"step": F.col("at") - F.lag("at").over(inside), "moved": F.col("place") - F.lag("place").over(inside)})
+    matches = matches.withColumn("follows", F.coalesce(F.col("step").between(1, GAP) & F.col("moved").between(1, GAP), F.lit(False)))
+    matches = matches.withColumn("span", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(inside))
+    is_name = F.col("template") < len(NAMES)
+    gram = F.when(is_name, NAME_GRAM).otherwise(GRAM)
+    new_words = F.when(F.col("follows"), F.least("step", "moved", gram)).otherwise(gram)
+    reach = lambda c: F.max(c) - F.min(c)
+    spans = matches.groupBy(*kind, "group", "span").agg(
+        F.count_if("own").alias("own"), F.sum(new_words).alias("matching"), F.greatest(reach("at"), reach("place")).alias("reach"),
+        F.count(F.lit(1)).alias("runs"), F.min("at").alias("first"), F.max("at").alias("final"),
+    ).withColumn("share", F.col("matching") / (F.col("reach") + gram))
+    stretch = (F.col("own") >= OWN_RUNS) & (F.col("matching") >= NOTICE_WORDS) & (F.col("share") >= NOTICE_SHARE)
+    spans = spans.filter(F.when(F.col("exact"), F.col("runs") == F.col("size") - gram + 1).otherwise(stretch))
+    return spans.select(F.col("id").alias(id_col), "label", is_name.alias("is_name"), "first", (F.col("final") + gram - 1).alias("last"), "share")
 
 
 def with_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_words``, how often licences are named (``n_base``),
-    the first words of the first and last such place, the labels of names alone and of names
-    and notices together (sorted, comma-joined), and ``score``, the best share found."""
+    the first words of the first and last such place, the labels of names alone and of all
+    places together (sorted, comma-joined), and ``score``, the best share found."""
     spans = license_spans(docs, id_col, text)
     listed = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = spans.groupBy(id_col).agg(
