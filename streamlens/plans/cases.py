@@ -14,7 +14,7 @@ from streamlens.operators.lookup import sized_for_broadcast
 from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, with_running
 from streamlens.operators.records import one_per_seq
 from streamlens.sources.tables import read_transactions
-from streamlens.streaming.paths import checkpointed
+from streamlens.streaming.paths import checkpointed, delivered
 
 BEFORE_SECONDS = 86_400
 AFTER_SECONDS = 3_600
@@ -22,14 +22,6 @@ AFTER_SECONDS = 3_600
 BANDS = 100
 
 
-def _delivered(df: DataFrame, output: str | None) -> DataFrame:
-    """``df``, written to the new folder ``output`` and read back if one is given."""
-    if output is None:
-        return df
-    df.write.mode("errorifexists").parquet(output)
-    return df.sparkSession.read.parquet(output)
-
-
 def case_files(txns: DataFrame, before_seconds: int = BEFORE_SECONDS, after_seconds: int = AFTER_SECONDS, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Every fraud alert with what its account did shortly before and after it.
 
@@ -62,7 +54,7 @@ def case_files(txns: DataFrame, before_seconds: int = BEFORE_SECONDS, after_seco
 
 def alert_case_file(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Each small-then-large alert with the account's records of the day before and the hour after it."""
-    return _delivered(case_files(read_transactions(spark, tables_dir)), output)
+    return delivered(case_files(read_transactions(spark, tables_dir)), output)
 
 
 def exact_medians(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -90,7 +82,7 @@ def unusual_amounts(spark: SparkSession, tables_dir: str, output: str | None = N
     """Every transaction with its account's usual amount, and how many times that it is."""
     txns = one_per_seq(read_transactions(spark, tables_dir))
     scored = txns.join(sized_for_broadcast(exact_medians(txns, "account_id", "amount")), "account_id", "left")
-    return _delivered(scored.select("seq", "account_id", "ts", "amount", "usual", (F.col("amount") / F.col("usual")).alias("times_usual")), output)
+    return delivered(scored.select("seq", "account_id", "ts", "amount", "usual", (F.col("amount") / F.col("usual")).alias("times_usual")), output)
 
 
 ALERT_CASE_FILE_SQL = f"""

@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.text import WHITE_SPACE, nfc_lower
 from streamlens.functions.time import seconds_between
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, ordered_records, running_total_every, sessions
 from streamlens.operators.ranking import rank_within
 from streamlens.operators.records import not_null, one_per_seq
+from streamlens.operators.related import SHORT_SET, most_related
 from streamlens.operators.tokens import tokenize
 from streamlens.operators.windows import windowed_count
+from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
-from streamlens.streaming.paths import checkpointed, fresh_dir
+from streamlens.streaming.paths import checkpointed, delivered, fresh_dir
 
 TABLE = "tag_lines"
 SESSION_GAP_SECONDS = 5
@@ -80,6 +83,18 @@ def hourly_top_tags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return rank_within(counts, ["window_start"], "freq", "word", k).select("window_start", "rank", "word", "freq")
 
 
+def related_tags(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 5, short: int = SHORT_SET) -> DataFrame:
+    """The ``k`` tags that each tag shares its lines with most: tag, rank, related, together, similarity.
+
+    Here tags are compared without surrounding white space, in composed form and lower case.
+    """
+    ship_to_executors(spark)
+    records = tag_records(spark, tables_dir, "line").select("seq", F.split(nfc_lower("line"), ",").alias("tags"))
+    trimmed = F.transform("tags", lambda t: F.btrim(t, F.lit(WHITE_SPACE)))
+    lines = records.select("seq", F.array_distinct(F.filter(trimmed, lambda t: t != "")).alias("tags"))
+    return delivered(most_related(lines, "tags", "tag", k, short), output)
+
+
 def _with_watermark(spark: SparkSession, tables_dir: str, delay_seconds: float) -> DataFrame:
     rows = not_null(read_line_table(spark, tables_dir, TABLE), "ts", "line")
     return with_arrival_watermark(rows, delay_seconds, dedup=True)
@@ -178,3 +193,18 @@ SELECT window_start, rank, word, freq FROM (
   GROUP BY 1, 2, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT))
 WHERE rank <= 10
 """
+
+_FOLDED_TAGS = f"""
+SELECT DISTINCT seq, trim(tag, '{WHITE_SPACE}') AS tag
+FROM (SELECT seq, unnest(string_split(lower(nfc_normalize(line)), ',')) AS tag FROM ({_REC}) WHERE line IS NOT NULL)
+WHERE trim(tag, '{WHITE_SPACE}') <> ''
+"""
+
+RELATED_TAGS_SQL = f"""
+WITH t AS MATERIALIZED ({_FOLDED_TAGS}),
+     n AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+     p AS (SELECT a.tag, b.tag AS related, count(*) AS together FROM t a JOIN t b ON a.seq = b.seq AND a.tag <> b.tag GROUP BY ALL),
+     s AS (SELECT p.*, together / (x.n + y.n - together) AS similarity FROM p JOIN n x ON x.tag = p.tag JOIN n y ON y.tag = p.related)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related) AS INTEGER) AS rank, related, together, similarity
+FROM s QUALIFY rank <= 5
+"""

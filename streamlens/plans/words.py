@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.functions.text import WHITE_SPACE, nfc_lower, split_tokens
+from streamlens.functions.text import WHITE_SPACE, nfc_lower, split_tokens, whitespace_tokens
 from streamlens.functions.time import hour_start
 from streamlens.operators.lookup import sized_for_broadcast
 from streamlens.operators.metrics import write_counted
@@ -24,7 +24,7 @@ from streamlens.operators.tokens import tokenize, tokenize_whitespace
 from streamlens.operators.windows import windowed_count
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
-from streamlens.streaming.paths import fresh_dir
+from streamlens.streaming.paths import checkpointed, delivered, fresh_dir
 from streamlens.streaming.sinks import write_text
 
 TABLE = "word_lines"
@@ -108,6 +108,23 @@ def word_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def next_words(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+    """The ``k`` words that most often stand directly after each word: word, rank, next_word, freq, share.
+
+    Words are compared as in :func:`case_folded_word_totals`. Pairs are counted as written
+    first, so that only different ones are folded.
+    """
+    ship_to_executors(spark)
+    words = word_records(spark, tables_dir, "line").select(whitespace_tokens("line").alias("words")).filter(F.size("words") > 1)
+    pair = lambda w, i: F.struct(w.alias("word"), F.get("words", i + 1).alias("next_word"))
+    written = words.select(F.inline(F.transform(F.slice("words", 1, F.size("words") - 1), pair))).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("freq"))
+    folded = written.select(nfc_lower("word").alias("word"), nfc_lower("next_word").alias("next_word"), "freq")
+    counts = checkpointed(folded.groupBy("word", "next_word").agg(F.sum("freq").alias("freq")))
+    totals = counts.groupBy("word").agg(F.sum("freq").alias("followed"))
+    best = rank_within(counts, ["word"], "freq", "next_word", k).join(totals, "word")
+    return delivered(best.select("word", "rank", "next_word", "freq", (F.col("freq") / F.col("followed")).alias("share")), output)
+
+
 def case_folded_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts after splitting on any Unicode white space and folding to NFC lower case."""
     ship_to_executors(spark)
@@ -281,4 +298,13 @@ SELECT word, count(*) AS freq FROM (
 WHERE word <> '' GROUP BY word
 """
 
+NEXT_WORDS_SQL = f"""
+WITH l AS (SELECT list_filter(regexp_split_to_array(lower(nfc_normalize(line)), '{_WS_CLASS}+'), lambda w: w <> '') AS w FROM ({_RECORDS}) WHERE line IS NOT NULL),
+     p AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM l WHERE len(w) > 1),
+     c AS (SELECT word, next_word, count(*) AS freq FROM p GROUP BY ALL)
+SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY freq DESC, next_word) AS INTEGER) AS rank, next_word, freq,
+       freq / sum(freq) OVER (PARTITION BY word) AS share
+FROM c QUALIFY rank <= 3
+"""
+
 COUNTED_TEXT_EXPORT_SQL = "SELECT count(*) AS rows_written FROM word_lines"

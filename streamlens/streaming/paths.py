@@ -35,3 +35,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     cut; for results that feed more than one output."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def delivered(df: DataFrame, output: str | None) -> DataFrame:
+    """``df``, written to the new folder ``output`` and read back if one is given."""
+    if output is None:
+        return df
+    df.write.mode("errorifexists").parquet(output)
+    return df.sparkSession.read.parquet(output)
