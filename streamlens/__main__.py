@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from streamlens.plans import ages, arrivals, numbers, tags, txns, words
+from streamlens.plans import activity, ages, arrivals, cases, numbers, tags, txns, words
 
-MODULES = (words, tags, numbers, txns, ages, arrivals)
+MODULES = (words, tags, numbers, txns, cases, activity, ages, arrivals)
 
 
 def batch_jobs() -> dict[str, object]:
