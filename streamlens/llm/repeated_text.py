@@ -213,14 +213,15 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame
 
 def _spans(rows: np.ndarray) -> pd.DataFrame:
     start = rows["start"].astype(np.int64)
-    return _joined(rows["doc"], start, start + rows["runs"] + MATCH - 1).assign(key=None)
+    return _joined(rows["doc"], start, start + rows["runs"] + MATCH - 1).assign(key=0, edge=False)
 
 
 def _edges(rows: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"doc": rows["doc"], "start": rows["start"].astype(np.int64), "size": rows["runs"].astype(np.int64) + MATCH - 1, "key": rows["key"].view(np.int64)})
+    return pd.DataFrame({"doc": rows["doc"], "start": rows["start"].astype(np.int64), "size": rows["runs"].astype(np.int64) + MATCH - 1, "key": rows["key"].view(np.int64), "edge": True})
 
 
-_FOUND = "doc long, start long, size long, key long"
+#: Numbers are never null here: pandas would hold a column with nulls as floats, which round.
+_FOUND = "doc long, start long, size long, key long, edge boolean"
 
 
 def _pack(rows: np.ndarray) -> bytes:
@@ -245,7 +246,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _compared(texts: DataFrame, buckets: int) -> DataFrame:
-    """Spans settled by comparing segments (null ``key``), and edges left to compare.
+    """Spans settled by comparing segments, and edges left to compare (``edge``), with their key.
 
     Tasks first compare the segments they read, and send on one document's per key, so no
     key fills a task however many documents share it.
@@ -265,7 +266,7 @@ def _compared(texts: DataFrame, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             packed = [(b, _pack(sent[order[ends[b] : ends[b + 1]]])) for b in range(buckets) if ends[b] < ends[b + 1]]
-            yield pd.DataFrame(packed, columns=["bucket", "rows"]).assign(doc=None, start=None, size=None, key=None)
+            yield pd.DataFrame(packed, columns=["bucket", "rows"]).assign(doc=0, start=0, size=0, key=0, edge=False)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, held = None, []
@@ -276,7 +277,7 @@ def _compared(texts: DataFrame, buckets: int) -> DataFrame:
 
         for rows in batches:
             packed = rows["rows"].notna()
-            yield rows.loc[~packed, ["doc", "start", "size", "key"]]
+            yield rows.loc[~packed, ["doc", "start", "size", "key", "edge"]]
             for b, data in zip(rows.bucket[packed], rows["rows"][packed]):
                 if b != bucket and held:
                     yield results()
@@ -325,8 +326,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     texts = texts.filter(F.col("doc").isNotNull() & (F.octet_length("text") >= MATCH))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = saved(_compared(texts, max(1, -(-total // BUCKET_TEXT))), "segments")
-    edges = found.filter("key IS NOT NULL").distinct()
-    return found.filter("key IS NULL").drop("key").unionAll(_edge_spans(texts, edges))
+    edges = found.filter("edge").drop("edge").distinct()
+    return found.filter("NOT edge").drop("key", "edge").unionAll(_edge_spans(texts, edges))
 
 
 def with_repeats_removed(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -44,6 +44,15 @@ def test_removal_matches_definition(spark, monkeypatch, busy):
     assert got == plain_removal(docs)
 
 
+def test_wide_ids_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BUCKET_EDGES", 1024)
+    monkeypatch.setattr(repeated_text, "BUCKET_TEXT", 4096)
+    docs = {(1 << 60) + k: t for k, t in sample_docs().items()}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in with_repeats_removed(df).collect()}
+    assert got == plain_removal(docs)
+
+
 def test_odd_rows(spark):
     text = "the same sentence, long enough to be noticed when it is repeated"
     df = spark.createDataFrame([(2, text), (2, text), (None, text), (3, text)], "doc_id long, text string")
