@@ -5,20 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task holds after a shuffle by key, on average.
+TASK_ROWS = 200_000
+
+
+def dealt_by(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """Partition rows by ``keys`` into as many tasks as there is work for, so that a task
+    needs no more memory when the table grows. ``rows`` spares counting ``df``."""
+    rows = df.count() if rows is None else rows
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *keys)
+
 
 def one_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Keep one row per ``seq``.
 
     Feeds replay records, and rows sharing a ``seq`` are identical copies, so dropping
     whole-row duplicates is the same as keeping one row per ``seq``. Whole-row keys let
-    Spark use a hash aggregate with a map-side partial step (keeping ``first()`` of a
-    string column would force a sort-based one); copies that sit close together in a file
-    are dropped before the shuffle, and the shuffle has no hot key because ``seq`` is
-    unique per record. ``seq`` names the column the copies share, for readers.
+    Spark use a hash aggregate (keeping ``first()`` of a string column would force a
+    sort-based one). Rows are dealt out by ``seq`` first: nearly all are different, so
+    looking for copies before the shuffle would only hold whole input files in memory. The
+    shuffle has no hot key because ``seq`` is unique per record.
     """
     if seq not in df.columns:
         raise ValueError(f"no column {seq}")
-    return df.distinct()
+    return dealt_by(df, seq).distinct()
 
 
 def not_null(df: DataFrame, *cols: str) -> DataFrame:
