@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.records import dealt_by
+
 DEFAULT_CHUNK = 50_000
 GROUP_CHUNKS = 1024
 
@@ -44,7 +46,7 @@ def with_arrival_watermark(
     x = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
     if dedup:
         # Copies are whole-row equal, so a whole-row distinct (a hash aggregate) drops them.
-        x = x.repartition("_chunk").distinct()
+        x = dealt_by(x, "_chunk").distinct()
     within = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_max", F.max(ts).over(within))
     summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max")).withColumn("_group", F.floor(F.col("_chunk") / F.lit(group_chunks)))
