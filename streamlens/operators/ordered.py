@@ -24,9 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.operators.records import dealt_by
+
 PART = "_part"
 HOT = "_hot"
-DEFAULT_TARGET_ROWS = 2_000_000
+DEFAULT_TARGET_ROWS = 500_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -50,16 +52,22 @@ class OrderedRecords:
         return OrderedRecords(df, self.keys, self.order, self.split, self.buckets)
 
 
-def _overfull(df: DataFrame, group: list[str], ts: str, target_rows: int, above: int) -> DataFrame:
+def _overfull(df: DataFrame, group: list[str], ts: str, target_rows: int, above: int) -> tuple[DataFrame, int, int, int]:
     """Groups of more than ``above`` rows with different ``ts``, each with its first time
-    ``_t0``, the width ``_w`` of its new buckets in microseconds and their number ``_k``."""
+    ``_t0``, the width ``_w`` of its new buckets in microseconds and their number ``_k``; then
+    the number of these groups, of their new buckets, and of all rows."""
     at = F.unix_micros(F.col(ts))
     stats = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min(at).alias("_t0"), F.max(at).alias("_t1"))
     span = F.col("_t1") - F.col("_t0") + 1
     width = F.greatest(F.lit(1), F.floor(span.cast("double") * F.lit(target_rows) / F.col("_n"))).cast("bigint")
-    full = stats.filter((F.col("_n") > above) & (F.col("_t1") > F.col("_t0"))).withColumn("_w", width)
-    full = full.select(*group, "_t0", "_w", F.ceil(span / F.col("_w")).alias("_k"))
-    return full.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else full
+    stats = stats.withColumn("_full", (F.col("_n") > above) & (F.col("_t1") > F.col("_t0")))
+    # All other groups become one row, which only keeps count of their rows.
+    named = [F.when(F.col("_full"), F.col(c)).alias(c) for c in group]
+    stats = stats.groupBy(*named, "_full").agg(F.sum("_n").alias("_n"), F.min("_t0").alias("_t0"), F.max("_t1").alias("_t1"))
+    stats = stats.withColumn("_w", width).withColumn("_k", F.when(F.col("_full"), F.ceil(span / F.col("_w"))))
+    stats = stats.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else stats
+    counts = stats.agg(F.count_if("_full"), F.sum("_k"), F.sum("_n")).first()
+    return stats.filter("_full").select(*group, "_t0", "_w", "_k"), *(int(c or 0) for c in counts)
 
 
 def _cut(df: DataFrame, full: DataFrame, n_full: int, group: list[str], ts: str) -> DataFrame:
@@ -86,23 +94,21 @@ def ordered_records(
     known before it is broadcast.
     """
     ts = order[0]
-    full = _overfull(df, keys, ts, target_rows, target_rows)
-    n_full, buckets = full.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
+    full, n_full, buckets, rows = _overfull(df, keys, ts, target_rows, target_rows)
     if n_full == 0:
-        out = df.repartition(*keys)
+        out = dealt_by(df, *keys, rows=rows)
         if dedup_on:
             out = out.dropDuplicates([*keys, *dedup_on])
         return OrderedRecords(out.withColumn(PART, F.lit(0).cast("bigint")), list(keys), list(order), False)
     parted, group = df.withColumn(PART, F.lit(0).cast("bigint")).withColumn(HOT, F.lit(False)), list(keys)
     while n_full:
         parted, group = _cut(parted, full, n_full, group, ts), [*keys, PART]
-        full = _overfull(parted.filter(HOT), group, ts, target_rows, 2 * target_rows)
-        n_full, more = full.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
+        full, n_full, more, _ = _overfull(parted.filter(HOT), group, ts, target_rows, 2 * target_rows)
         buckets += more
-    out = parted.repartition(*keys, PART)
+    out = dealt_by(parted, *keys, PART, rows=rows)
     if dedup_on:
         out = out.dropDuplicates([*keys, PART, *dedup_on])
-    return OrderedRecords(out, list(keys), list(order), True, int(buckets))
+    return OrderedRecords(out, list(keys), list(order), True, buckets)
 
 
 def _join_summaries(recs: OrderedRecords, local: DataFrame, summaries: DataFrame) -> DataFrame:

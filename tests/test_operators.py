@@ -11,11 +11,13 @@ from streamlens.operators import (
     classify_amounts,
     latest_by_key,
     lookup,
+    one_per_seq,
     ordered_records,
     parse_ints,
     rank_report,
     rank_in_parts,
     rank_within,
+    records,
     session_agg,
     small_then_large,
     tokenize,
@@ -239,7 +241,7 @@ def test_parse_ints_error_modes(spark):
 def test_a_key_spanning_a_year_is_cut_into_even_buckets(spark):
     rows = spark.range(2_200_000).selectExpr("1L AS k", "id AS seq", "timestamp_micros(1700000000000000 + id * 14000000) AS ts")
     recs = ordered_records(rows, ["k"], dedup_on=None)
-    assert sorted(r["count"] for r in recs.df.groupBy("_part").count().collect()) == [200_000, 2_000_000]
+    assert sorted(r["count"] for r in recs.df.groupBy("_part").count().collect()) == [200_000, *[500_000] * 4]
 
 
 def test_a_bursty_key_is_cut_by_its_rows(spark):
@@ -252,3 +254,12 @@ def test_a_bursty_key_is_cut_by_its_rows(spark):
     assert with_running(recs, {}).filter("position != seq + 1").count() == 0
     assert with_previous(recs, ["seq"]).filter("seq > 0 AND prev.seq IS DISTINCT FROM seq - 1").count() == 0
 
+
+def test_tasks_hold_no_more_rows_when_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_ROWS", 100)
+    rows = spark.range(20_000).selectExpr("id AS seq", "id % 4000 AS k", "timestamp_seconds(id) AS ts")
+    largest = lambda df: df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest(one_per_seq(rows)) < 200
+    assert largest(ordered_records(rows, ["k"]).df) < 200
+    assert largest(ordered_records(rows, ["k"], target_rows=4).df) < 200
+    assert largest(with_arrival_watermark(rows, 0, chunk=10, dedup=True)) < 250
