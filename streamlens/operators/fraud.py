@@ -29,14 +29,16 @@ def classify_amounts(df: DataFrame, amount: str = "amount", small_below: float =
     return df.withColumn("is_small", is_small(amount, small_below)).withColumn("is_large", is_large(amount, large_above))
 
 
-def with_predecessor(txns: DataFrame, account: str = "account_id", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def with_predecessor(
+    txns: DataFrame, account: str = "account_id", target_rows: int = DEFAULT_TARGET_ROWS, order: tuple[str, ...] = ("ts", "seq")
+) -> DataFrame:
     """Deduplicate transactions by ``seq`` and attach ``prev``: the ``(seq, ts, amount)``
-    of the account's directly preceding record in ``(ts, seq)`` order.
+    of the account's directly preceding record in ``order``.
 
     Rows with a null ``ts`` are ignored. Hot accounts are split by time so no task
     holds a whole account (see :mod:`streamlens.operators.ordered`).
     """
-    recs = ordered_records(txns.filter(F.col("ts").isNotNull()), [account], target_rows=target_rows)
+    recs = ordered_records(txns.filter(F.col("ts").isNotNull()), [account], order, target_rows=target_rows)
     return with_previous(recs, ["seq", "ts", "amount"]).drop(PART, HOT)
 
 

@@ -52,11 +52,16 @@ class OrderedRecords:
         return OrderedRecords(df, self.keys, self.order, self.split, self.buckets)
 
 
+def _place(df: DataFrame, first: str) -> Column:
+    """Where a row stands in the order: microseconds of a timestamp, or a whole number itself."""
+    return F.col(first) if dict(df.dtypes)[first] == "bigint" else F.unix_micros(F.col(first))
+
+
 def _overfull(df: DataFrame, group: list[str], ts: str, target_rows: int, above: int) -> tuple[DataFrame, int, int, int]:
     """Groups of more than ``above`` rows with different ``ts``, each with its first time
     ``_t0``, the width ``_w`` of its new buckets in microseconds and their number ``_k``; then
     the number of these groups, of their new buckets, and of all rows."""
-    at = F.unix_micros(F.col(ts))
+    at = _place(df, ts)
     stats = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.min(at).alias("_t0"), F.max(at).alias("_t1"))
     span = F.col("_t1") - F.col("_t0") + 1
     width = F.greatest(F.lit(1), F.floor(span.cast("double") * F.lit(target_rows) / F.col("_n"))).cast("bigint")
@@ -73,7 +78,7 @@ def _overfull(df: DataFrame, group: list[str], ts: str, target_rows: int, above:
 def _cut(df: DataFrame, full: DataFrame, n_full: int, group: list[str], ts: str) -> DataFrame:
     """Rows of the ``full`` groups get the start of their new bucket as :data:`PART`."""
     side = F.broadcast(full) if n_full <= MAX_BROADCAST_ROWS else full
-    start = F.col("_t0") + F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_w")).cast("bigint") * F.col("_w")
+    start = F.col("_t0") + F.floor((_place(df, ts) - F.col("_t0")) / F.col("_w")).cast("bigint") * F.col("_w")
     out = df.join(side.drop("_k"), group, "left")
     return out.withColumn(HOT, F.col(HOT) | F.col("_w").isNotNull()).withColumn(PART, F.coalesce(start, F.col(PART))).drop("_t0", "_w")
 
@@ -85,10 +90,10 @@ def ordered_records(
     dedup_on: tuple[str, ...] | None = ("seq",),
     target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> OrderedRecords:
-    """Partition rows for scans per ``keys`` in ``order`` (its first column is the
-    timestamp), dropping rows that share ``dedup_on`` (replayed records) on the way.
+    """Partition rows for scans per ``keys`` in ``order`` (its first column is a
+    timestamp or a bigint), dropping rows that share ``dedup_on`` (replayed records) on the way.
 
-    ``df`` must have no null timestamp. One shuffle, by ``(keys, bucket)``, serves the
+    The first column of ``order`` must have no nulls. One shuffle, by ``(keys, bucket)``, serves the
     dedup, the scans and the bucket summaries. The small table of hot keys is
     checkpointed to the shared checkpoint folder, so it is computed once and its size is
     known before it is broadcast.

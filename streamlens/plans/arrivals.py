@@ -47,14 +47,14 @@ def live_alert_audit(spark: SparkSession, tables_dir: str, output: str | None =
     true time order: account_id, seq, ts, amount, live_small_seq, final_small_seq, verdict
     (same, changed, false or missed). Written to ``output`` when given.
 
-    The live detector's clock is the newest ``ts`` that has arrived; it never runs backwards,
-    so ordering by it and ``seq`` is the arrival order.
+    The live detector's clock is the newest ``ts`` that has arrived. It stands still while only
+    older records arrive, so busy accounts are split by ``seq``, the arrival order itself.
     """
     rows = not_null(read_transactions(spark, tables_dir), "ts")
     arrived = checkpointed(with_arrival_watermark(rows, 0, name="newest", dedup=True))
     live = arrived.select("account_id", "seq", F.greatest("newest", "ts").alias("ts"), "amount", F.col("ts").alias("own_ts"))
     none = F.lit(None).cast("bigint")
-    alerts = with_predecessor(live).filter(alert_condition()).select(
+    alerts = with_predecessor(live, order=("seq",)).filter(alert_condition()).select(
         "account_id", "seq", F.col("own_ts").alias("ts"), "amount", F.col("prev.seq").alias("live_small_seq"), none.alias("final_small_seq")
     ).unionByName(with_predecessor(arrived.drop("newest")).filter(alert_condition()).select(
         "account_id", "seq", "ts", "amount", none.alias("live_small_seq"), F.col("prev.seq").alias("final_small_seq")

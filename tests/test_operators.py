@@ -263,3 +263,10 @@ def test_tasks_hold_no_more_rows_when_a_table_grows(spark, monkeypatch):
     assert largest(ordered_records(rows, ["k"]).df) < 200
     assert largest(ordered_records(rows, ["k"], target_rows=4).df) < 200
     assert largest(with_arrival_watermark(rows, 0, chunk=10, dedup=True)) < 250
+
+
+def test_a_key_whose_clock_stands_still_is_cut_by_arrival(spark):
+    rows = spark.range(5_000).selectExpr("1L AS k", "id AS seq", "timestamp_seconds(1700000000) AS ts")
+    recs = ordered_records(rows, ["k"], ("seq",), target_rows=500)
+    assert max(r["count"] for r in recs.df.groupBy("_part").count().collect()) <= 1000
+    assert with_previous(recs, ["seq"]).filter("seq > 0 AND prev.seq IS DISTINCT FROM seq - 1").count() == 0
