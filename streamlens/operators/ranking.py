@@ -32,6 +32,18 @@ def rank_within(
     return out
 
 
+def rank_parted(df: DataFrame, by: str, part: str, value: str, tiebreak: str, tasks: int, k: int | None = None) -> DataFrame:
+    """:func:`rank_within` of rows partitioned by ``by`` and ``part``, in ``tasks`` tasks,
+    however many the session gives a shuffle.
+
+    With ``k``, the best ``k`` rows of each part are found where they are, and only these are
+    brought together per group.
+    """
+    if k is not None:
+        df = rank_within(df, [by, part], value, tiebreak, k).drop("rank")
+    return rank_within(df.repartition(tasks, by), [by], value, tiebreak, k)
+
+
 def rank_in_parts(df: DataFrame, by: list[str], order: list[Column], rank: str = "rank") -> DataFrame:
     """The place 1, 2, 3, ... of every row within its ``by`` group in ``order``, however
     large a group is (``by`` may be empty).

@@ -9,11 +9,29 @@ from pyspark.sql import functions as F
 TASK_ROWS = 200_000
 
 
-def dealt_by(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
-    """Partition rows by ``keys`` into as many tasks as there is work for, so that a task
-    needs no more memory when the table grows. ``rows`` spares counting ``df``."""
+#: Batches that each task gets on average in :func:`in_batches`: enough to give all tasks similar shares.
+TASK_BATCHES = 64
+
+
+def tasks_for(df: DataFrame, rows: int | None = None) -> int:
+    """As many tasks as there is work for, so that a task needs no more memory when the
+    table grows. ``rows`` spares counting ``df``."""
     rows = df.count() if rows is None else rows
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *keys)
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
+def dealt_by(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """Partition rows by ``keys`` into :func:`tasks_for` tasks."""
+    return df.repartition(tasks_for(df, rows), *keys)
+
+
+def in_batches(df: DataFrame, key: str, tasks: int, batch: str) -> DataFrame:
+    """Partition rows into ``tasks`` by a new column ``batch``, which follows from ``key``.
+
+    Spark aggregates by ``batch`` and any other columns without another shuffle, so rows can
+    be combined within their task before they are dealt out again.
+    """
+    return df.withColumn(batch, F.pmod(F.xxhash64(key), F.lit(TASK_BATCHES * tasks))).repartition(tasks, batch)
 
 
 def one_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:

@@ -8,6 +8,9 @@ shuffle, not its raw rows.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,29 @@ def windowed_count(df: DataFrame, key: str, ts: str, size: int | str, slide: int
     return windowed_agg(df, [key], ts, size, [F.count(F.lit(1)).alias(name)], slide)
 
 
+def windowed_count_in_parts(
+    df: DataFrame, batch: str, key: str, ts: str, size: int | str, slide: int | str | None, tasks: int, part: str
+) -> DataFrame:
+    """:func:`windowed_count` in ``tasks`` tasks, however many the session gives a shuffle.
+
+    ``df`` is partitioned by ``batch`` (see :func:`streamlens.operators.records.in_batches`).
+    Each batch is first counted by itself, per longest stretch of time that no window cuts,
+    so that a hot key sends one row per batch. The result is partitioned by ``window_end``
+    and the new column ``part``, which follows from ``key``: a large window is spread over
+    many tasks, and its parts can be ranked where they are.
+    """
+    pane = size
+    if slide is not None:
+        micros = [pd.Timedelta(_seconds(s)) // pd.Timedelta(microseconds=1) for s in (size, slide)]
+        pane = f"{math.gcd(*micros)} microseconds"
+    counts = windowed_agg(df, [batch, key], ts, pane, [F.count(F.lit(1)).alias("freq")])
+    if slide is not None:
+        w = window_column("window_start", size, slide)
+        counts = counts.select(w.alias("w"), key, "freq").select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "freq")
+    counts = counts.withColumn(part, F.pmod(F.xxhash64(key), F.lit(tasks))).repartition(tasks, "window_end", part)
+    return counts.groupBy("window_start", "window_end", part, key).agg(F.sum("freq").alias("freq"))
+
+
 def session_agg(df: DataFrame, keys: list[str], ts: str, gap: int | str, aggs: list[Column]) -> DataFrame:
     """``aggs`` per key and inactivity session.
 

@@ -18,10 +18,10 @@ from streamlens.functions.text import WHITE_SPACE, nfc_lower, split_tokens, whit
 from streamlens.functions.time import hour_start
 from streamlens.operators.lookup import sized_for_broadcast
 from streamlens.operators.metrics import write_counted
-from streamlens.operators.ranking import rank_report, rank_within
-from streamlens.operators.records import not_null, one_per_seq
+from streamlens.operators.ranking import rank_parted, rank_report, rank_within
+from streamlens.operators.records import in_batches, not_null, one_per_seq, tasks_for
 from streamlens.operators.tokens import tokenize, tokenize_whitespace
-from streamlens.operators.windows import windowed_count
+from streamlens.operators.windows import windowed_count_in_parts
 from streamlens.session import ship_to_executors
 from streamlens.sources.tables import read_line_table
 from streamlens.streaming.paths import checkpointed, delivered, fresh_dir
@@ -49,9 +49,21 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_tokens(spark, tables_dir, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def parted_window_counts(spark: SparkSession, tables_dir: str, size: int | str, slide: int | str | None = None) -> tuple[DataFrame, int]:
+    """:func:`word_window_counts` partitioned by window_end and _part, and the number of tasks.
+
+    The number of different words per window grows with the feed, so the number of tasks
+    that count and rank them does too.
+    """
+    lines = not_null(read_line_table(spark, tables_dir, TABLE), "line", "ts")
+    tasks = tasks_for(lines)
+    tokens = tokenize(in_batches(lines, "seq", tasks, "_batch").distinct(), keep=("ts", "_batch"))
+    return windowed_count_in_parts(tokens, "_batch", "word", "ts", size, slide, tasks, "_part"), tasks
+
+
 def word_window_counts(spark: SparkSession, tables_dir: str, size: int | str, slide: int | str | None = None) -> DataFrame:
     """Occurrences per word and window: window_start, window_end, word, freq."""
-    return windowed_count(word_tokens(spark, tables_dir, "ts", keep=("ts",)), "word", "ts", size, slide)
+    return parted_window_counts(spark, tables_dir, size, slide)[0].drop("_part")
 
 
 def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +77,8 @@ def sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranked_words(spark: SparkSession, tables_dir: str, size, slide=None, k: int | None = None) -> DataFrame:
-    counts = word_window_counts(spark, tables_dir, size, slide)
-    return rank_within(counts, ["window_end"], "freq", "word", k).select("window_end", "rank", "word", "freq")
+    counts, tasks = parted_window_counts(spark, tables_dir, size, slide)
+    return rank_parted(counts, "window_end", "_part", "freq", "word", tasks, k).select("window_end", "rank", "word", "freq")
 
 
 def rank_words_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +176,7 @@ def approx_distinct_words_per_minute(spark: SparkSession, tables_dir: str) -> Da
     minute one register collision already costs more. Distinct (window, word) pairs are
     combined map-side, so only those pairs are shuffled, then counted per window.
     """
-    toks = word_tokens(spark, tables_dir, "ts", keep=("ts",))
-    pairs = windowed_count(toks, "word", "ts", 60)
+    pairs = word_window_counts(spark, tables_dir, 60)
     out = pairs.groupBy("window_start").agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
     return out
 

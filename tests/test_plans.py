@@ -3,9 +3,14 @@ repeated keys, and the per-key scans give the same result when hot keys are spli
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, tables_dir
+from streamlens.operators import records, windowed_count
 from streamlens.plans import ages, arrivals, numbers, tags, txns, words
 
 ODD = tables_dir("odd")
@@ -90,6 +95,26 @@ def test_split_hot_keys_same_result(spark, module, name):
     assert_same_rows(df, duck(ODD, getattr(module, name.upper() + "_SQL")))
 
 
+@pytest.mark.parametrize("name", ["tumbling_word_counts", "rank_words_per_window", "window_top_report", "hourly_top_words"])
+def test_window_tasks_hold_no_more_words_when_the_feed_grows(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(records, "TASK_ROWS", 100)
+    # Made-up lines for the test: every window has words of its own.
+    lines = spark.range(6000).selectExpr("id AS seq", "timestamp_seconds(id * 900) AS ts", "concat('a', id, ' b', id, ' a', id) AS line")
+    lines.union(lines.filter("seq < 50")).coalesce(1).write.parquet(f"{scratch}/written")
+    shutil.copy(next(Path(f"{scratch}/written").glob("*.parquet")), f"{scratch}/word_lines.parquet")
+    df = getattr(words, name)(spark, scratch)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 40 and max(sizes) < 3 * sum(sizes) / 60
+    assert_same_rows(df, duck(scratch, getattr(words, name.upper() + "_SQL")))
+
+
+@pytest.mark.parametrize("size,slide", [(10, 4), ("1 minute", "25 seconds")])
+def test_sliding_windows_that_their_slide_does_not_divide(spark, size, slide):
+    got = words.word_window_counts(spark, ODD, size, slide)
+    wanted = windowed_count(words.word_tokens(spark, ODD, "ts", keep=("ts",)), "word", "ts", size, slide)
+    assert_same_rows(got, wanted.toPandas())
+
+
 def test_quantiles_within_rank_error(spark):
     import math
 
