@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.ordered import DEFAULT_TARGET_ROWS, HOT, PART, ordered_records, with_previous
@@ -42,6 +42,22 @@ def with_predecessor(
     return with_previous(recs, ["seq", "ts", "amount"]).drop(PART, HOT)
 
 
+def alert_candidates(txns: DataFrame, part: str, account: str = "account_id", within_seconds: float = WITHIN_SECONDS) -> DataFrame:
+    """The transactions that alerts in ``seq`` order depend on: large ones, and those that may
+    directly precede one on the same account within the deadline.
+
+    For transactions, one per ``seq``, whose ``ts`` never falls as ``seq`` grows, such as a
+    detector's clock. ``part`` numbers stretches of ``seq``. What follows a transaction in its
+    own part is seen there. The last one of an account matters to later parts only if its part
+    ends within the deadline. :func:`with_predecessor` finds the same alerts among these few as
+    among all, and rows that are partitioned by ``part`` are not shuffled to find them.
+    """
+    followed_by_large = F.lead(is_large("amount")).over(Window.partitionBy(part, account).orderBy("seq"))
+    to_the_end = F.unix_micros(F.max("ts").over(Window.partitionBy(part))) - F.unix_micros("ts")
+    precedes = F.coalesce(followed_by_large, to_the_end <= F.lit(int(within_seconds * 1_000_000)))
+    return txns.withColumn("_precedes", precedes).filter(is_large("amount") | F.col("_precedes")).drop("_precedes")
+
+
 def alert_condition(
     small_below: float = SMALL_BELOW,
     large_above: float = LARGE_ABOVE,

@@ -34,6 +34,7 @@ def with_arrival_watermark(
     earlier_max=None,
     dedup: bool = False,
     group_chunks: int = GROUP_CHUNKS,
+    part: str | None = None,
 ) -> DataFrame:
     """Add ``name``: max ``ts`` of rows with a smaller ``seq`` minus ``delay_seconds``
     (null for the first row). ``df`` holds one row per ``seq`` and no null ``ts``.
@@ -41,15 +42,17 @@ def with_arrival_watermark(
     ``earlier_max`` (a timestamp) is the largest ``ts`` of rows that arrived before all
     of ``df``, such as earlier micro-batches of a stream. With ``dedup``, ``df`` may hold
     replays (rows sharing ``seq``); they are dropped inside the chunk partitioning, so the
-    rows are shuffled once.
+    rows are shuffled once. With ``part``, a row's chunk number stays as a column of that
+    name; after ``dedup``, rows are partitioned by it.
     """
     x = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+    # Replays don't change a maximum, so it is taken before rows are dealt out.
+    summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max")).withColumn("_group", F.floor(F.col("_chunk") / F.lit(group_chunks)))
     if dedup:
         # Copies are whole-row equal, so a whole-row distinct (a hash aggregate) drops them.
         x = dealt_by(x, "_chunk").distinct()
     within = Window.partitionBy("_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     local = x.withColumn("_local_max", F.max(ts).over(within))
-    summary = x.groupBy("_chunk").agg(F.max(ts).alias("_chunk_max")).withColumn("_group", F.floor(F.col("_chunk") / F.lit(group_chunks)))
     in_group = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = summary.withColumn("_group_prior", F.max("_chunk_max").over(in_group))
     groups = summary.groupBy("_group").agg(F.max("_chunk_max").alias("_group_max"))
@@ -62,8 +65,5 @@ def with_arrival_watermark(
     latest = F.greatest(F.col("_local_max"), F.col("_prior_max"))
     if earlier_max is not None:
         latest = F.greatest(latest, F.lit(earlier_max).cast("timestamp"))
-    return (
-        local.join(prior, "_chunk", "left")
-        .withColumn(name, F.timestamp_micros(F.unix_micros(latest) - delay))
-        .drop("_chunk", "_local_max", "_prior_max")
-    )
+    out = local.join(prior, "_chunk", "left").withColumn(name, F.timestamp_micros(F.unix_micros(latest) - delay)).drop("_local_max", "_prior_max")
+    return out.withColumnRenamed("_chunk", part) if part else out.drop("_chunk")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.fraud import LARGE_ABOVE, SMALL_BELOW, WITHIN_SECONDS, alert_condition, with_predecessor
+from streamlens.operators.fraud import LARGE_ABOVE, SMALL_BELOW, WITHIN_SECONDS, alert_candidates, alert_condition, with_predecessor
 from streamlens.operators.lateness import with_arrival_watermark
 from streamlens.operators.records import not_null
 from streamlens.sources.tables import read_table, read_transactions
@@ -49,14 +49,17 @@ def live_alert_audit(spark: SparkSession, tables_dir: str, output: str | None =
 
     The live detector's clock is the newest ``ts`` that has arrived. It stands still while only
     older records arrive, so busy accounts are split by ``seq``, the arrival order itself.
+    Records are brought together per account once, for the true order. For the live one,
+    most are ruled out where the clock is worked out.
     """
     rows = not_null(read_transactions(spark, tables_dir), "ts")
-    arrived = checkpointed(with_arrival_watermark(rows, 0, name="newest", dedup=True))
-    live = arrived.select("account_id", "seq", F.greatest("newest", "ts").alias("ts"), "amount", F.col("ts").alias("own_ts"))
+    arrived = with_arrival_watermark(rows, 0, name="newest", dedup=True, part="part")
+    live = arrived.select("part", "account_id", "seq", F.greatest("newest", "ts").alias("ts"), "amount", F.col("ts").alias("own_ts"))
+    live = checkpointed(alert_candidates(live, "part").drop("part"))
     none = F.lit(None).cast("bigint")
     alerts = with_predecessor(live, order=("seq",)).filter(alert_condition()).select(
         "account_id", "seq", F.col("own_ts").alias("ts"), "amount", F.col("prev.seq").alias("live_small_seq"), none.alias("final_small_seq")
-    ).unionByName(with_predecessor(arrived.drop("newest")).filter(alert_condition()).select(
+    ).unionByName(with_predecessor(rows).filter(alert_condition()).select(
         "account_id", "seq", "ts", "amount", none.alias("live_small_seq"), F.col("prev.seq").alias("final_small_seq")
     ))
     both = alerts.groupBy("account_id", "seq", "ts", "amount").agg(

@@ -3,6 +3,8 @@ repeated keys, and the per-key scans give the same result when hot keys are spli
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import shutil
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, tables_dir
 from streamlens.operators import records, windowed_count
+from streamlens.operators.fraud import with_predecessor
 from streamlens.plans import ages, arrivals, numbers, tags, txns, words
 
 ODD = tables_dir("odd")
@@ -108,6 +111,29 @@ def test_window_tasks_hold_no_more_words_when_the_feed_grows(spark, scratch, mon
     assert_same_rows(df, duck(scratch, getattr(words, name.upper() + "_SQL")))
 
 
+def test_live_alerts_bring_few_records_together_again(spark, scratch, monkeypatch):
+    # Made-up transactions for the test: 50 to a chunk of arrivals, some late, some repeated, some without ts or amount.
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        ts = None if rng.random() < 0.02 else dt.datetime(2024, 1, 1) + dt.timedelta(seconds=8 * i - rng.choice([0, 0, 0, 30, 900]))
+        amount = rng.choices([0.5, -3.0, None, 1.0, 20.0, 500.0, 700.0], [8, 2, 2, 2, 60, 1, 6])[0]
+        rows += [(i * 1000, rng.choice([1, 1, 2, 3, 4]), ts, amount)] * rng.choice([1] * 20 + [3])
+    spark.createDataFrame(rows, "seq bigint, account_id bigint, ts timestamp, amount double").coalesce(1).write.parquet(f"{scratch}/written")
+    shutil.copy(next(Path(f"{scratch}/written").glob("*.parquet")), f"{scratch}/account_txns.parquet")
+    seen = {}
+
+    def counted(txns, order=("ts", "seq")):
+        seen[order] = txns.count()
+        return with_predecessor(txns, order=order)
+
+    monkeypatch.setattr(arrivals, "with_predecessor", counted)
+    got = arrivals.live_alert_audit(spark, scratch)
+    assert {r.verdict for r in got.collect()} == {"same", "changed", "false", "missed"}
+    assert_same_rows(got, duck(scratch, arrivals.LIVE_ALERT_AUDIT_SQL))
+    assert 0 < seen[("seq",)] < seen[("ts", "seq")] / 2
+
+
 @pytest.mark.parametrize("size,slide", [(10, 4), ("1 minute", "25 seconds")])
 def test_sliding_windows_that_their_slide_does_not_divide(spark, size, slide):
     got = words.word_window_counts(spark, ODD, size, slide)
