@@ -22,10 +22,12 @@ def _counted(pairs: DataFrame) -> DataFrame:
 
 
 def _scored(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Both directions of every pair, with the share of their sets that hold both."""
-    n = sizes.select("member", "n")
-    sized = pairs.join(n.toDF("a", "a_n"), "a").join(n.toDF("b", "b_n"), "b").withColumn("similarity", _similarity(F.col("together"), F.col("a_n"), F.col("b_n")))
-    turned = F.array(F.struct(F.col("a").alias("member"), F.col("b").alias("related")), F.struct(F.col("b").alias("member"), F.col("a").alias("related")))
+    """Both directions of every pair of ids, with the share of their sets that hold both."""
+    n = sizes.select("id", "member", "n")
+    sized = pairs.join(n.toDF("a", "a_member", "a_n"), "a").join(n.toDF("b", "b_member", "b_n"), "b")
+    sized = sized.withColumn("similarity", _similarity(F.col("together"), F.col("a_n"), F.col("b_n")))
+    one, other = F.col("a_member"), F.col("b_member")
+    turned = F.array(F.struct(one.alias("member"), other.alias("related")), F.struct(other.alias("member"), one.alias("related")))
     return sized.select(F.inline(turned), "together", "similarity")
 
 
@@ -46,10 +48,15 @@ def most_related(sets: DataFrame, members: str, name: str, k: int = 5, short: in
     rows = checkpointed(sets.select(F.col(members).alias("members")).filter(F.size("members") > 0))
     is_long = F.size("members") > short
     sizes = rows.select(F.explode("members").alias("member"), is_long.cast("int").alias("long"))
-    sizes = sized_for_broadcast(sizes.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.sum("long").alias("n_long")))
+    sizes = sizes.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.sum("long").alias("n_long"))
+    # Pairs hold numbers instead of names, as there are far more pairs to shuffle than members.
+    sizes = sized_for_broadcast(sizes.withColumn("id", F.monotonically_increasing_id()))
 
     later = F.filter("members", lambda m: m > F.col("a"))
-    few = checkpointed(_counted(rows.filter(~is_long).select("members", F.explode("members").alias("a")).select("a", F.explode(later).alias("b"))))
+    few = _counted(rows.filter(~is_long).select("members", F.explode("members").alias("a")).select("a", F.explode(later).alias("b")))
+    ids = sizes.select("member", "id")
+    few = few.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
+    few = checkpointed(few.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "together"))
     known = _scored(few, sizes)
     # What a member's partners reach at least, and the most short rows it shares with any of them.
     floors = rank_within(known, ["member"], "similarity", "related", k).filter(F.col("rank") == k).select("member", F.col("similarity").alias("floor"))
@@ -58,15 +65,17 @@ def most_related(sets: DataFrame, members: str, name: str, k: int = 5, short: in
 
     longer = rows.filter(is_long).withColumn("row", F.monotonically_increasing_id())
     longer = longer.select("row", F.explode("members").alias("member")).join(sized_for_broadcast(limits), "member")
-    longer = longer.groupBy("row").agg(F.collect_list(F.struct("member", "n", "n_long", "floor", "most")).alias("members"))
+    longer = longer.groupBy("row").agg(F.collect_list(F.struct("member", "id", "n", "n_long", "floor", "most")).alias("members"))
 
     def may_matter(m: Column) -> Column:
         together = F.least(m["most"], F.col("own.most")) + F.least(m["n_long"], F.col("own.n_long"))
         together = F.least(together, m["n"], F.col("own.n"))
         return (m["member"] > F.col("own.member")) & (_similarity(together, m["n"], F.col("own.n")) >= F.least(m["floor"], F.col("own.floor")))
 
-    chosen = F.transform(F.filter("members", may_matter), lambda m: m["member"])
-    many = _counted(longer.select("members", F.explode("members").alias("own")).select(F.col("own.member").alias("a"), F.explode(chosen).alias("b")))
+    chosen = F.transform(F.filter("members", may_matter), lambda m: m["id"])
+    many = longer.select("members", F.explode("members").alias("own")).select(F.col("own.id").alias("a"), F.explode(chosen).alias("b"))
+    many = many.withColumn("together", F.lit(1).cast("bigint"))
+    # One sum over both, so that the pairs of longer rows are shuffled once.
     pairs = few.unionByName(many).groupBy("a", "b").agg(F.sum("together").alias("together"))
     best = rank_within(_scored(pairs, sizes), ["member"], "similarity", "related", k)
     return best.select(F.col("member").alias(name), "rank", "related", "together", "similarity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import permutations
 
 import pytest
@@ -40,3 +41,16 @@ def test_most_related_against_a_plain_count(spark, short):
     got = most_related(df, "tags", "tag", short=short)
     assert {tuple(r) for r in got.collect()} == expected
     assert most_related(df.limit(0), "tags", "tag").count() == 0
+
+
+def test_pairs_are_shuffled_once_and_as_numbers(spark):
+    # Made-up sets for the test: short and long ones, repeated ones, an empty and a missing one.
+    sets = [["a", "b"], ["a", "b"], ["b", "c", "d"], list("abcdefgh"), list("efgh"), [], None]
+    got = most_related(spark.createDataFrame([(s,) for s in sets], "tags array<string>"), "tags", "tag", k=1, short=3)
+    plan = got._jdf.queryExecution().optimizedPlan()
+    sums = [line for line in plan.toString().splitlines() if "Aggregate [a#" in line]
+    assert len(sums) == 1 and "sum(together" in sums[0]
+    assert re.search(r"Aggregate \[a#\d+L, b#\d+L\]", sums[0])
+    assert {(r.tag, r.related, r.together) for r in got.collect()} == {
+        ("a", "b", 3), ("b", "a", 3), ("c", "d", 2), ("d", "c", 2), ("e", "f", 2), ("f", "e", 2), ("g", "e", 2), ("h", "e", 2)
+    }
