sliding_word_counts: Put sliding windows together after the shuffle

Symptom: Every word was shuffled once for each window it lies in, though overlapping windows share most of their words.
Evidence: With 1 million lines it wrote 360 MB of shuffle data from 0.04 GB of input, 291 MB of it in 15.6 million counts per window and word.
Fix: Counts per stretch of time go through the shuffle, to the task that holds a run of neighbouring windows, and are added up per window there. hourly_top_words and sliding_top_words share this step.
Effect: at 1 GB of input CPU 732 -> 711 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 3254 -> 3083 s, shuffle 31.31 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 1258 -> 1057 MB; with hot keys, at 1 GB of input CPU 752 -> 770 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -15,10 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Sliding windows in a row that one task counts for its keys in :func:`windowed_count_in_parts`.
+RUN_WINDOWS = 8
+
+
 def _seconds(s: int | str) -> str:
     return f"{s} seconds" if isinstance(s, int) else s
 
 
+def _micros(s: int | str) -> int:
+    return pd.Timedelta(_seconds(s)) // pd.Timedelta(microseconds=1)
+
+
 def window_column(ts: str, size: int | str, slide: int | str | None = None) -> Column:
     """Epoch-aligned window struct ``(start, end)``; sliding when ``slide`` is given."""
     if slide is None:
@@ -57,20 +65,38 @@ def windowed_count_in_parts(
 
     ``df`` is partitioned by ``batch`` (see :func:`streamlens.operators.records.in_batches`).
     Each batch is first counted by itself, per longest stretch of time that no window cuts,
-    so that a hot key sends one row per batch. The result is partitioned by ``window_end``
-    and the new column ``part``, which follows from ``key``: a large window is spread over
-    many tasks, and its parts can be ranked where they are.
+    so that a hot key sends one row per batch. The new column ``part`` follows from ``key``,
+    so a large window is spread over many tasks. Rows that share ``window_end`` and ``part``
+    are in the same task, so the parts can be ranked where they are.
+
+    Sliding windows overlap, so stretches are shuffled, and windows put together from them
+    afterwards. ``part`` then also tells runs of :data:`RUN_WINDOWS` windows apart; only the
+    stretches between two runs are sent to both. There are fewer runs than windows to deal
+    out evenly, so they go to twice as many tasks.
     """
-    pane = size
-    if slide is not None:
-        micros = [pd.Timedelta(_seconds(s)) // pd.Timedelta(microseconds=1) for s in (size, slide)]
-        pane = f"{math.gcd(*micros)} microseconds"
-    counts = windowed_agg(df, [batch, key], ts, pane, [F.count(F.lit(1)).alias("freq")])
-    if slide is not None:
-        w = window_column("window_start", size, slide)
-        counts = counts.select(w.alias("w"), key, "freq").select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "freq")
-    counts = counts.withColumn(part, F.pmod(F.xxhash64(key), F.lit(tasks))).repartition(tasks, "window_end", part)
-    return counts.groupBy("window_start", "window_end", part, key).agg(F.sum("freq").alias("freq"))
+    count, total = F.count(F.lit(1)).alias("freq"), F.sum("freq").alias("freq")
+    of_key = F.pmod(F.xxhash64(key), F.lit(tasks))
+    if slide is None:
+        counts = windowed_agg(df, [batch, key], ts, size, [count]).withColumn(part, of_key).repartition(tasks, "window_end", part)
+        return counts.groupBy("window_start", "window_end", part, key).agg(total)
+
+    size, slide = _micros(size), _micros(slide)
+    pane = math.gcd(size, slide)
+    panes = windowed_agg(df, [batch, key], ts, f"{pane} microseconds", [count])
+    # Window number n starts n slides after the epoch.
+    start = F.unix_micros("window_start")
+    first, last = F.ceil((start + pane - size) / slide), F.floor(start / slide)
+    runs = F.sequence(F.floor(first / RUN_WINDOWS), F.floor(last / RUN_WINDOWS))
+    panes = panes.select("window_start", key, "freq", F.explode(runs).alias("_run"))
+    panes = panes.withColumn(part, F.col("_run") * tasks + of_key).drop("_run").repartition(2 * tasks, part)
+
+    lowest = F.floor(F.col(part) / tasks) * RUN_WINDOWS
+    in_run = F.sequence(F.greatest(first, lowest), F.least(last, lowest + RUN_WINDOWS - 1))
+    counts = panes.select(F.explode(in_run).alias("_n"), part, key, "freq").groupBy("_n", part, key).agg(total)
+    begins = F.col("_n") * slide
+    return counts.select(
+        F.timestamp_micros(begins).alias("window_start"), F.timestamp_micros(begins + size).alias("window_end"), part, key, "freq"
+    )
 
 
 def session_agg(df: DataFrame, keys: list[str], ts: str, gap: int | str, aggs: list[Column]) -> DataFrame:

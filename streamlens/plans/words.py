@@ -50,7 +50,7 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parted_window_counts(spark: SparkSession, tables_dir: str, size: int | str, slide: int | str | None = None) -> tuple[DataFrame, int]:
-    """:func:`word_window_counts` partitioned by window_end and _part, and the number of tasks.
+    """:func:`word_window_counts` with rows of the same window_end and _part in one task, and the number of tasks.
 
     The number of different words per window grows with the feed, so the number of tasks
     that count and rank them does too.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, duck, tables_dir
 from streamlens.operators import records, windowed_count
 from streamlens.operators.fraud import with_predecessor
+from streamlens.operators.windows import windowed_count_in_parts
 from streamlens.plans import ages, arrivals, numbers, tags, txns, words
 
 ODD = tables_dir("odd")
@@ -141,6 +142,21 @@ def test_sliding_windows_that_their_slide_does_not_divide(spark, size, slide):
     assert_same_rows(got, wanted.toPandas())
 
 
+@pytest.mark.parametrize("size,slide", [(10, 5), (60, 2), (7, 3), (6, 6)])
+def test_sliding_windows_are_put_together_after_the_shuffle(spark, size, slide):
+    # Made-up words for the test, also from before 1970, without a time or a word, and repeated.
+    rng = random.Random(8)
+    times = [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s / 2) for s in range(-150, 150)]
+    rows = [(rng.choice([*times, None]), rng.choice(["a", "a", "b", "", None])) for _ in range(500)]
+    tokens = spark.createDataFrame(rows, "ts timestamp, word string")
+    got = windowed_count_in_parts(records.in_batches(tokens, "word", 3, "batch"), "batch", "word", "ts", size, slide, 3, "part")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.count("RepartitionByExpression") == 2
+    assert_same_rows(got.drop("part"), windowed_count(tokens, "word", "ts", size, slide).toPandas())
+    tasks = got.select("window_end", "part", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.groupBy("window_end", "part").count().filter("count > 1").count() == 0
+
+
 def test_quantiles_within_rank_error(spark):
     import math
 
